@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,3 +52,18 @@ def sql_trim(expr: str) -> str:
     from migrakit.functions.text import WHITESPACE
 
     return f"trim({expr}, '{WHITESPACE}')"
+
+
+# The stamp the reference SQL below assumes; ready-made runs use it when no run_ts is given.
+REFERENCE_RUN_TS = datetime(2024, 1, 1, 0, 0, 0)
+SQL_TS = f"TIMESTAMP '{REFERENCE_RUN_TS:%Y-%m-%d %H:%M:%S}'"
+SQL_AUDIT = f"CAST(0 AS BIGINT) AS version, {SQL_TS} AS date_created, {SQL_TS} AS last_updated"
+
+
+def sql_present(c: str) -> str:
+    """SQL test that a sheet value is neither NULL, '' nor 'NA'."""
+    return f"({c} IS NOT NULL AND {c} NOT IN ('', 'NA'))"
+
+
+def sql_lookup(db: str, kind: str) -> str:
+    return f"(SELECT * FROM lookup_rows WHERE db = '{db}' AND kind = '{kind}')"

@@ -16,7 +16,7 @@ from migrakit.functions.text import clean_text, slug_code
 from migrakit.operators.columns import audit_columns
 from migrakit.operators.joins import bounded_broadcast
 from migrakit.operators.keys import key_map, remap_foreign_key, sentinel_id
-from migrakit.plans.common import JobResult, blank_key, missing_by_key, rejected, union_all
+from migrakit.plans.common import SQL_AUDIT, JobResult, blank_key, missing_by_key, rejected, sql_lookup, sql_trim, union_all
 
 # Lookup maps of units and categories are small by nature; they are broadcast only below this.
 LOOKUP_BROADCAST_ROWS = 1_000_000
@@ -152,3 +152,60 @@ def migrate_clients(
     )
     return JobResult(job, "client", rows, rejects)
 
+
+
+# Reference SQL (DuckDB) for the ready-made runs of these jobs over a data folder.
+_T = sql_trim
+
+NEW_UNITS_SQL = f"""
+WITH src AS (SELECT {_T('name')} AS k FROM {sql_lookup('legacy', 'product_unit')}),
+     tgt AS (SELECT DISTINCT {_T('name')} AS k FROM {sql_lookup('target', 'product_unit')} WHERE name IS NOT NULL)
+SELECT k AS unit_code, k AS unit_name, {SQL_AUDIT}
+FROM src WHERE k IS NOT NULL AND k <> '' AND k NOT IN (SELECT k FROM tgt)
+"""
+
+NEW_CATEGORIES_SQL = f"""
+WITH src AS (SELECT {_T('name')} AS k FROM {sql_lookup('legacy', 'product_category')}),
+     tgt AS (SELECT DISTINCT {_T('name')} AS k FROM {sql_lookup('target', 'product_category')} WHERE name IS NOT NULL)
+SELECT lower(replace(k, ' ', '-')) AS category_code, k AS name, {SQL_AUDIT}
+FROM src WHERE k IS NOT NULL AND k <> '' AND k NOT IN (SELECT k FROM tgt)
+"""
+
+NEW_PRODUCTS_SQL = f"""
+WITH umap AS (SELECT l.id AS old_id, t.id AS new_id
+              FROM {sql_lookup('legacy', 'product_unit')} l JOIN {sql_lookup('target', 'product_unit')} t
+              ON {_T('l.name')} = {_T('t.name')}),
+     cmap AS (SELECT l.id AS old_id, t.id AS new_id
+              FROM {sql_lookup('legacy', 'product_category')} l JOIN {sql_lookup('target', 'product_category')} t
+              ON {_T('l.name')} = {_T('t.name')}),
+     sentinel AS (SELECT id FROM {sql_lookup('target', 'product_unit')} WHERE code = 'none'),
+     known AS (SELECT DISTINCT {_T('item_no')} AS k FROM sample_product WHERE item_no IS NOT NULL),
+     new AS (SELECT p.*, {_T('p.item_no')} AS k FROM legacy_product p
+             WHERE {_T('p.item_no')} IS NOT NULL AND {_T('p.item_no')} <> ''
+               AND {_T('p.item_no')} NOT IN (SELECT k FROM known))
+SELECT new.k AS item_no, new.name, coalesce({_T('new.description')}, '') AS description,
+       {_T('new.image_url')} AS image_url, cmap.new_id AS category_id,
+       coalesce(umap.new_id, (SELECT id FROM sentinel)) AS unit_id, {SQL_AUDIT}
+FROM new JOIN cmap ON new.category = cmap.old_id LEFT JOIN umap ON new.unit = umap.old_id
+"""
+
+NEW_PRODUCERS_SQL = f"""
+WITH tgt AS (SELECT DISTINCT {_T('name')} AS k FROM {sql_lookup('target', 'producer')} WHERE name IS NOT NULL)
+SELECT lower(replace({_T('producer_name')}, ' ', '-')) AS code, {_T('producer_name')} AS name,
+       {_T('address')} AS address, {_T('contact_no')} AS contact_info, {_T('producer_desc')} AS description,
+       {SQL_AUDIT}
+FROM legacy_producer
+WHERE {_T('producer_name')} IS NOT NULL AND {_T('producer_name')} <> ''
+  AND {_T('producer_name')} NOT IN (SELECT k FROM tgt)
+"""
+
+_NEW_CLIENTS = f"""
+WITH tgt AS (SELECT DISTINCT {_T('name')} AS k FROM {sql_lookup('target', 'client')} WHERE name IS NOT NULL)
+SELECT {_T('client_name')} AS name, {_T('client_desc')} AS description, {_T('address')} AS billing_address,
+       CAST(NULL AS VARCHAR) AS shipping_address, '' AS country, FLAG, {SQL_AUDIT}
+FROM legacy_client
+WHERE {_T('client_name')} IS NOT NULL AND {_T('client_name')} <> ''
+  AND {_T('client_name')} NOT IN (SELECT k FROM tgt)
+"""
+NEW_CLIENTS_SQL = _NEW_CLIENTS.replace("FLAG", "true AS billing_address_same_as_shipping_address")
+NEW_CLIENTS_PRODUCER_FLAG_SQL = _NEW_CLIENTS.replace("FLAG", "false AS is_producer")

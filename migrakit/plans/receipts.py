@@ -19,7 +19,7 @@ from migrakit.operators.columns import audit_columns
 from migrakit.operators.ids import assign_ids, max_id
 from migrakit.operators.joins import skew_join
 from migrakit.operators.keys import key_map, missing_rows, remap_foreign_key
-from migrakit.plans.common import JobResult, rejected, union_all
+from migrakit.plans.common import SQL_AUDIT, JobResult, rejected, sql_lookup, sql_trim, union_all
 
 
 def _with_bill_code(receipts: DataFrame) -> DataFrame:
@@ -172,3 +172,63 @@ def enrich_receipts(
         "id", "product", "producer", "batch_code", "producer_name",
         F.col("target_producer_id").cast("long"), "target_item_no",
     )
+
+
+# Reference SQL (DuckDB) for the ready-made runs of these jobs over a data folder.
+_T = sql_trim
+
+_HEADERS_CTE = f"""
+     tp AS (SELECT id, {_T('name')} AS k FROM {sql_lookup('target', 'producer')}),
+     pmap AS (SELECT lp.id AS old_id, tp.id AS new_id FROM legacy_producer lp JOIN tp ON {_T('lp.producer_name')} = tp.k),
+     rec AS (SELECT e.*, CAST(e.id AS VARCHAR) || '__' || e.product AS bill_code
+             FROM product_entry e WHERE e.product IS NOT NULL),
+     fresh AS (SELECT * FROM rec WHERE bill_code NOT IN (SELECT bill_code FROM batch_entry)),
+     headers AS (SELECT fresh.bill_code, CAST(fresh.cost_price * fresh.quantity AS DECIMAL(38,2)) AS bill_total,
+                        pmap.new_id AS producer_id
+                 FROM fresh LEFT JOIN pmap ON fresh.producer = pmap.old_id
+                 WHERE fresh.producer IS NULL OR pmap.new_id IS NOT NULL)"""
+
+NEW_RECEIPT_HEADERS_SQL = f"""
+WITH {_HEADERS_CTE}
+SELECT bill_code, bill_total, producer_id, {SQL_AUDIT} FROM headers
+"""
+
+_HEADER_IDS_CTE = f"""{_HEADERS_CTE},
+     numbered AS (SELECT bill_code, producer_id,
+                         (SELECT coalesce(max(id), 0) FROM batch_entry)
+                         + row_number() OVER (ORDER BY bill_code, producer_id NULLS FIRST) AS id
+                  FROM headers)"""
+
+NEW_HEADER_LINKS_SQL = f"""
+WITH {_HEADER_IDS_CTE}
+SELECT rec.id AS receipt_id, rec.bill_code, numbered.id AS batch_entry_id
+FROM rec JOIN numbered ON rec.bill_code = numbered.bill_code
+"""
+
+NEW_RECEIPT_LINES_SQL = f"""
+WITH {_HEADER_IDS_CTE},
+     all_headers AS (SELECT id, bill_code FROM batch_entry UNION ALL SELECT id, bill_code FROM numbered)
+SELECT h.id AS batch_entry_id, {_T('rec.product')} AS product_id, rec.quantity, rec.cost_price, rec.selling_price,
+       CAST(NULL AS DECIMAL(19,2)) AS sale_price, rec.location_code, {SQL_AUDIT}
+FROM rec JOIN all_headers h ON rec.bill_code = h.bill_code
+WHERE h.id NOT IN (SELECT batch_entry_id FROM batch_detail_entry)
+"""
+
+OPENING_INVENTORY_SQL = f"""
+WITH per_product AS (
+  SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+         arg_min(location_code, id) FILTER (WHERE location_code IS NOT NULL) AS area
+  FROM batch_detail_entry WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, quantity, CAST(0 AS DECIMAL(19,2)) AS selling_price, area, '' AS comment, {SQL_AUDIT}
+FROM per_product WHERE product_id NOT IN (SELECT product_id FROM warehouse_inventory)
+"""
+
+ENRICHED_RECEIPTS_SQL = f"""
+WITH tp AS (SELECT id, {_T('name')} AS k FROM {sql_lookup('target', 'producer')} WHERE {_T('name')} IS NOT NULL),
+     pm AS (SELECT lp.id AS pid, lp.producer_name, tp.id AS target_producer_id
+            FROM legacy_producer lp LEFT JOIN tp ON {_T('lp.producer_name')} = tp.k),
+     cat AS (SELECT item_no AS target_item_no, {_T('item_no')} AS k FROM sample_product WHERE {_T('item_no')} IS NOT NULL)
+SELECT e.id, e.product, e.producer, CAST(e.id AS VARCHAR) || '__' || e.product AS batch_code,
+       pm.producer_name, pm.target_producer_id, cat.target_item_no
+FROM product_entry e LEFT JOIN pm ON e.producer = pm.pid LEFT JOIN cat ON {_T('e.product')} = cat.k
+"""

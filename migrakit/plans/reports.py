@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from migrakit.functions.text import clean_text
 from migrakit.functions.values import lineage_key
 from migrakit.operators.joins import skew_join
-from migrakit.plans.common import union_all
+from migrakit.plans.common import sql_trim, union_all
 
 
 def orphan_receipt_lines(batch_detail_entry: DataFrame, batch_entry: DataFrame) -> DataFrame:
@@ -225,3 +225,106 @@ def approx_missing_counts(
             .select(F.lit(entity).alias("entity"), "legacy_keys", "missing_keys")
         )
     return union_all(parts)
+
+
+# Reference SQL (DuckDB) for the ready-made runs of these reports over a data folder.
+_T = sql_trim
+
+ORPHAN_LINES_SQL = """
+SELECT id, batch_entry_id, product_id, quantity FROM batch_detail_entry
+WHERE batch_entry_id NOT IN (SELECT id FROM batch_entry)
+"""
+
+REPEATED_LINES_SQL = """
+SELECT batch_entry_id, count(*) AS lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+       min(id) AS first_line_id
+FROM batch_detail_entry GROUP BY batch_entry_id HAVING count(*) >= 2
+"""
+
+DANGLING_REFERENCES_SQL = f"""
+WITH items AS (SELECT DISTINCT {_T('item_no')} AS k FROM legacy_product WHERE item_no IS NOT NULL)
+SELECT 'legacy_product' AS source_table, 'unit' AS source_column, CAST(NULL AS BIGINT) AS source_id,
+       CAST(unit AS VARCHAR) AS value
+FROM legacy_product WHERE unit IS NOT NULL
+  AND unit NOT IN (SELECT id FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_unit')
+UNION ALL
+SELECT 'legacy_product', 'category', NULL, CAST(category AS VARCHAR)
+FROM legacy_product WHERE category IS NOT NULL
+  AND category NOT IN (SELECT id FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_category')
+UNION ALL
+SELECT 'product_entry', 'producer', id, CAST(producer AS VARCHAR)
+FROM product_entry WHERE producer IS NOT NULL AND producer NOT IN (SELECT id FROM legacy_producer)
+UNION ALL
+SELECT 'product_entry', 'product', id, product
+FROM product_entry WHERE product IS NOT NULL AND {_T('product')} NOT IN (SELECT k FROM items)
+UNION ALL
+SELECT 'legacy_shipping', 'item_no', id, item_no
+FROM legacy_shipping WHERE item_no IS NOT NULL AND {_T('item_no')} NOT IN (SELECT k FROM items)
+"""
+
+PADDED_KEYS_SQL = f"""
+SELECT entity, raw_key, trimmed_key FROM (
+  SELECT 'unit' AS entity, name AS raw_key, {_T('name')} AS trimmed_key
+  FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_unit'
+  UNION ALL SELECT 'category', name, {_T('name')} FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_category'
+  UNION ALL SELECT 'product', item_no, {_T('item_no')} FROM legacy_product
+  UNION ALL SELECT 'producer', producer_name, {_T('producer_name')} FROM legacy_producer
+  UNION ALL SELECT 'client', client_name, {_T('client_name')} FROM legacy_client)
+WHERE raw_key IS NOT NULL AND raw_key <> trimmed_key
+"""
+
+CASE_VARIANTS_SQL = f"""
+SELECT entity, lower(k) AS folded, count(DISTINCT k) AS variants, count(*) AS rows FROM (
+  SELECT 'unit' AS entity, {_T('name')} AS k FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_unit'
+  UNION ALL SELECT 'client', {_T('client_name')} FROM legacy_client)
+WHERE k IS NOT NULL GROUP BY entity, lower(k) HAVING count(DISTINCT k) >= 2
+"""
+
+SHIPMENT_FANOUT_SQL = f"""
+WITH stocked AS (SELECT product_id, count(*) AS n FROM warehouse_inventory GROUP BY product_id HAVING count(*) >= 2)
+SELECT s.id, s.item_no, stocked.n AS inventory_rows
+FROM legacy_shipping s JOIN stocked ON {_T('s.item_no')} = stocked.product_id
+"""
+
+INVENTORY_WITHOUT_PRODUCT_SQL = """
+SELECT id, product_id, quantity FROM warehouse_inventory
+WHERE product_id NOT IN (SELECT item_no FROM sample_product)
+"""
+
+ID_LINEAGE_SQL = """
+SELECT 'receipt' AS kind, e.id AS legacy_id, b.id AS target_id
+FROM product_entry e JOIN batch_entry b ON CAST(e.id AS VARCHAR) || '__' || e.product = b.bill_code
+UNION ALL
+SELECT 'shipment', s.id, t.id
+FROM legacy_shipping s JOIN target_shipping t ON CAST(s.id AS VARCHAR) || '__' || s.item_no = t.batch_code
+"""
+
+
+def _progress_part(entity: str, src: str, tgt: str) -> str:
+    return f"""
+  SELECT '{entity}' AS entity, count(*) AS legacy_keys,
+         count(*) FILTER (WHERE k IN (SELECT k FROM ({tgt}) WHERE k IS NOT NULL)) AS migrated
+  FROM (SELECT DISTINCT k FROM ({src}) WHERE k IS NOT NULL)"""
+
+
+_PROGRESS_PARTS = [
+    ("unit", f"SELECT {_T('name')} AS k FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_unit'",
+     f"SELECT {_T('name')} AS k FROM lookup_rows WHERE db = 'target' AND kind = 'product_unit'"),
+    ("category", f"SELECT {_T('name')} AS k FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_category'",
+     f"SELECT {_T('name')} AS k FROM lookup_rows WHERE db = 'target' AND kind = 'product_category'"),
+    ("product", f"SELECT {_T('item_no')} AS k FROM legacy_product", f"SELECT {_T('item_no')} AS k FROM sample_product"),
+    ("producer", f"SELECT {_T('producer_name')} AS k FROM legacy_producer",
+     f"SELECT {_T('name')} AS k FROM lookup_rows WHERE db = 'target' AND kind = 'producer'"),
+    ("client", f"SELECT {_T('client_name')} AS k FROM legacy_client",
+     f"SELECT {_T('name')} AS k FROM lookup_rows WHERE db = 'target' AND kind = 'client'"),
+    ("receipt", "SELECT CAST(id AS VARCHAR) || '__' || product AS k FROM product_entry",
+     "SELECT bill_code AS k FROM batch_entry"),
+    ("shipment", "SELECT CAST(id AS VARCHAR) || '__' || item_no AS k FROM legacy_shipping",
+     "SELECT batch_code AS k FROM target_shipping"),
+]
+
+MIGRATION_PROGRESS_SQL = (
+    "SELECT entity, legacy_keys, migrated, legacy_keys - migrated AS missing FROM ("
+    + " UNION ALL ".join(_progress_part(*p) for p in _PROGRESS_PARTS)
+    + ")"
+)

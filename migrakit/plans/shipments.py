@@ -12,7 +12,7 @@ from migrakit.functions.values import MONEY, lineage_key, status_id
 from migrakit.operators.columns import audit_columns, constant_defaults
 from migrakit.operators.joins import skew_join
 from migrakit.operators.keys import missing_rows
-from migrakit.plans.common import JobResult, rejected, union_all
+from migrakit.plans.common import SQL_AUDIT, JobResult, rejected, sql_trim, union_all
 
 # Columns only the target shipment table has, and their constant values.
 SHIPMENT_DEFAULTS = {
@@ -96,3 +96,33 @@ def migrate_shipment_lines(
         run_ts,
     )
     return JobResult(job, "shipping_details", rows, union_all([null_item, no_header, no_inventory]))
+
+
+# Reference SQL (DuckDB) for the ready-made runs of these jobs over a data folder.
+_HEADERS_CTE = """
+     s AS (SELECT *, CAST(id AS VARCHAR) || '__' || item_no AS batch_code,
+                  CASE WHEN shipping_status = 'accepted' THEN 1 WHEN shipping_status = 'pending' THEN 2
+                       WHEN shipping_status = 'rejected' THEN 3
+                       WHEN regexp_full_match(shipping_status, '[0-9]+') THEN TRY_CAST(shipping_status AS INTEGER)
+                  END AS status
+           FROM legacy_shipping WHERE item_no IS NOT NULL),
+     headers AS (SELECT * FROM s
+                 WHERE batch_code NOT IN (SELECT batch_code FROM target_shipping) AND status IS NOT NULL)"""
+
+NEW_SHIPMENT_HEADERS_SQL = f"""
+WITH {_HEADERS_CTE}
+SELECT batch_code, shipped_date, shipped_date AS estimated_delivery_date, false AS is_in_progress, '' AS remarks,
+       status AS shipping_status_id, CAST(1 AS BIGINT) AS store_id, {SQL_AUDIT}
+FROM headers
+"""
+
+NEW_SHIPMENT_LINES_SQL = f"""
+WITH {_HEADERS_CTE},
+     numbered AS (SELECT batch_code, (SELECT coalesce(max(id), 0) FROM target_shipping)
+                         + row_number() OVER (ORDER BY batch_code, status NULLS FIRST) AS id FROM headers),
+     all_headers AS (SELECT id, batch_code FROM target_shipping UNION ALL SELECT id, batch_code FROM numbered)
+SELECT h.id AS shipping_id, w.id AS shipping_product_id, s.quantity AS shipping_quantity,
+       coalesce(s.selling_price, CAST(0 AS DECIMAL(19,2))) AS selling_price, {SQL_AUDIT}
+FROM s JOIN all_headers h ON s.batch_code = h.batch_code
+       JOIN warehouse_inventory w ON w.product_id = {sql_trim('s.item_no')}
+"""

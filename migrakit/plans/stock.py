@@ -17,7 +17,7 @@ from migrakit.functions.values import MONEY
 from migrakit.operators.aggregates import first_present
 from migrakit.operators.columns import audit_columns
 from migrakit.operators.keys import missing_rows, sentinel_id
-from migrakit.plans.common import JobResult, rejected
+from migrakit.plans.common import SQL_AUDIT, JobResult, rejected, sql_present
 
 QTY_PATTERN = "^[0-9]+$"
 RATE_PATTERN = "^[0-9]+([.][0-9]{0,2})?$"
@@ -104,3 +104,41 @@ def import_stock_inventory(consolidated: DataFrame, run_ts: datetime) -> JobResu
         run_ts,
     )
     return JobResult(job, "warehouse_inventory", rows, rejected(consolidated.limit(0), job, F.col("Code"), "none"))
+
+
+# Reference SQL (DuckDB) for the ready-made runs of these jobs over a data folder.
+_P = sql_present
+CONSOLIDATED_SHEET_SQL = f"""
+SELECT Code,
+       arg_min(Area, row_no) FILTER (WHERE {_P('Area')}) AS Area,
+       arg_min(Particular, row_no) FILTER (WHERE {_P('Particular')}) AS Particular,
+       CAST(coalesce(sum(TRY_CAST(Qty AS BIGINT)) FILTER (WHERE {_P('Qty')}), 0) AS BIGINT) AS Qty,
+       arg_min(TRY_CAST(Rate AS DECIMAL(19,2)), row_no)
+         FILTER (WHERE {_P('Rate')} AND TRY_CAST(Rate AS DECIMAL(19,2)) IS NOT NULL) AS Rate
+FROM stock_sheet WHERE Code IS NOT NULL GROUP BY Code
+"""
+
+NEW_SHEET_PRODUCTS_SQL = f"""
+WITH sheet AS ({CONSOLIDATED_SHEET_SQL})
+SELECT Code AS item_no, Particular AS name, '' AS description, '' AS image_url,
+       (SELECT id FROM lookup_rows WHERE db = 'target' AND kind = 'product_category' AND code = 'none') AS category_id,
+       (SELECT id FROM lookup_rows WHERE db = 'target' AND kind = 'product_unit' AND code = 'none') AS unit_id,
+       {SQL_AUDIT}
+FROM sheet WHERE Code NOT IN (SELECT item_no FROM sample_product)
+"""
+
+SHEET_INVENTORY_SQL = f"""
+WITH sheet AS ({CONSOLIDATED_SHEET_SQL})
+SELECT Code AS product_id, Qty AS quantity, Rate AS selling_price, Area AS area, '' AS comment, {SQL_AUDIT}
+FROM sheet
+"""
+
+SHEET_CHECKS_SQL = f"""
+SELECT row_no, reason IS NULL AS ok, reason FROM (
+  SELECT row_no,
+         CASE WHEN Code IS NULL THEN 'null_code'
+              WHEN {_P('Qty')} AND NOT regexp_full_match(Qty, '[0-9]+') THEN 'bad_qty'
+              WHEN {_P('Rate')} AND NOT regexp_full_match(Rate, '[0-9]+([.][0-9]{{0,2}})?') THEN 'bad_rate'
+         END AS reason
+  FROM stock_sheet)
+"""

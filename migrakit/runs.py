@@ -21,13 +21,14 @@ from migrakit.functions.values import lineage_key as lineage_of
 from migrakit.functions.values import recode_status
 from migrakit.operators import aggregates, columns, keys
 from migrakit.plans import master, receipts, reports, runner, shipments, stock
+from migrakit.plans.common import REFERENCE_RUN_TS, SQL_AUDIT, sql_trim
 from migrakit.session import scratch_dir
 from migrakit.sources import files, scripts, snapshot
 from migrakit.sources.schemas import LEGACY
 from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import legacy_database, read_landed, stock_sheet, table_scan, target_database
 
-DEFAULT_RUN_TS = datetime(2024, 1, 1, 0, 0, 0)
+DEFAULT_RUN_TS = REFERENCE_RUN_TS
 
 
 def _dbs(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -520,3 +521,162 @@ def id_lineage_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as stored."""
     return read_landed(spark, data_dir, name)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# What the runs above return, stated over the landed tables registered under their names.
+
+_T = sql_trim
+
+
+def _lit(c: str) -> str:
+    return f"""'"' || replace(replace({c}, '\\', '\\\\'), '"', '""') || '"'"""
+
+
+TABLE_SCAN_SQL = "SELECT id, product, producer, cost_price, selling_price, quantity, location_code FROM product_entry"
+
+LIST_TABLES_SQL = """
+SELECT * FROM (VALUES ('product_unit'), ('product_category'), ('product'), ('producer'), ('client'),
+                      ('product_entry'), ('shipping')) AS t(table_name)
+"""
+
+SNAPSHOT_ROWS_SQL = """
+SELECT 'product_unit' AS "table", count(*) AS rows FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_unit'
+UNION ALL SELECT 'product_category', count(*) FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_category'
+UNION ALL SELECT 'product', count(*) FROM legacy_product
+UNION ALL SELECT 'producer', count(*) FROM legacy_producer
+UNION ALL SELECT 'client', count(*) FROM legacy_client
+UNION ALL SELECT 'product_entry', count(*) FROM product_entry
+UNION ALL SELECT 'shipping', count(*) FROM legacy_shipping
+"""
+
+
+def _q(c: str) -> str:
+    return f"""'"' || replace(coalesce({c}, ''), '"', '""') || '"'"""
+
+
+CLIENT_EXPORT_LINES_SQL = f"""
+SELECT '"client_name","address","client_desc"' AS line, true AS is_header
+UNION ALL
+SELECT {_q('client_name')} || ',' || {_q('address')} || ',' || {_q('client_desc')}, false FROM legacy_client
+"""
+
+CATALOGUE_AFTER_APPEND_SQL = f"""
+SELECT item_no, name, description, image_url, category_id, unit_id, version, date_created, last_updated
+FROM sample_product
+UNION ALL
+SELECT * FROM ({stock.NEW_SHEET_PRODUCTS_SQL})
+"""
+
+UNIT_INSERTS_SQL = f"""
+SELECT 'insert into product_unit(version,date_created,last_updated,unit_code,unit_name) values (0,'
+       || '"{REFERENCE_RUN_TS:%Y-%m-%d %H:%M:%S}","{REFERENCE_RUN_TS:%Y-%m-%d %H:%M:%S}",'
+       || {_lit('unit_code')} || ',' || {_lit('unit_name')} || ');' AS statement
+FROM ({master.NEW_UNITS_SQL})
+"""
+
+MAPPED_CLIENTS_SQL = "SELECT client_name AS name, address AS billing_address, client_desc AS description FROM legacy_client"
+
+SHIPMENT_DEFAULTS_SQL = """
+SELECT id, false AS is_in_progress, '' AS remarks, CAST(1 AS BIGINT) AS store_id, shipped_date AS estimated_delivery_date
+FROM legacy_shipping
+"""
+
+AUDITED_PRODUCERS_SQL = f"SELECT id, {SQL_AUDIT} FROM legacy_producer"
+
+PRODUCT_DEFAULTS_SQL = """
+SELECT item_no, coalesce(description, '') AS description,
+       coalesce(unit, (SELECT id FROM lookup_rows WHERE db = 'target' AND kind = 'product_unit' AND code = 'none')) AS unit,
+       image_url
+FROM legacy_product
+"""
+
+RECODED_STATUS_SQL = """
+SELECT id, CASE WHEN shipping_status = 'accepted' THEN '1' WHEN shipping_status = 'pending' THEN '2'
+                WHEN shipping_status = 'rejected' THEN '3' ELSE shipping_status END AS status
+FROM legacy_shipping
+"""
+
+SENTINELS_SQL = """
+SELECT kind, id FROM lookup_rows
+WHERE db = 'target' AND kind IN ('product_unit', 'product_category') AND code = 'none'
+"""
+
+SHIPMENT_STOCK_SQL = """
+SELECT s.id, s.item_no, w.id AS inventory_id, w.quantity AS inventory_quantity
+FROM legacy_shipping s LEFT JOIN warehouse_inventory w ON s.item_no = w.product_id
+"""
+
+REMAPPED_UNITS_SQL = f"""
+WITH umap AS (SELECT l.id AS old_id, t.id AS new_id
+              FROM (SELECT * FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_unit') l
+              JOIN (SELECT * FROM lookup_rows WHERE db = 'target' AND kind = 'product_unit') t
+              ON {_T('l.name')} = {_T('t.name')})
+SELECT p.item_no, p.unit AS legacy_unit,
+       coalesce(umap.new_id, (SELECT id FROM lookup_rows WHERE db = 'target' AND kind = 'product_unit' AND code = 'none')) AS unit_id
+FROM legacy_product p LEFT JOIN umap ON p.unit = umap.old_id
+"""
+
+KNOWN_PRODUCT_RECEIPTS_SQL = f"""
+SELECT id, product FROM product_entry
+WHERE {_T('product')} IN (SELECT {_T('item_no')} FROM sample_product WHERE item_no IS NOT NULL)
+"""
+
+UNKNOWN_CLIENTS_SQL = """
+SELECT c.* FROM legacy_client c
+WHERE NOT EXISTS (SELECT 1 FROM lookup_rows t WHERE t.db = 'target' AND t.kind = 'client'
+                  AND t.name IS NOT DISTINCT FROM c.client_name)
+"""
+
+UNKNOWN_PRODUCTS_SQL = f"""
+SELECT p.item_no, p.name FROM legacy_product p
+WHERE NOT EXISTS (SELECT 1 FROM sample_product s WHERE {_T('s.item_no')} IS NOT DISTINCT FROM {_T('p.item_no')})
+"""
+
+RECEIPT_QUANTITIES_SQL = """
+SELECT product, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity FROM product_entry
+WHERE product IS NOT NULL GROUP BY product
+"""
+
+FIRST_LINE_LOCATIONS_SQL = """
+SELECT product_id, arg_min(location_code, id) FILTER (WHERE location_code IS NOT NULL) AS location_code
+FROM batch_detail_entry WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+REPEATED_SHEET_LINES_SQL = """
+SELECT * FROM stock_sheet s
+WHERE (SELECT count(*) FROM stock_sheet o WHERE o.Code IS NOT DISTINCT FROM s.Code) > 1
+"""
+
+SHEET_UNIQUENESS_SQL = """
+SELECT count(*) AS lines,
+       count(DISTINCT Code) + CASE WHEN count(*) FILTER (WHERE Code IS NULL) > 0 THEN 1 ELSE 0 END AS distinct_codes,
+       count(*) = count(DISTINCT Code) + CASE WHEN count(*) FILTER (WHERE Code IS NULL) > 0 THEN 1 ELSE 0 END AS is_unique
+FROM stock_sheet
+"""
+
+RECEIPT_PRODUCTS_SQL = "SELECT DISTINCT product FROM product_entry"
+
+UNKNOWN_ITEM_NUMBERS_SQL = f"""
+SELECT {_T('item_no')} AS item_no FROM legacy_product
+EXCEPT
+SELECT {_T('item_no')} FROM sample_product
+"""
+
+TRIMMED_CLIENT_NAMES_SQL = f"SELECT client_name, {_T('client_name')} AS trimmed FROM legacy_client"
+
+CATEGORY_SLUGS_SQL = f"""
+SELECT id, lower(replace({_T('name')}, ' ', '-')) AS code
+FROM lookup_rows WHERE db = 'legacy' AND kind = 'product_category'
+"""
+
+RECEIPT_LINEAGE_SQL = "SELECT id, CAST(id AS VARCHAR) || '__' || product AS bill_code FROM product_entry"
+
+RECEIPT_TOTALS_SQL = "SELECT id, CAST(cost_price * quantity AS DECIMAL(38,2)) AS bill_total FROM product_entry"
+
+DESCRIPTION_LITERALS_SQL = f"""
+SELECT item_no, CASE WHEN description IS NULL THEN 'NULL' ELSE {_lit('description')} END AS literal
+FROM legacy_product
+"""
+
+HEADER_TIMES_SQL = "SELECT id, strftime(date_created, '%Y-%m-%d %H:%M:%S') AS created_text FROM batch_entry"
