@@ -10,6 +10,7 @@ again from the beginning.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,10 +121,12 @@ class _Run:
     def apply(self, result: JobResult) -> None:
         if self.stop_after is not None and self.done >= self.stop_after:
             raise MigrationStopped(f"stopped after {self.done} appends, before {result.job}")
-        inserted = self.store.append(result.target_table, result.rows)
-        rejected = self.store.append(
-            "rejects", result.rejects.withColumn("run_ts", F.lit(self.run_ts).cast("timestamp_ntz"))
-        )
+        rejects = result.rejects.withColumn("run_ts", F.lit(self.run_ts).cast("timestamp_ntz"))
+        # The change set and the rejects go to different tables; write both as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rows_done = pool.submit(self.store.append, result.target_table, result.rows)
+            rejects_done = pool.submit(self.store.append, "rejects", rejects)
+            inserted, rejected = rows_done.result(), rejects_done.result()
         self.done += 1
         self.report.append((result.job, result.target_table, inserted, rejected))
 

@@ -9,6 +9,8 @@ category, producer and client tables of both databases, told apart by ``db`` and
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
@@ -68,13 +70,45 @@ def table_scan(spark: SparkSession, path: str, schema: StructType | str, table:
     return conform(spark.read.parquet(path), schema, table)
 
 
+def landed_scan(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    """A landed table of a data folder under its declared schema."""
+    return conform(read_landed(spark, data_dir, name), schema, name)
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+class LazyTables(Mapping):
+    """Named tables that are opened on first use, so a job only lists the files it reads."""
+
+    def __init__(self, loaders: Mapping[str, Callable[[], DataFrame]]):
+        self._loaders = dict(loaders)
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._open:
+            self._open[name] = self._loaders[name]()
+        return self._open[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._loaders)
+
+    def __len__(self) -> int:
+        return len(self._loaders)
+
+
+# Landed tables are inputs that a run never changes, so each is listed and its schema read
+# once per session.
+_LANDED: dict[tuple[int, str], DataFrame] = {}
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table of a data folder, as stored."""
-    return spark.read.parquet(_path(data_dir, name))
+    key = (id(spark), _path(data_dir, name))
+    if key not in _LANDED:
+        _LANDED[key] = spark.read.parquet(key[1])
+    return _LANDED[key]
 
 
 def _lookup(spark: SparkSession, data_dir: str, db: str, kind: str) -> DataFrame:
@@ -83,7 +117,7 @@ def _lookup(spark: SparkSession, data_dir: str, db: str, kind: str) -> DataFrame
     )
 
 
-def legacy_database(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def legacy_database(spark: SparkSession, data_dir: str) -> LazyTables:
     """The seven legacy tables, named as in the legacy database, under their declared schemas."""
     landed = {
         "product": "legacy_product",
@@ -92,23 +126,23 @@ def legacy_database(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "product_entry": "product_entry",
         "shipping": "legacy_shipping",
     }
-    tables = {
-        "product_unit": conform(
-            _lookup(spark, data_dir, "legacy", "product_unit").select("id", F.col("name").alias("unit_name")),
-            LEGACY["product_unit"],
-            "product_unit",
-        ),
-        "product_category": conform(
-            _lookup(spark, data_dir, "legacy", "product_category").select(
-                "id", F.col("name").alias("category_name")
-            ),
-            LEGACY["product_category"],
-            "product_category",
-        ),
+
+    def lookup(kind: str, table: str, name_col: str) -> Callable[[], DataFrame]:
+        return lambda: conform(
+            _lookup(spark, data_dir, "legacy", kind).select("id", F.col("name").alias(name_col)),
+            LEGACY[table],
+            table,
+        )
+
+    def scan(table: str) -> Callable[[], DataFrame]:
+        return lambda: conform(read_landed(spark, data_dir, landed[table]), LEGACY[table], table)
+
+    loaders = {
+        "product_unit": lookup("product_unit", "product_unit", "unit_name"),
+        "product_category": lookup("product_category", "product_category", "category_name"),
     }
-    for name, file in landed.items():
-        tables[name] = table_scan(spark, _path(data_dir, file), LEGACY[name], name)
-    return dict(sorted(tables.items(), key=lambda kv: list(LEGACY).index(kv[0])))
+    loaders.update({name: scan(name) for name in landed})
+    return LazyTables({name: loaders[name] for name in LEGACY})
 
 
 def _with_audit(df: DataFrame) -> DataFrame:
@@ -117,7 +151,7 @@ def _with_audit(df: DataFrame) -> DataFrame:
     )
 
 
-def target_database(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def target_database(spark: SparkSession, data_dir: str) -> LazyTables:
     """The target tables as landed by earlier runs, in the full target layout.
 
     Unit, category, producer and client rows come from ``lookup_rows`` and carry only what
@@ -141,25 +175,25 @@ def target_database(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "warehouse_inventory": "warehouse_inventory",
         "shipping": "target_shipping",
     }
-    tables = {
-        "product_unit": from_lookup("product_unit", "product_unit", {"unit_code": "code", "unit_name": "name"}),
-        "product_category": from_lookup(
+
+    def scan(table: str) -> Callable[[], DataFrame]:
+        return lambda: conform(read_landed(spark, data_dir, landed[table]), TARGET[table], table)
+
+    loaders: dict[str, Callable[[], DataFrame]] = {
+        "product_unit": lambda: from_lookup("product_unit", "product_unit", {"unit_code": "code", "unit_name": "name"}),
+        "product_category": lambda: from_lookup(
             "product_category", "product_category", {"category_code": "code", "name": "name"}
         ),
-        "producer": from_lookup("producer", "producer", {"code": "code", "name": "name"}),
-        "client": from_lookup("client", "client", {"name": "name"}),
+        "producer": lambda: from_lookup("producer", "producer", {"code": "code", "name": "name"}),
+        "client": lambda: from_lookup("client", "client", {"name": "name"}),
+        "shipping_details": lambda: spark.createDataFrame([], struct(TARGET["shipping_details"])),
     }
-    for name, file in landed.items():
-        tables[name] = table_scan(spark, _path(data_dir, file), TARGET[name], name)
-    tables["shipping_details"] = spark.createDataFrame([], struct(TARGET["shipping_details"]))
-    return tables
+    loaders.update({name: scan(name) for name in landed})
+    return LazyTables(loaders)
 
 
 def stock_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed stock sheet: row_no (file position) and the five text columns."""
-    return table_scan(
-        spark,
-        _path(data_dir, "stock_sheet"),
-        "row_no bigint, Code string, Area string, Particular string, Qty string, Rate string",
-        "stock_sheet",
+    return landed_scan(
+        spark, data_dir, "stock_sheet", "row_no bigint, Code string, Area string, Particular string, Qty string, Rate string"
     )
