@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from migrakit.operators.joins import skew_join
+
 
 def group_sum(df: DataFrame, key: str, value: str | Column, out: str) -> DataFrame:
     """Sum per key; NULL keys are dropped and a group whose values are all NULL sums to 0."""
@@ -42,16 +44,20 @@ def group_first(df: DataFrame, key: str, value: str, order: str, out: str | None
 def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     """Every row, the first included, whose key occurs more than once; NULL is one key.
 
-    Counts are pre-aggregated per key and joined back null-safely, instead of a window
-    partitioned by the key, so a hot key is never held by a single task.
+    Counts are pre-aggregated per key and joined back with ``skew_join``, instead of a
+    window partitioned by the key, so a hot key is never held by a single task.
     """
+    # NULL is a key of its own: encode (is NULL, value) as one text key so the salted join,
+    # which matches on equality, pairs NULL with NULL and never with a real value.
+    encoded = F.concat(F.when(F.col(key).isNull(), F.lit("1")).otherwise(F.lit("0")), F.coalesce(F.col(key).cast("string"), F.lit("")))
     counts = (
-        df.groupBy(F.col(key).alias("__dup_key"))
+        df.groupBy(encoded.alias("__dup_key"))
         .count()
         .where(F.col("count") > 1)
         .drop("count")
     )
-    return df.join(counts, df[key].eqNullSafe(counts["__dup_key"]), "left_semi")
+    probe = df.withColumn("__dup_probe", encoded)
+    return skew_join(probe, counts, "__dup_probe", "__dup_key", "left_semi").drop("__dup_probe")
 
 
 def unique_key_check(df: DataFrame, key: str) -> DataFrame:

@@ -95,7 +95,7 @@ def migrate_products(
         ),
         run_ts,
     )
-    return JobResult(job, "sample_product", rows, union_all([null_keys, unmatched]))
+    return JobResult(job, "sample_product", rows, union_all([null_keys, unmatched]), with_category)
 
 
 def migrate_producers(legacy_producers: DataFrame, target_producers: DataFrame, run_ts: datetime) -> JobResult:

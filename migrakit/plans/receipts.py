@@ -57,7 +57,7 @@ def migrate_receipt_headers(
     rejects = union_all(
         [null_product, rejected(remapped.where(unmatched), job, F.col("id"), "unmatched_producer")]
     )
-    return JobResult(job, "batch_entry", rows, rejects)
+    return JobResult(job, "batch_entry", rows, rejects, remapped)
 
 
 def attach_parent_keys(
@@ -109,7 +109,7 @@ def migrate_receipt_lines(
         ),
         run_ts,
     )
-    return JobResult(job, "batch_detail_entry", rows, union_all([null_product, no_header]))
+    return JobResult(job, "batch_detail_entry", rows, union_all([null_product, no_header]), linked)
 
 
 def rollup_inventory(batch_detail_entry: DataFrame, warehouse_inventory: DataFrame, run_ts: datetime) -> JobResult:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,11 +123,17 @@ class _Run:
         if self.stop_after is not None and self.done >= self.stop_after:
             raise MigrationStopped(f"stopped after {self.done} appends, before {result.job}")
         rejects = result.rejects.withColumn("run_ts", F.lit(self.run_ts).cast("timestamp_ntz"))
-        # The change set and the rejects go to different tables; write both as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            rows_done = pool.submit(self.store.append, result.target_table, result.rows)
-            rejects_done = pool.submit(self.store.append, "rejects", rejects)
-            inserted, rejected = rows_done.result(), rejects_done.result()
+        if result.shared is not None:
+            result.shared.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # The change set and the rejects go to different tables; write both as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                rows_done = pool.submit(self.store.append, result.target_table, result.rows)
+                rejects_done = pool.submit(self.store.append, "rejects", rejects)
+                inserted, rejected = rows_done.result(), rejects_done.result()
+        finally:
+            if result.shared is not None:
+                result.shared.unpersist()
         self.done += 1
         self.report.append((result.job, result.target_table, inserted, rejected))
 

@@ -53,7 +53,7 @@ def migrate_shipment_headers(shipping: DataFrame, target_shipping: DataFrame, ru
         ),
         run_ts,
     )
-    return JobResult(job, "shipping", rows, union_all([null_item, bad_status]))
+    return JobResult(job, "shipping", rows, union_all([null_item, bad_status]), new)
 
 
 def migrate_shipment_lines(
@@ -95,7 +95,7 @@ def migrate_shipment_lines(
         ),
         run_ts,
     )
-    return JobResult(job, "shipping_details", rows, union_all([null_item, no_header, no_inventory]))
+    return JobResult(job, "shipping_details", rows, union_all([null_item, no_header, no_inventory]), lines)
 
 
 # Reference SQL (DuckDB) for the ready-made runs of these jobs over a data folder.

@@ -64,3 +64,25 @@ def test_stock_import_conserves_quantity(spark, small_dir, tmp_path):
     present = sheet.where("Code is not null and Qty is not null and Qty not in ('', 'NA')")
     total = present.agg(F.sum(F.col("Qty").cast("long"))).first()[0]
     assert store.read_loads("warehouse_inventory").agg(F.sum("quantity")).first()[0] == total
+
+
+def test_approx_missing_counts_within_tolerance(spark, small_dir):
+    from migrakit import runs
+
+    exact = {r.entity: r for r in runs.migration_progress(spark, small_dir).collect()}
+    for r in runs.approx_missing_counts(spark, small_dir).collect():
+        for est, true in ((r.legacy_keys, exact[r.entity].legacy_keys), (r.missing_keys, exact[r.entity].missing)):
+            assert abs(est - true) <= (2 if true < 40 else 0.05 * true), (r.entity, est, true)
+
+
+def test_rejects_plus_rows_cover_qualifying_sources(spark, small_dir):
+    legacy, target = legacy_database(spark, small_dir), target_database(spark, small_dir)
+    rejects = runner.migration_rejects(legacy, target, TS)
+    per_job = {r.job: r["count"] for r in rejects.groupBy("job").count().collect()}
+    headers = runner._receipt_headers(legacy, runner._ReadOnly(target), TS)
+    entries = legacy["product_entry"].withColumn("code", F.concat(F.col("id").cast("string"), F.lit("__"), F.col("product")))
+    migrated = entries.join(target["batch_entry"].select(F.col("bill_code").alias("code")), "code", "left_semi").count()
+    # No target producer name repeats in the landed data, so there is no fan-out here.
+    assert headers.rows.count() + per_job["migrate_receipt_headers"] + migrated == legacy["product_entry"].count()
+    assert rejects.where("reason not in ('null_key','null_product','unmatched_category','unmatched_producer',"
+                         "'null_item','bad_status','no_header','no_inventory')").count() == 0
