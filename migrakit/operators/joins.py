@@ -48,16 +48,19 @@ def skew_join(
     *,
     candidates: int = 32,
     salts: int = 16,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``left[left_key] = right[right_key]`` with salting for hot left keys.
 
     ``how`` is one of inner, left, left_semi, left_anti. Apart from the two key columns,
     ``left`` and ``right`` must not share column names. Both key columns are kept (for
-    semi and anti joins only the left columns).
+    semi and anti joins only the left columns). ``hot_from`` may give a cheaper source of
+    the same key values (a column of the raw table ``left`` was derived from) to count hot
+    keys on; any key set gives the same result, only the balance depends on it.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"skew_join does not support how={how!r}")
-    hot = F.broadcast(hot_keys(left, left_key, candidates))
+    hot = F.broadcast(hot_keys(left if hot_from is None else hot_from, left_key, candidates))
 
     salted_left = (
         left.withColumn(_KEY, F.col(left_key))

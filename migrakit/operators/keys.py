@@ -98,6 +98,7 @@ def remap_foreign_key(
     *,
     fallback: int | None = None,
     skewed: bool = False,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Replace a legacy id by the target id(s) of ``mapping`` (old_id, new_id) as column ``out``.
 
@@ -105,7 +106,10 @@ def remap_foreign_key(
     when one is given, else NULL; the caller decides whether that rejects the row.
     """
     m = mapping.select(F.col("old_id").alias(f"__{out}_old"), F.col("new_id").alias(f"__{out}_new"))
-    joined = lookup_join(fact, m, fk, f"__{out}_old", skewed=skewed)
+    if skewed:
+        joined = skew_join(fact, m, fk, f"__{out}_old", "left", hot_from=hot_from)
+    else:
+        joined = lookup_join(fact, m, fk, f"__{out}_old")
     new = F.col(f"__{out}_new")
     if fallback is not None:
         new = F.coalesce(new, F.lit(fallback).cast("long"))

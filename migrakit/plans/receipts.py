@@ -44,7 +44,9 @@ def migrate_receipt_headers(
     null_product = rejected(rec.where(F.col("product").isNull()), job, F.col("id"), "null_product")
     new = missing_rows(rec.where(F.col("product").isNotNull()), "bill_code", batch_entry, "bill_code")
     producers = key_map(legacy_producers, "id", "producer_name", target_producers, "id", "name")
-    remapped = remap_foreign_key(new, "producer", producers, "producer_id", skewed=True)
+    remapped = remap_foreign_key(
+        new, "producer", producers, "producer_id", skewed=True, hot_from=product_entry.select("producer")
+    )
     unmatched = F.col("producer").isNotNull() & F.col("producer_id").isNull()
     rows = audit_columns(
         remapped.where(~unmatched).select(

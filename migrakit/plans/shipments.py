@@ -81,7 +81,12 @@ def migrate_shipment_lines(
         F.col("id").alias("shipping_product_id"), F.col("product_id").alias("__stock_product")
     )
     lines = skew_join(
-        open_headers.withColumn("__item", clean_text("item_no")), stock, "__item", "__stock_product", "left"
+        open_headers.withColumn("__item", clean_text("item_no")),
+        stock,
+        "__item",
+        "__stock_product",
+        "left",
+        hot_from=shipping.select(clean_text("item_no").alias("__item")),
     )
     no_inventory = rejected(
         lines.where(F.col("shipping_product_id").isNull()), job, F.col("id"), "no_inventory"

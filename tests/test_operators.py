@@ -126,3 +126,19 @@ def test_assign_ids_dense_ordered_and_stable(spark):
 def test_assign_ids_on_empty_input(spark):
     df = spark.createDataFrame([], "code string")
     assert assign_ids(df, ["code"], 5).count() == 0
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+keys_strategy = st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), min_size=0, max_size=40)
+
+
+@settings(max_examples=12, deadline=None)
+@given(left_keys=keys_strategy, right_keys=keys_strategy, how=st.sampled_from(["inner", "left", "left_semi", "left_anti"]))
+def test_skew_join_property(spark, left_keys, right_keys, how):
+    left = spark.createDataFrame([(i, k) for i, k in enumerate(left_keys)], "lid bigint, lk string")
+    right = spark.createDataFrame([(k, i) for i, k in enumerate(right_keys)], "rk string, rv bigint")
+    plain = left.join(right, left["lk"] == right["rk"], how)
+    salted = skew_join(left, right, "lk", "rk", how, candidates=2, salts=3, hot_from=left.select("lk"))
+    assert rows(salted.select(*plain.columns)) == rows(plain)
