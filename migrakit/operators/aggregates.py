@@ -41,7 +41,7 @@ def group_first(df: DataFrame, key: str, value: str, order: str, out: str | None
     )
 
 
-def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
+def duplicate_rows(df: DataFrame, key: str, salt_by: list[str] | None = None) -> DataFrame:
     """Every row, the first included, whose key occurs more than once; NULL is one key.
 
     Counts are pre-aggregated per key and joined back with ``skew_join``, instead of a
@@ -57,7 +57,7 @@ def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
         .drop("count")
     )
     probe = df.withColumn("__dup_probe", encoded)
-    return skew_join(probe, counts, "__dup_probe", "__dup_key", "left_semi").drop("__dup_probe")
+    return skew_join(probe, counts, "__dup_probe", "__dup_key", "left_semi", salt_by=salt_by).drop("__dup_probe")
 
 
 def unique_key_check(df: DataFrame, key: str) -> DataFrame:

@@ -49,6 +49,7 @@ def skew_join(
     candidates: int = 32,
     salts: int = 16,
     hot_from: DataFrame | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Equi-join ``left[left_key] = right[right_key]`` with salting for hot left keys.
 
@@ -69,7 +70,7 @@ def skew_join(
             _SALT,
             F.when(
                 F.col(_HOT),
-                F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)),
+                F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or left.columns)]), F.lit(salts)),
             ).otherwise(F.lit(0).cast("long")),
         )
         .drop(_HOT)

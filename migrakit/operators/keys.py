@@ -40,14 +40,16 @@ def missing_rows_trimmed(src: DataFrame, src_key: str, tgt: DataFrame, tgt_key:
     return src.join(keys, clean_text(src[src_key]).eqNullSafe(keys["__tgt_key"]), "left_anti")
 
 
-def semi_filter(src: DataFrame, src_key: str, keys: DataFrame, key: str, *, skewed: bool = False) -> DataFrame:
+def semi_filter(
+    src: DataFrame, src_key: str, keys: DataFrame, key: str, *, skewed: bool = False, salt_by: list[str] | None = None
+) -> DataFrame:
     """Rows of ``src`` whose key is in ``keys``; repeated source rows are kept, each once.
 
     ``skewed=True`` salts the hottest source keys (see ``skew_join``).
     """
     k = keys.select(F.col(key).alias("__semi_key")).distinct()
     if skewed:
-        return skew_join(src, k, src_key, "__semi_key", "left_semi")
+        return skew_join(src, k, src_key, "__semi_key", "left_semi", salt_by=salt_by)
     return src.join(k, src[src_key] == k["__semi_key"], "left_semi")
 
 
@@ -58,13 +60,14 @@ def lookup_join(
     right_key: str,
     *,
     skewed: bool = False,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Left outer equi-join: unmatched left rows get NULLs and repeated right keys fan out.
 
     Right columns must not clash with left ones; rename them first.
     """
     if skewed:
-        return skew_join(left, right, left_key, right_key, "left")
+        return skew_join(left, right, left_key, right_key, "left", salt_by=salt_by)
     return left.join(right, left[left_key] == right[right_key], "left")
 
 
@@ -99,6 +102,7 @@ def remap_foreign_key(
     fallback: int | None = None,
     skewed: bool = False,
     hot_from: DataFrame | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Replace a legacy id by the target id(s) of ``mapping`` (old_id, new_id) as column ``out``.
 
@@ -107,7 +111,7 @@ def remap_foreign_key(
     """
     m = mapping.select(F.col("old_id").alias(f"__{out}_old"), F.col("new_id").alias(f"__{out}_new"))
     if skewed:
-        joined = skew_join(fact, m, fk, f"__{out}_old", "left", hot_from=hot_from)
+        joined = skew_join(fact, m, fk, f"__{out}_old", "left", hot_from=hot_from, salt_by=salt_by)
     else:
         joined = lookup_join(fact, m, fk, f"__{out}_old")
     new = F.col(f"__{out}_new")

@@ -45,7 +45,7 @@ def migrate_receipt_headers(
     new = missing_rows(rec.where(F.col("product").isNotNull()), "bill_code", batch_entry, "bill_code")
     producers = key_map(legacy_producers, "id", "producer_name", target_producers, "id", "name")
     remapped = remap_foreign_key(
-        new, "producer", producers, "producer_id", skewed=True, hot_from=product_entry.select("producer")
+        new, "producer", producers, "producer_id", skewed=True, hot_from=product_entry.select("producer"), salt_by=["id"]
     )
     unmatched = F.col("producer").isNotNull() & F.col("producer_id").isNull()
     rows = audit_columns(
@@ -163,12 +163,13 @@ def enrich_receipts(
         F.col("id").alias("target_producer_id"), clean_text("name").alias("__tname")
     ).where(F.col("__tname").isNotNull())
     producer_match = named.join(targets, F.col("__pname") == F.col("__tname"), "left").drop("__pname", "__tname")
-    with_producer = skew_join(rec, producer_match, "producer", "__producer_id", "left")
+    with_producer = skew_join(rec, producer_match, "producer", "__producer_id", "left", salt_by=["id"])
     catalogue = sample_product.select(
         F.col("item_no").alias("target_item_no"), clean_text("item_no").alias("__titem")
     ).where(F.col("__titem").isNotNull())
     with_product = skew_join(
-        with_producer.withColumn("__item", clean_text("product")), catalogue, "__item", "__titem", "left"
+        with_producer.withColumn("__item", clean_text("product")), catalogue, "__item", "__titem", "left",
+        salt_by=["id", "target_producer_id"],
     )
     return with_product.select(
         "id", "product", "producer", "batch_code", "producer_name",

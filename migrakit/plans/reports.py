@@ -124,7 +124,9 @@ def shipment_fanout(shipping: DataFrame, warehouse_inventory: DataFrame) -> Data
         .where(F.col("inventory_rows") >= 2)
     )
     probe = shipping.select("id", "item_no", clean_text("item_no").alias("__item"))
-    return skew_join(probe, stocked, "__item", "__stock_product", "inner").select("id", "item_no", "inventory_rows")
+    return skew_join(probe, stocked, "__item", "__stock_product", "inner", salt_by=["id"]).select(
+        "id", "item_no", "inventory_rows"
+    )
 
 
 def inventory_without_product(warehouse_inventory: DataFrame, sample_product: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def migrate_shipment_lines(
         "__stock_product",
         "left",
         hot_from=shipping.select(clean_text("item_no").alias("__item")),
+        salt_by=["id", "shipping_id"],
     )
     no_inventory = rejected(
         lines.where(F.col("shipping_product_id").isNull()), job, F.col("id"), "no_inventory"

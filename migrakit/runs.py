@@ -210,7 +210,7 @@ def validate_stock_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheet lines whose code occurs more than once, first included; also exported as CSV."""
-    dups = aggregates.duplicate_rows(stock_sheet(spark, data_dir), "Code")
+    dups = aggregates.duplicate_rows(stock_sheet(spark, data_dir), "Code", salt_by=["row_no"])
     files.export_csv(dups, scratch_dir(spark, "duplicate-lines"))
     return dups
 
@@ -362,7 +362,7 @@ def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("inventory_id"), F.col("product_id").alias("__product"), F.col("quantity").alias("inventory_quantity")
     )
     joined = keys.lookup_join(
-        legacy["shipping"].select("id", "item_no"), stock_rows, "item_no", "__product", skewed=True
+        legacy["shipping"].select("id", "item_no"), stock_rows, "item_no", "__product", skewed=True, salt_by=["id"]
     )
     return joined.select("id", "item_no", "inventory_id", "inventory_quantity")
 
@@ -381,7 +381,7 @@ def semi_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy, target = _dbs(spark, data_dir)
     rec = legacy["product_entry"].select("id", "product", clean_text("product").alias("__item"))
     catalogue = target["sample_product"].select(clean_text("item_no").alias("item"))
-    return keys.semi_filter(rec, "__item", catalogue, "item", skewed=True).select("id", "product")
+    return keys.semi_filter(rec, "__item", catalogue, "item", skewed=True, salt_by=["id"]).select("id", "product")
 
 
 def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
