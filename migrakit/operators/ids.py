@@ -35,6 +35,17 @@ def assign_ids(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... following ``order`` (ties must not occur)."""
+    return assign_ids_counted(df, order, start, id_col, partitions)[0]
+
+
+def assign_ids_counted(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    start: int,
+    id_col: str = "id",
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """As ``assign_ids``, also returning the number of rows numbered."""
     spark: SparkSession = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,4 +70,5 @@ def assign_ids(
         base = F.lit(start).cast("long")
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     within = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return positioned.withColumn(id_col, (base + within + 1).cast("long")).drop(_PID, _MID)
+    numbered = positioned.withColumn(id_col, (base + within + 1).cast("long")).drop(_PID, _MID)
+    return numbered, running - start

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrakit.operators.ids import assign_ids, max_id
+from migrakit.operators.ids import assign_ids_counted, max_id
 from migrakit.sources import fs
 from migrakit.sources.schemas import ID_ORDER, TARGET, struct
 
@@ -76,17 +76,22 @@ class TargetStore:
                 return self.spark.read.parquet(done).count()
         schema = struct(self.layouts[table])
         names = [f.name for f in schema.fields]
+        numbered = None
         if "id" in names and "id" not in rows.columns:
             start = max_id(self.read(table))
             order = [c for c in ID_ORDER.get(table, ()) if c in rows.columns] or rows.columns
-            rows = assign_ids(rows, order, start)
+            rows, numbered = assign_ids_counted(rows, order, start)
+            if numbered == 0:
+                return 0
         aligned = rows.select(
             *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
         load = f"load-{token}" if token is not None else f"load-{len(self.loads(table)) + 1:06d}-{uuid.uuid4().hex[:8]}"
         staging = f"{self.root}/_staging/{table}/{load}"
         aligned.write.mode("overwrite").parquet(staging)
-        added = self.spark.read.parquet(staging).count()
+        # Numbered rows come from a checkpoint, so their count is known; others are counted
+        # from the staged copy (Parquet footers), never by recomputing the change set.
+        added = numbered if numbered is not None else self.spark.read.parquet(staging).count()
         if added == 0:
             fs.delete_own(self.spark, staging)
             return 0

@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migrakit.functions.values import lineage_key
+from migrakit.operators.joins import bounded_broadcast
 from migrakit.plans.receipts import migrate_receipt_headers
 from migrakit.sources.schemas import LEGACY
 from migrakit.sources.store import TargetStore
@@ -28,14 +30,20 @@ def stream_receipt_headers(
     checkpoint: str,
     *,
     files_per_batch: int = 1,
+    max_batch_codes: int = 5_000_000,
 ) -> None:
     """Consume the Parquet files arriving in ``source`` until none is left, appending headers."""
     producers = legacy_producers.persist()
 
     def migrate_batch(batch: DataFrame, batch_id: int) -> None:
-        result = migrate_receipt_headers(
-            batch, producers, store.read("producer"), store.read("batch_entry"), run_ts
+        # Only headers carrying this batch's codes can make its receipts "already migrated".
+        # The batch's codes are bounded by the trigger size, so they are broadcast (after a
+        # count check) and the target is scanned once for them instead of being shuffled.
+        codes = (
+            batch.select(lineage_key("id", "product").alias("bill_code")).where(F.col("bill_code").isNotNull()).distinct()
         )
+        present = store.read("batch_entry").join(bounded_broadcast(codes, max_batch_codes), "bill_code", "left_semi")
+        result = migrate_receipt_headers(batch, producers, store.read("producer"), present, run_ts)
         store.append("batch_entry", result.rows, token=f"batch-{batch_id:09d}")
         store.append(
             "rejects",

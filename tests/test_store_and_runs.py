@@ -86,3 +86,15 @@ def test_rejects_plus_rows_cover_qualifying_sources(spark, small_dir):
     assert headers.rows.count() + per_job["migrate_receipt_headers"] + migrated == legacy["product_entry"].count()
     assert rejects.where("reason not in ('null_key','null_product','unmatched_category','unmatched_producer',"
                          "'null_item','bad_status','no_header','no_inventory')").count() == 0
+
+
+def test_rollup_conserves_quantity_and_skips_stocked(spark, small_dir):
+    from migrakit.plans.receipts import rollup_inventory
+
+    target = target_database(spark, small_dir)
+    lines, stocked = target["batch_detail_entry"], target["warehouse_inventory"]
+    out = rollup_inventory(lines, stocked, TS).rows
+    products = out.select("product_id")
+    expected = lines.join(products, "product_id", "left_semi").agg(F.coalesce(F.sum("quantity"), F.lit(0))).first()[0]
+    assert out.agg(F.coalesce(F.sum("quantity"), F.lit(0))).first()[0] == expected
+    assert out.join(stocked.select("product_id"), "product_id", "left_semi").count() == 0
