@@ -64,3 +64,50 @@ def append_table(
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     df.write.mode("append").jdbc(url, table, properties=props)
+
+
+class JdbcTargetStore:
+    """A relational target database with the interface of ``TargetStore`` (read / append).
+
+    The database assigns generated ids, so an append leaves ``id`` out and the next job's
+    ``read`` learns the new ids. Each change set is checkpointed to the shared checkpoint
+    folder first, so the rows counted are the rows written and a retried write does not
+    recompute them. Spark writes one transaction per partition; a run stopped mid-write is
+    finished by running it again, since every job anti-joins on its key or parent id.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        *,
+        tables: Mapping[str, str] | None = None,
+        partitions: int = 64,
+    ):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties or {})
+        self.tables = dict(tables or {})
+        self.partitions = partitions
+
+    def _name(self, table: str) -> str:
+        return self.tables.get(table, table)
+
+    def read(self, table: str) -> DataFrame:
+        df = read_table(self.spark, self.url, self._name(table), self.properties)
+        if "id" in df.columns:
+            df = read_table(
+                self.spark, self.url, self._name(table), self.properties, split_column="id", partitions=self.partitions
+            )
+        return df
+
+    def append(self, table: str, rows: DataFrame, token: str | None = None) -> int:
+        from migrakit.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.spark)
+        staged = rows.drop("id").checkpoint(eager=True)
+        added = staged.count()
+        if added:
+            append_table(staged, self.url, self._name(table), self.properties)
+        return added
