@@ -36,6 +36,7 @@ ORACLE_SQL: dict[str, str] = {
     "inventory_without_product": reports.INVENTORY_WITHOUT_PRODUCT_SQL,
     "id_lineage_map": reports.ID_LINEAGE_SQL,
     "migration_progress": reports.MIGRATION_PROGRESS_SQL,
+    "inventory_reconciliation": reports.INVENTORY_RECONCILIATION_SQL,
     "table_scan": runs.TABLE_SCAN_SQL,
     "list_tables": runs.LIST_TABLES_SQL,
     "snapshot_export": runs.SNAPSHOT_ROWS_SQL,

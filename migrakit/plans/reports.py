@@ -330,3 +330,45 @@ MIGRATION_PROGRESS_SQL = (
     + " UNION ALL ".join(_progress_part(*p) for p in _PROGRESS_PARTS)
     + ")"
 )
+
+
+def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected source rows counted per job and reason, to show why rows stay missing."""
+    return rejects.groupBy("job", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def inventory_reconciliation(batch_detail_entry: DataFrame, warehouse_inventory: DataFrame) -> DataFrame:
+    """Per product: quantity received in receipt lines against quantity held in inventory rows.
+
+    Inventory rows are opening stock and are never updated by later receipts, so products
+    whose two figures differ are the ones to recount. Both sides are aggregated before the
+    full outer join, so each product is one row on each side however hot it is.
+    """
+    received = (
+        batch_detail_entry.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("received"))
+    )
+    stocked = warehouse_inventory.groupBy("product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("stocked"),
+        F.count(F.lit(1)).alias("inventory_rows"),
+    )
+    both = received.join(stocked, "product_id", "full_outer")
+    return both.select(
+        "product_id",
+        F.coalesce("received", F.lit(0)).cast("long").alias("received"),
+        F.coalesce("stocked", F.lit(0)).cast("long").alias("stocked"),
+        F.coalesce("inventory_rows", F.lit(0)).cast("long").alias("inventory_rows"),
+    ).withColumn("difference", F.col("received") - F.col("stocked"))
+
+
+INVENTORY_RECONCILIATION_SQL = """
+WITH received AS (SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS received
+                  FROM batch_detail_entry WHERE product_id IS NOT NULL GROUP BY product_id),
+     stocked AS (SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS stocked, count(*) AS inventory_rows
+                 FROM warehouse_inventory GROUP BY product_id)
+SELECT coalesce(r.product_id, s.product_id) AS product_id, coalesce(r.received, 0) AS received,
+       coalesce(s.stocked, 0) AS stocked, coalesce(s.inventory_rows, 0) AS inventory_rows,
+       coalesce(r.received, 0) - coalesce(s.stocked, 0) AS difference
+FROM received r FULL OUTER JOIN stocked s ON r.product_id = s.product_id
+"""

@@ -518,6 +518,17 @@ def id_lineage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.id_lineage_map(legacy["product_entry"], target["batch_entry"], legacy["shipping"], target["shipping"])
 
 
+def reject_summary(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Rows every job would refuse against the landed target, counted per job and reason."""
+    return reports.reject_summary(migration_rejects(spark, data_dir, run_ts))
+
+
+def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: quantity received in receipt lines against quantity held in inventory."""
+    target = target_database(spark, data_dir)
+    return reports.inventory_reconciliation(target["batch_detail_entry"], target["warehouse_inventory"])
+
+
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as stored."""
     return read_landed(spark, data_dir, name)

@@ -98,3 +98,11 @@ def test_rollup_conserves_quantity_and_skips_stocked(spark, small_dir):
     expected = lines.join(products, "product_id", "left_semi").agg(F.coalesce(F.sum("quantity"), F.lit(0))).first()[0]
     assert out.agg(F.coalesce(F.sum("quantity"), F.lit(0))).first()[0] == expected
     assert out.join(stocked.select("product_id"), "product_id", "left_semi").count() == 0
+
+
+def test_reject_summary_counts_every_reject(spark, small_dir):
+    from migrakit import runs
+
+    total = runs.migration_rejects(spark, small_dir).count()
+    summary = runs.reject_summary(spark, small_dir)
+    assert summary.agg(F.sum("rows")).first()[0] == total
