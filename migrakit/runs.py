@@ -204,7 +204,7 @@ def import_stock_sheet(spark: SparkSession, data_dir: str, run_ts: datetime = DE
 def validate_stock_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet line: ok, or the first reason it is bad (null_code, bad_qty, bad_rate)."""
     sheet = stock_sheet(spark, data_dir)
-    stock.quarantine_lines(sheet).write.mode("overwrite").parquet(scratch_dir(spark, "quarantine"))
+    stock.quarantine_lines(sheet).write.mode("errorifexists").parquet(scratch_dir(spark, "quarantine"))
     return stock.validate_stock_sheet(sheet)
 
 

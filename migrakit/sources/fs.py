@@ -60,3 +60,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def new_generation(path: str) -> str:
+    """A new, unique sub-folder name of ``path`` for one write; names sort by creation time."""
+    import uuid
+    from datetime import datetime
+
+    return f"{path.rstrip('/')}/gen-{datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_generation(spark: SparkSession, path: str) -> str:
+    """The newest generation folder under ``path``, or ``path`` itself when it has none."""
+    gens = [d for d in list_dirs(spark, path) if d.startswith("gen-")]
+    return f"{path.rstrip('/')}/{gens[-1]}" if gens else path

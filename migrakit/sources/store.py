@@ -4,8 +4,8 @@ The store overlays a folder on the target tables as they were landed. Each table
 union of its landed rows (``base``) and the committed loads in ``<root>/<table>/<load>``.
 An append writes the change set to ``<root>/_staging/<table>/<load>`` first, counts rows from
 that copy, and then moves the whole folder into the table in one rename. A write that stops
-half way leaves only staging files, which readers never see; rerunning the job (whose
-anti-join skips what was committed) finishes the work. Generated ids follow
+half way leaves only its own staging folder, which readers never see and no later run
+touches; rerunning the job (whose anti-join skips what was committed) finishes the work. Generated ids follow
 ``migrakit.operators.ids``.
 """
 
@@ -87,8 +87,8 @@ class TargetStore:
             *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
         load = f"load-{token}" if token is not None else f"load-{len(self.loads(table)) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        staging = f"{self.root}/_staging/{table}/{load}"
-        aligned.write.mode("overwrite").parquet(staging)
+        staging = f"{self.root}/_staging/{table}/{load}-{uuid.uuid4().hex[:8]}"
+        aligned.write.mode("errorifexists").parquet(staging)
         # Numbered rows come from a checkpoint, so their count is known; others are counted
         # from the staged copy (Parquet footers), never by recomputing the change set.
         added = numbered if numbered is not None else self.spark.read.parquet(staging).count()

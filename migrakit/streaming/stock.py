@@ -3,12 +3,15 @@
 The streaming aggregate holds, per code, the running Qty total and, for Area, Particular and
 Rate, the value with the smallest line position seen so far, so a late line with a smaller
 position replaces an earlier choice. Each micro-batch emits the codes it changed; they are
-appended to a change log under the batch id, and the current state of a code is its row
-from the latest batch. A restart resumes from the checkpoint without counting a line twice.
+appended to a change log under the batch id (staged, then committed by one rename, so a
+replayed batch finds its entry and writes nothing), and the current state of a code is its
+row from the latest batch. A restart resumes from the checkpoint without counting a line twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +28,11 @@ def stream_stock_sheet(
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{changes.rstrip('/')}/batch={batch_id}"
-        if fs.exists(spark, f"{target}/_SUCCESS"):
+        if fs.exists(spark, target):
             return
-        batch.write.mode("overwrite").parquet(target)
+        staging = f"{changes.rstrip('/')}/_staging/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(staging)
+        fs.rename(spark, staging, target)
 
     lines = (
         spark.readStream.schema(SHEET_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)

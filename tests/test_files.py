@@ -11,9 +11,10 @@ def test_export_quotes_every_field_and_has_one_header(spark, tmp_path):
         [(None, "", ' x"y '), ("a\\b", "line1\nline2", "z")], "a string, b string, c string"
     ).repartition(3)
     out = str(tmp_path / "export")
-    export_csv(df, out)
-    export_csv(df, out)
-    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(os.path.join(out, "part-*"))))
+    first = export_csv(df, out)
+    current = export_csv(df, out)
+    assert os.path.isdir(first) and first < current
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(os.path.join(current, "part-*"))))
     assert text.startswith('"a","b","c"\n')
     assert text.count('"a","b","c"') == 1
     assert '"",""," x""y "\n' in text
