@@ -37,6 +37,8 @@ ORACLE_SQL: dict[str, str] = {
     "id_lineage_map": reports.ID_LINEAGE_SQL,
     "migration_progress": reports.MIGRATION_PROGRESS_SQL,
     "inventory_reconciliation": reports.INVENTORY_RECONCILIATION_SQL,
+    "unmigrated_receipt_value": reports.UNMIGRATED_RECEIPT_VALUE_SQL,
+    "stock_recount_sheet": reports.STOCK_RECOUNT_SHEET_SQL,
     "table_scan": runs.TABLE_SCAN_SQL,
     "list_tables": runs.LIST_TABLES_SQL,
     "snapshot_export": runs.SNAPSHOT_ROWS_SQL,

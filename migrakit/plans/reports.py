@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migrakit.functions.text import clean_text
-from migrakit.functions.values import lineage_key
+from migrakit.functions.values import TOTAL, line_total, lineage_key
 from migrakit.operators.joins import skew_join
+from migrakit.operators.keys import missing_rows
 from migrakit.plans.common import sql_trim, union_all
 
 
@@ -372,3 +373,69 @@ SELECT coalesce(r.product_id, s.product_id) AS product_id, coalesce(r.received,
        coalesce(r.received, 0) - coalesce(s.stocked, 0) AS difference
 FROM received r FULL OUTER JOIN stocked s ON r.product_id = s.product_id
 """
+
+
+def unmigrated_receipt_value(product_entry: DataFrame, legacy_producers: DataFrame, batch_entry: DataFrame) -> DataFrame:
+    """Per legacy producer: receipts whose bill the target still lacks, and their total value.
+
+    A receipt counts when it has a product (so it can be migrated) and its lineage code is
+    no target bill code. value = sum of cost_price x quantity in exact decimal; receipts
+    with a missing factor add nothing to it and are counted as unpriced. Receipts without
+    producer form one row with a NULL producer. The sum is combined map side, so a producer
+    holding a large share of the receipts is one partial row per task before the shuffle.
+    """
+    receipts = product_entry.where(F.col("product").isNotNull()).select(
+        "producer", lineage_key("id", "product").alias("bill_code"), line_total("cost_price", "quantity").alias("total")
+    )
+    pending = missing_rows(receipts, "bill_code", batch_entry, "bill_code")
+    per_producer = pending.groupBy("producer").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        (F.count(F.lit(1)) - F.count("total")).alias("unpriced_receipts"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast(TOTAL).alias("value"),
+    )
+    names = legacy_producers.select(F.col("id").alias("__producer_id"), "producer_name")
+    return per_producer.join(names, F.col("producer") == F.col("__producer_id"), "left").select(
+        "producer", "producer_name", "receipts", "unpriced_receipts", "value"
+    )
+
+
+UNMIGRATED_RECEIPT_VALUE_SQL = """
+WITH pending AS (
+  SELECT producer,
+         CAST(CAST(cost_price AS DECIMAL(19,2)) * CAST(quantity AS DECIMAL(20,0)) AS DECIMAL(38,2)) AS total
+  FROM product_entry e
+  WHERE product IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM batch_entry b WHERE b.bill_code = CAST(e.id AS VARCHAR) || '__' || e.product)
+), per_producer AS (
+  SELECT producer, count(*) AS receipts, count(*) - count(total) AS unpriced_receipts,
+         CAST(coalesce(sum(total), 0) AS DECIMAL(38,2)) AS value
+  FROM pending GROUP BY producer
+)
+SELECT p.producer, l.producer_name, p.receipts, p.unpriced_receipts, p.value
+FROM per_producer p LEFT JOIN legacy_producer l ON p.producer = l.id
+"""
+
+
+def stock_recount_sheet(
+    batch_detail_entry: DataFrame, warehouse_inventory: DataFrame, sample_product: DataFrame
+) -> DataFrame:
+    """Products whose received and stocked quantities differ, named, for a physical recount.
+
+    The rows of ``inventory_reconciliation`` with a non-zero difference, with the catalogue
+    name of the product (the smallest one when an item number repeats in the catalogue, so
+    each product stays one line). Products the catalogue lacks keep a NULL name.
+    """
+    differing = inventory_reconciliation(batch_detail_entry, warehouse_inventory).where(F.col("difference") != 0)
+    names = sample_product.groupBy(F.col("item_no").alias("__item")).agg(F.min("name").alias("name"))
+    return differing.join(names, F.col("product_id") == F.col("__item"), "left").select(
+        "product_id", "name", "received", "stocked", "inventory_rows", "difference"
+    )
+
+
+STOCK_RECOUNT_SHEET_SQL = f"""
+WITH reconciled AS ({INVENTORY_RECONCILIATION_SQL}),
+     names AS (SELECT item_no, min(name) AS name FROM sample_product GROUP BY item_no)
+SELECT r.product_id, n.name, r.received, r.stocked, r.inventory_rows, r.difference
+FROM reconciled r LEFT JOIN names n ON r.product_id = n.item_no
+WHERE r.difference <> 0
+"""

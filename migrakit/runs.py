@@ -529,6 +529,22 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.inventory_reconciliation(target["batch_detail_entry"], target["warehouse_inventory"])
 
 
+def unmigrated_receipt_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per legacy producer: receipts still missing from the target and their total bill value."""
+    legacy, target = _dbs(spark, data_dir)
+    return reports.unmigrated_receipt_value(legacy["product_entry"], legacy["producer"], target["batch_entry"])
+
+
+def stock_recount_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose received and stocked quantities differ; also exported as a CSV sheet."""
+    target = target_database(spark, data_dir)
+    sheet = reports.stock_recount_sheet(
+        target["batch_detail_entry"], target["warehouse_inventory"], target["sample_product"]
+    )
+    files.export_csv(sheet, scratch_dir(spark, "recount-sheet"))
+    return sheet
+
+
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as stored."""
     return read_landed(spark, data_dir, name)
