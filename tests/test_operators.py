@@ -128,6 +128,20 @@ def test_assign_ids_on_empty_input(spark):
     assert assign_ids(df, ["code"], 5).count() == 0
 
 
+def test_assign_ids_leaves_the_callers_cache_as_it_was(spark):
+    from pyspark import StorageLevel
+
+    plain = spark.createDataFrame([("b",), ("a",)], "code string")
+    assign_ids(plain, ["code"], 0).count()
+    assert plain.storageLevel == StorageLevel.NONE
+    cached = spark.createDataFrame([("d",), ("c",)], "code string").persist(StorageLevel.MEMORY_ONLY)
+    cached.count()
+    got = sorted((r["code"], r["id"]) for r in assign_ids(cached, ["code"], 0).collect())
+    assert got == [("c", 1), ("d", 2)]
+    assert cached.storageLevel == StorageLevel.MEMORY_ONLY
+    cached.unpersist()
+
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
