@@ -5,15 +5,15 @@ A database assigns ids on insert; a Parquet target needs them computed. New rows
 run in one task, so the rows are range-partitioned and sorted, materialised with a reliable
 checkpoint (fixing each partition's contents), counted per partition, and numbered as
 partition offset plus position within the partition. Only one count per partition reaches
-the driver. The input is persisted while this runs: the range partitioner samples it and
-the checkpoint then reads it, and without the cache its whole plan would run twice.
+the driver. The range partitioner's sampling job and the checkpoint run one physical plan,
+so the shuffles below the change set are written once and only its last stage runs twice;
+caching the input measured slower than that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +52,8 @@ def assign_ids_counted(
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # A plan the caller already cached stays cached; only a cache made here is dropped.
-    own_cache = df.storageLevel == StorageLevel.NONE
-    if own_cache:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranked = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-        ranked = ranked.checkpoint(eager=True)
-    finally:
-        if own_cache:
-            df.unpersist()
+    ranked = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    ranked = ranked.checkpoint(eager=True)
     positioned = ranked.withColumns(
         {_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()}
     )
