@@ -11,6 +11,7 @@ touches; rerunning the job (whose anti-join skips what was committed) finishes t
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -38,6 +39,10 @@ class TargetStore:
         self.layouts = dict(TARGET)
         self.layouts.update(layouts or {})
         self.appends = 0
+        # Largest id per table: scanned once, then advanced by each numbered append, so an
+        # append (or a stream's micro-batch) does not rescan the whole id column.
+        self._max_ids: dict[str, int] = {}
+        self._lock = threading.Lock()
 
     def _table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -78,7 +83,7 @@ class TargetStore:
         names = [f.name for f in schema.fields]
         numbered = None
         if "id" in names and "id" not in rows.columns:
-            start = max_id(self.read(table))
+            start = self.max_id(table)
             order = [c for c in ID_ORDER.get(table, ()) if c in rows.columns] or rows.columns
             rows, numbered = assign_ids_counted(rows, order, start)
             if numbered == 0:
@@ -96,9 +101,25 @@ class TargetStore:
             fs.delete_own(self.spark, staging)
             return 0
         fs.rename(self.spark, staging, f"{self._table_dir(table)}/{load}")
+        if numbered is not None:
+            with self._lock:
+                self._max_ids[table] = start + numbered
         self.appends += 1
         return added
 
+    def max_id(self, table: str) -> int:
+        """Largest id of a table (0 when empty); scanned on first use, then kept up to date.
+
+        The store assumes it is the only writer of its folder, as every append goes through it.
+        """
+        with self._lock:
+            known = self._max_ids.get(table)
+        if known is None:
+            known = max_id(self.read(table))
+            with self._lock:
+                known = self._max_ids.setdefault(table, known)
+        return known
+
     def read_loads(self, table: str) -> DataFrame:
         """Only the rows appended through this store, without the landed ones."""
         schema = struct(self.layouts[table])

@@ -19,6 +19,14 @@ def test_store_append_ids_empty_and_token(spark, tmp_path):
     assert store.append("product_unit", rows, token="b1") == 2
     got = sorted((r.unit_name, r.id) for r in store.read("product_unit").collect())
     assert got == [("box", 5), ("kg", 6), ("none", 4)]
+    assert store.max_id("product_unit") == 6
+    more = spark.createDataFrame([("bag", "bag")], "unit_code string, unit_name string")
+    assert store.append("product_unit", more) == 1
+    assert store.max_id("product_unit") == 7
+    # A second store over the same folder scans the id column and finds the same largest id.
+    again = TargetStore(spark, str(tmp_path / "t"), base)
+    assert again.max_id("product_unit") == 7
+    assert again.read("product_unit").where("unit_name = 'bag'").first().id == 7
 
 
 def test_half_written_load_is_invisible(spark, tmp_path):
