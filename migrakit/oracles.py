@@ -39,6 +39,7 @@ ORACLE_SQL: dict[str, str] = {
     "inventory_reconciliation": reports.INVENTORY_RECONCILIATION_SQL,
     "unmigrated_receipt_value": reports.UNMIGRATED_RECEIPT_VALUE_SQL,
     "stock_recount_sheet": reports.STOCK_RECOUNT_SHEET_SQL,
+    "slug_code_collisions": reports.SLUG_CODE_COLLISIONS_SQL,
     "table_scan": runs.TABLE_SCAN_SQL,
     "list_tables": runs.LIST_TABLES_SQL,
     "snapshot_export": runs.SNAPSHOT_ROWS_SQL,

@@ -13,7 +13,7 @@ from migrakit.functions.text import clean_text
 from migrakit.functions.values import TOTAL, line_total, lineage_key
 from migrakit.operators.joins import skew_join
 from migrakit.operators.keys import missing_rows
-from migrakit.plans.common import sql_trim, union_all
+from migrakit.plans.common import REFERENCE_RUN_TS, sql_lookup, sql_trim, union_all
 
 
 def orphan_receipt_lines(batch_detail_entry: DataFrame, batch_entry: DataFrame) -> DataFrame:
@@ -439,3 +439,73 @@ SELECT r.product_id, n.name, r.received, r.stocked, r.inventory_rows, r.differen
 FROM reconciled r LEFT JOIN names n ON r.product_id = n.item_no
 WHERE r.difference <> 0
 """
+
+
+def slug_code_collisions(legacy: dict[str, DataFrame], target: dict[str, DataFrame]) -> DataFrame:
+    """Category and producer codes that two or more rows would hold once the migration has run.
+
+    New codes are the slugs the category and producer jobs would write (the same change sets,
+    so the same trimming, matching and blank-name rules); existing codes are those stored in
+    the target. Slugging keeps case apart only through lower-casing, so 'Hand Made' and
+    'hand made', or a new name and an existing code, can meet on one code. One row per such
+    code: entity, code, distinct trimmed names, existing and new rows holding it.
+    """
+    # Imported here: the master jobs import the operators this module also uses.
+    from migrakit.plans import master
+
+    new_categories = master.migrate_categories(legacy["product_category"], target["product_category"], REFERENCE_RUN_TS)
+    new_producers = master.migrate_producers(legacy["producer"], target["producer"], REFERENCE_RUN_TS)
+    held = union_all(
+        [
+            new_categories.rows.select(
+                F.lit("category").alias("entity"), F.col("category_code").alias("code"), "name", F.lit(0).alias("existing")
+            ),
+            target["product_category"].select(
+                F.lit("category").alias("entity"), F.col("category_code").alias("code"),
+                clean_text("name").alias("name"), F.lit(1).alias("existing"),
+            ),
+            new_producers.rows.select(F.lit("producer").alias("entity"), "code", "name", F.lit(0).alias("existing")),
+            target["producer"].select(
+                F.lit("producer").alias("entity"), "code", clean_text("name").alias("name"), F.lit(1).alias("existing")
+            ),
+        ]
+    ).where(F.col("code").isNotNull())
+    return (
+        held.groupBy("entity", "code")
+        .agg(
+            F.count_distinct("name").alias("names"),
+            F.sum("existing").cast("long").alias("existing_rows"),
+            F.sum(1 - F.col("existing")).cast("long").alias("new_rows"),
+        )
+        .where(F.col("existing_rows") + F.col("new_rows") >= 2)
+    )
+
+
+def _slug_sql(name: str) -> str:
+    return f"lower(replace({name}, ' ', '-'))"
+
+
+SLUG_CODE_COLLISIONS_SQL = f"""
+WITH legacy_categories AS (SELECT {sql_trim('name')} AS k FROM {sql_lookup('legacy', 'product_category')}),
+     target_categories AS (SELECT DISTINCT {sql_trim('name')} AS k FROM {sql_lookup('target', 'product_category')}
+                           WHERE name IS NOT NULL),
+     legacy_producers AS (SELECT {sql_trim('producer_name')} AS k FROM legacy_producer),
+     target_producers AS (SELECT DISTINCT {sql_trim('name')} AS k FROM {sql_lookup('target', 'producer')}
+                          WHERE name IS NOT NULL),
+     held AS (
+       SELECT 'category' AS entity, {_slug_sql('k')} AS code, k AS name, 0 AS existing FROM legacy_categories
+       WHERE k IS NOT NULL AND k <> '' AND k NOT IN (SELECT k FROM target_categories)
+       UNION ALL
+       SELECT 'category', code, {sql_trim('name')}, 1 FROM {sql_lookup('target', 'product_category')}
+       UNION ALL
+       SELECT 'producer', {_slug_sql('k')}, k, 0 FROM legacy_producers
+       WHERE k IS NOT NULL AND k <> '' AND k NOT IN (SELECT k FROM target_producers)
+       UNION ALL
+       SELECT 'producer', code, {sql_trim('name')}, 1 FROM {sql_lookup('target', 'producer')}
+     )
+SELECT entity, code, count(DISTINCT name) AS names, CAST(sum(existing) AS BIGINT) AS existing_rows,
+       CAST(sum(1 - existing) AS BIGINT) AS new_rows
+FROM held WHERE code IS NOT NULL
+GROUP BY entity, code
+HAVING sum(existing) + sum(1 - existing) >= 2
+"""

@@ -545,6 +545,12 @@ def stock_recount_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet
 
 
+def slug_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category and producer codes that several rows would hold after migrating."""
+    legacy, target = _dbs(spark, data_dir)
+    return reports.slug_code_collisions(legacy, target)
+
+
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as stored."""
     return read_landed(spark, data_dir, name)

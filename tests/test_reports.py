@@ -85,3 +85,34 @@ def test_stock_recount_sheet_csv_round_trip(spark):
     expected = sorted(tuple("" if v is None else str(v) for v in r) for r in sheet.collect())
     assert sorted(tuple("" if v is None else v for v in r) for r in back.collect()) == expected
     assert ("C", 'Chili "hot"', "2", "0", "0", "2") in expected
+
+
+def test_slug_code_collisions(spark):
+    legacy = {
+        "product_category": df(
+            spark,
+            [(1, "Hand Made"), (2, "hand made"), (3, "Baskets"), (4, "  "), (5, None), (6, "Tea Cosies")],
+            "id bigint, category_name string",
+        ),
+        "producer": df(
+            spark,
+            [(1, "Ku Emporium", None, None, None), (2, "Ku Emporium", None, None, None), (3, "Lo Shop", None, None, None)],
+            "id bigint, producer_name string, address string, contact_no string, producer_desc string",
+        ),
+    }
+    target = {
+        # 'Tea Cosies' already exists, so it adds no code; 'baskets' is held by a row named otherwise.
+        "product_category": df(
+            spark,
+            [(1, "tea-cosies", "Tea Cosies"), (2, "baskets", "Basket Ware")],
+            "id bigint, category_code string, name string",
+        ),
+        "producer": df(spark, [(1, "lo-shop", None)], "id bigint, code string, name string"),
+    }
+    got = sorted(tuple(r) for r in reports.slug_code_collisions(legacy, target).collect())
+    assert got == [
+        ("category", "baskets", 2, 1, 1),
+        ("category", "hand-made", 2, 0, 2),
+        ("producer", "ku-emporium", 1, 0, 2),
+        ("producer", "lo-shop", 1, 1, 1),
+    ]
