@@ -40,6 +40,7 @@ ORACLE_SQL: dict[str, str] = {
     "unmigrated_receipt_value": reports.UNMIGRATED_RECEIPT_VALUE_SQL,
     "stock_recount_sheet": reports.STOCK_RECOUNT_SHEET_SQL,
     "slug_code_collisions": reports.SLUG_CODE_COLLISIONS_SQL,
+    "stock_on_hand": reports.STOCK_ON_HAND_SQL,
     "table_scan": runs.TABLE_SCAN_SQL,
     "list_tables": runs.LIST_TABLES_SQL,
     "snapshot_export": runs.SNAPSHOT_ROWS_SQL,

@@ -509,3 +509,44 @@ FROM held WHERE code IS NOT NULL
 GROUP BY entity, code
 HAVING sum(existing) + sum(1 - existing) >= 2
 """
+
+
+def stock_on_hand(warehouse_inventory: DataFrame, shipping: DataFrame) -> DataFrame:
+    """Per product: quantity held in inventory rows, quantity shipped, and what remains.
+
+    Inventory rows are written once and never reduced by shipments, so the stock a shop
+    really holds is the inventory quantity less what legacy shipments of the product took
+    (matched by trimmed item number; shipments without item are left out). Both sides are
+    summed per product before the full outer join, so a product on a large share of the
+    shipments is one row on each side. A negative remainder means more was shipped than
+    was ever stocked.
+    """
+    stocked = warehouse_inventory.groupBy("product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("stocked")
+    )
+    shipped = (
+        shipping.select(clean_text("item_no").alias("product_id"), "quantity")
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("shipped"), F.count(F.lit(1)).alias("shipments"))
+    )
+    both = stocked.join(shipped, "product_id", "full_outer")
+    return both.select(
+        "product_id",
+        F.coalesce("stocked", F.lit(0)).cast("long").alias("stocked"),
+        F.coalesce("shipped", F.lit(0)).cast("long").alias("shipped"),
+        F.coalesce("shipments", F.lit(0)).cast("long").alias("shipments"),
+    ).withColumn("on_hand", F.col("stocked") - F.col("shipped"))
+
+
+STOCK_ON_HAND_SQL = f"""
+WITH stocked AS (SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS stocked
+                 FROM warehouse_inventory GROUP BY product_id),
+     shipped AS (SELECT {sql_trim('item_no')} AS product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS shipped,
+                        count(*) AS shipments
+                 FROM legacy_shipping WHERE item_no IS NOT NULL GROUP BY {sql_trim('item_no')})
+SELECT coalesce(s.product_id, h.product_id) AS product_id, coalesce(s.stocked, 0) AS stocked,
+       coalesce(h.shipped, 0) AS shipped, coalesce(h.shipments, 0) AS shipments,
+       coalesce(s.stocked, 0) - coalesce(h.shipped, 0) AS on_hand
+FROM stocked s FULL OUTER JOIN shipped h ON s.product_id IS NOT DISTINCT FROM h.product_id
+"""

@@ -551,6 +551,12 @@ def slug_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.slug_code_collisions(legacy, target)
 
 
+def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: inventory quantity, quantity shipped by legacy shipments, and the remainder."""
+    legacy, target = _dbs(spark, data_dir)
+    return reports.stock_on_hand(target["warehouse_inventory"], legacy["shipping"])
+
+
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as stored."""
     return read_landed(spark, data_dir, name)

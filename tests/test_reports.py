@@ -116,3 +116,21 @@ def test_slug_code_collisions(spark):
         ("producer", "ku-emporium", 1, 0, 2),
         ("producer", "lo-shop", 1, 1, 1),
     ]
+
+
+def test_stock_on_hand_subtracts_shipments_by_trimmed_item(spark):
+    inventory = df(
+        spark, [(1, "A", 10), (2, "A", 5), (3, "B", None), (4, "C", 2)], "id bigint, product_id string, quantity bigint"
+    )
+    shipping = df(
+        spark,
+        [(1, " A ", 4), (2, "A", 3), (3, "D", 1), (4, None, 9), (5, "C", None)],
+        "id bigint, item_no string, quantity bigint",
+    )
+    got = sorted(tuple(r) for r in reports.stock_on_hand(inventory, shipping).collect())
+    assert got == [
+        ("A", 15, 7, 2, 8),
+        ("B", 0, 0, 0, 0),
+        ("C", 2, 0, 1, 2),
+        ("D", 0, 1, 1, -1),
+    ]
