@@ -9,6 +9,7 @@ JOBS = [
     "migrate_products", "migrate_receipt_headers", "enrich_receipts", "rollup_inventory",
     "migrate_shipment_headers", "consolidate_stock_sheet", "dangling_references", "migration_progress",
     "lookup_join", "semi_filter", "shipment_fanout", "approx_missing_counts",
+    "unmigrated_receipt_value", "stock_recount_sheet", "slug_code_collisions", "stock_on_hand",
 ]
 
 
