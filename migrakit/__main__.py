@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from migrakit.operators.columns import run_timestamp
 from migrakit.plans.runner import migrate_all
+from migrakit.session import apply_recommended, ensure_checkpoint_dir
 from migrakit.sources.files import csv_scan
 from migrakit.sources.schemas import STOCK_SHEET_COLUMNS
 from migrakit.sources.store import TargetStore
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("migrakit").getOrCreate()
+    apply_recommended(spark)
+    ensure_checkpoint_dir(spark)
     run_ts = run_timestamp(datetime.fromisoformat(args.run_ts) if args.run_ts else None)
     sheet = csv_scan(spark, args.sheet, STOCK_SHEET_COLUMNS) if args.sheet else None
     store = TargetStore(spark, args.target, target_database(spark, args.data))

@@ -37,6 +37,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def apply_recommended(spark: SparkSession) -> dict[str, str]:
+    """Set each recommended setting the session leaves unset; return those it set.
+
+    Settings the user gave (on spark-submit or the builder) are kept as they are.
+    """
+    applied = {}
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 

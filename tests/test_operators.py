@@ -156,3 +156,16 @@ def test_skew_join_property(spark, left_keys, right_keys, how):
     plain = left.join(right, left["lk"] == right["rk"], how)
     salted = skew_join(left, right, "lk", "rk", how, candidates=2, salts=3, hot_from=left.select("lk"))
     assert rows(salted.select(*plain.columns)) == rows(plain)
+
+
+def test_recommended_settings_fill_only_what_is_unset(spark):
+    from migrakit.session import apply_recommended
+
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert apply_recommended(spark) == {}
+    spark.conf.unset(key)
+    assert apply_recommended(spark) == {key: "true"}
+    spark.conf.set(key, "false")
+    assert apply_recommended(spark) == {}
+    assert spark.conf.get(key) == "false"
+    spark.conf.set(key, "true")
