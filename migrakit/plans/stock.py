@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from migrakit.functions.text import is_present
@@ -23,20 +23,24 @@ QTY_PATTERN = "^[0-9]+$"
 RATE_PATTERN = "^[0-9]+([.][0-9]{0,2})?$"
 
 
-def validate_stock_sheet(sheet: DataFrame, order: str = "row_no") -> DataFrame:
-    """(order, ok, reason) per line; the first failing reason of null_code, bad_qty, bad_rate."""
-    reason = (
+def bad_line_reason() -> Column:
+    """The first failing reason of a sheet line (null_code, bad_qty, bad_rate); NULL when good."""
+    return (
         F.when(F.col("Code").isNull(), F.lit("null_code"))
         .when(is_present("Qty") & ~F.col("Qty").rlike(QTY_PATTERN), F.lit("bad_qty"))
         .when(is_present("Rate") & ~F.col("Rate").rlike(RATE_PATTERN), F.lit("bad_rate"))
     )
+
+
+def validate_stock_sheet(sheet: DataFrame, order: str = "row_no") -> DataFrame:
+    """(order, ok, reason) per line; the first failing reason of null_code, bad_qty, bad_rate."""
+    reason = bad_line_reason()
     return sheet.select(order, reason.isNull().alias("ok"), reason.alias("reason"))
 
 
-def quarantine_lines(sheet: DataFrame, order: str = "row_no") -> DataFrame:
-    """The bad lines, all columns as read, with their reason."""
-    checks = validate_stock_sheet(sheet, order).where(~F.col("ok")).select(order, "reason")
-    return sheet.join(checks, order)
+def quarantine_lines(sheet: DataFrame) -> DataFrame:
+    """The bad lines, all columns as read, with their reason: one filter over the sheet, no join."""
+    return sheet.withColumn("reason", bad_line_reason()).where(F.col("reason").isNotNull())
 
 
 def consolidate_stock_sheet(sheet: DataFrame, order: str = "row_no") -> DataFrame:

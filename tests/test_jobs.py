@@ -205,3 +205,19 @@ def test_sheet_validation_reasons(spark):
     )
     got = sorted((r.row_no, r.ok, r.reason) for r in stock.validate_stock_sheet(sheet).collect())
     assert got == [(1, False, "null_code"), (2, False, "bad_qty"), (3, False, "bad_rate"), (4, True, None)]
+
+
+def test_quarantine_keeps_bad_lines_with_reason_in_one_pass(spark):
+    sheet = df(
+        spark,
+        [(1, None, "A1", "x", "1", "2"), (2, "C", "A1", "x", " 5", None), (3, "C", None, None, "NA", "2.505"),
+         (4, "C", "", "y", "7", "3.5"), (5, None, None, None, "bad", "bad")],
+        "row_no bigint, Code string, Area string, Particular string, Qty string, Rate string",
+    )
+    bad = stock.quarantine_lines(sheet)
+    assert sorted((r.row_no, r.reason) for r in bad.collect()) == [
+        (1, "null_code"), (2, "bad_qty"), (3, "bad_rate"), (5, "null_code"),
+    ]
+    assert bad.columns == sheet.columns + ["reason"]
+    plan = bad._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
