@@ -28,7 +28,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of landed Parquet tables")
     parser.add_argument("--target", required=True, help="folder the target loads are written to")
     parser.add_argument("--receipts-and-shipments", action="store_true")
-    parser.add_argument("--sheet", help="stock sheet CSV with header Code,Area,Particular,Qty,Rate")
+    parser.add_argument(
+        "--sheet", help="stock sheet CSV with header Code,Area,Particular,Qty,Rate, or a folder of such files sharing one header"
+    )
     parser.add_argument("--export", help="folder for the CSV snapshot of the legacy tables")
     parser.add_argument("--run-ts", help="audit time; default now")
     args = parser.parse_args(argv)

@@ -1,6 +1,8 @@
 import glob
 import os
 
+import pytest
+
 from migrakit.sources.files import csv_scan, export_csv, export_lines
 from migrakit.sources.scripts import insert_statements
 from migrakit.sources.tables import SchemaMismatch, conform
@@ -34,6 +36,25 @@ def test_csv_scan_binds_by_header_and_numbers_lines(spark, tmp_path):
     ]
 
 
+def test_csv_scan_numbers_lines_across_files_in_path_order(spark, tmp_path):
+    folder = tmp_path / "sheets"
+    folder.mkdir()
+    (folder / "part-2.csv").write_text('Qty,Code\n3,C\n4,"D\nx"\n')
+    (folder / "part-1.csv").write_text("Qty,Code\n1,A\n2,B\n")
+    (folder / "part-3.csv").write_text("Qty,Code\n")
+    got = csv_scan(spark, str(folder), ["Code", "Qty"]).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == [(1, "A", "1"), (2, "B", "2"), (3, "C", "3"), (4, "D\nx", "4")]
+
+
+def test_csv_scan_refuses_files_whose_headers_differ(spark, tmp_path):
+    folder = tmp_path / "sheets"
+    folder.mkdir()
+    (folder / "part-1.csv").write_text("Qty,Code\n1,A\n")
+    (folder / "part-2.csv").write_text("Code,Qty\nC,3\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_scan(spark, str(folder), ["Code", "Qty"]).collect()
+
+
 def test_insert_statements(spark):
     df = spark.createDataFrame([(0, 'a"b\\', None)], "version bigint, unit_code string, unit_name string")
     got = insert_statements(df, "product_unit").first().statement
