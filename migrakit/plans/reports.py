@@ -423,11 +423,12 @@ def stock_recount_sheet(
     """Products whose received and stocked quantities differ, named, for a physical recount.
 
     The rows of ``inventory_reconciliation`` with a non-zero difference, with the catalogue
-    name of the product (the smallest one when an item number repeats in the catalogue, so
-    each product stays one line). Products the catalogue lacks keep a NULL name.
+    name of the product. Product ids are written trimmed, so the catalogue is matched on its
+    trimmed item number; when several catalogue rows match, the smallest name is taken, so
+    each product stays one line. Products the catalogue lacks keep a NULL name.
     """
     differing = inventory_reconciliation(batch_detail_entry, warehouse_inventory).where(F.col("difference") != 0)
-    names = sample_product.groupBy(F.col("item_no").alias("__item")).agg(F.min("name").alias("name"))
+    names = sample_product.groupBy(clean_text("item_no").alias("__item")).agg(F.min("name").alias("name"))
     return differing.join(names, F.col("product_id") == F.col("__item"), "left").select(
         "product_id", "name", "received", "stocked", "inventory_rows", "difference"
     )
@@ -435,7 +436,8 @@ def stock_recount_sheet(
 
 STOCK_RECOUNT_SHEET_SQL = f"""
 WITH reconciled AS ({INVENTORY_RECONCILIATION_SQL}),
-     names AS (SELECT item_no, min(name) AS name FROM sample_product GROUP BY item_no)
+     names AS (SELECT {sql_trim('item_no')} AS item_no, min(name) AS name FROM sample_product
+               GROUP BY {sql_trim('item_no')})
 SELECT r.product_id, n.name, r.received, r.stocked, r.inventory_rows, r.difference
 FROM reconciled r LEFT JOIN names n ON r.product_id = n.item_no
 WHERE r.difference <> 0

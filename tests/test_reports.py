@@ -54,13 +54,13 @@ def _recount_inputs(spark):
     )
     inventory = df(
         spark,
-        [(1, "A", 10), (2, "B", 1), (3, "B", 4), (4, "D", 3), (5, "E", 1)],
+        [(1, "A", 10), (2, "B", 1), (3, "B", 4), (4, "D", 3), (5, "E", 1), (6, "F", 2)],
         "id bigint, product_id string, quantity bigint",
     )
-    # A catalogue with a repeated item number and a product (D) missing from it.
+    # A catalogue with a repeated item number, a padded one (D) and a product (F) missing from it.
     catalogue = df(
         spark,
-        [("A", "Apple"), ("B", "Bean, dried"), ("B", "Bean"), ("C", 'Chili "hot"'), ("E", "Egg")],
+        [("A", "Apple"), ("B", "Bean, dried"), ("B", "Bean"), ("C", 'Chili "hot"'), (" D ", "Dates"), ("E", "Egg")],
         "item_no string, name string",
     )
     return lines, inventory, catalogue
@@ -72,7 +72,8 @@ def test_stock_recount_sheet_lists_only_differences(spark):
     # A balances (10 = 10) and E balances (1 = 1); C has lines whose quantity is missing.
     assert got == [
         ("B", "Bean", 2, 5, 2, -3),
-        ("D", None, 0, 3, 1, -3),
+        ("D", "Dates", 0, 3, 1, -3),
+        ("F", None, 0, 2, 1, -2),
     ]
 
 
