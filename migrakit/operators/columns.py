@@ -24,9 +24,19 @@ def run_timestamp(value: datetime | None = None) -> datetime:
     return (value or datetime.now()).replace(microsecond=0)
 
 
+def timestamp_literal(value: datetime) -> Column:
+    """A wall-clock time as a ``timestamp_ntz`` literal, the same on every machine.
+
+    A naive datetime given to ``F.lit`` is read in the machine's time zone and cast back in the
+    session's, which shifts it wherever the two differ; going through its text does not. An
+    aware datetime keeps its wall-clock reading.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def audit_columns(df: DataFrame, run_ts: datetime) -> DataFrame:
     """Stamp version = 0 and date_created = last_updated = ``run_ts`` (one value per run)."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = timestamp_literal(run_ts)
     return df.withColumns(
         {"version": F.lit(0).cast("long"), "date_created": ts, "last_updated": ts}
     )

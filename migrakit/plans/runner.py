@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migrakit.operators.columns import timestamp_literal
 from migrakit.plans import master, receipts, shipments, stock
 from migrakit.plans.common import JobResult, union_all
 from migrakit.session import ensure_checkpoint_dir
@@ -122,7 +123,7 @@ class _Run:
     def apply(self, result: JobResult) -> None:
         if self.stop_after is not None and self.done >= self.stop_after:
             raise MigrationStopped(f"stopped after {self.done} appends, before {result.job}")
-        rejects = result.rejects.withColumn("run_ts", F.lit(self.run_ts).cast("timestamp_ntz"))
+        rejects = result.rejects.withColumn("run_ts", timestamp_literal(self.run_ts))
         if result.shared is not None:
             result.shared.persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrakit.functions.values import lineage_key
+from migrakit.operators.columns import timestamp_literal
 from migrakit.operators.joins import bounded_broadcast
 from migrakit.plans.receipts import migrate_receipt_headers
 from migrakit.sources.schemas import LEGACY
@@ -47,7 +48,7 @@ def stream_receipt_headers(
         store.append("batch_entry", result.rows, token=f"batch-{batch_id:09d}")
         store.append(
             "rejects",
-            result.rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")),
+            result.rejects.withColumn("run_ts", timestamp_literal(run_ts)),
             token=f"batch-{batch_id:09d}",
         )
 

@@ -169,3 +169,19 @@ def test_recommended_settings_fill_only_what_is_unset(spark):
     assert apply_recommended(spark) == {}
     assert spark.conf.get(key) == "false"
     spark.conf.set(key, "true")
+
+
+def test_audit_stamp_does_not_shift_with_the_session_time_zone(spark):
+    from datetime import datetime
+
+    from migrakit.operators.columns import audit_columns
+
+    run_ts = datetime(2024, 3, 10, 2, 30, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = audit_columns(spark.range(1), run_ts).first()
+            assert (row.version, row.date_created, row.last_updated) == (0, run_ts, run_ts)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
