@@ -63,11 +63,14 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def new_generation(path: str) -> str:
-    """A new, unique sub-folder name of ``path`` for one write; names sort by creation time."""
+    """A new, unique sub-folder name of ``path`` for one write; names sort by creation time.
+
+    The time is UTC, so names keep sorting by creation when local clocks fall back an hour.
+    """
     import uuid
-    from datetime import datetime
+    from datetime import datetime, timezone
 
-    return f"{path.rstrip('/')}/gen-{datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    return f"{path.rstrip('/')}/gen-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
 
 
 def latest_generation(spark: SparkSession, path: str) -> str:

@@ -55,6 +55,17 @@ def test_csv_scan_refuses_files_whose_headers_differ(spark, tmp_path):
         csv_scan(spark, str(folder), ["Code", "Qty"]).collect()
 
 
+def test_a_new_export_replaces_the_earlier_one_and_keeps_it(spark, tmp_path):
+    from migrakit.sources.files import read_export
+
+    out = str(tmp_path / "export")
+    first = export_csv(spark.createDataFrame([("old",)], "v string"), out)
+    second = export_csv(spark.createDataFrame([("new",), ("newer",)], "v string"), out)
+    assert first < second and os.path.isdir(first)
+    got = sorted(r.v for r in read_export(spark, out, ["v"]).where("NOT is_header").collect())
+    assert got == ["new", "newer"]
+
+
 def test_insert_statements(spark):
     df = spark.createDataFrame([(0, 'a"b\\', None)], "version bigint, unit_code string, unit_name string")
     got = insert_statements(df, "product_unit").first().statement
