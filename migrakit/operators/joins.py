@@ -17,14 +17,18 @@ _SALT = "__join_salt"
 _HOT = "__join_hot"
 
 
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
     Beyond the bound the DataFrame is returned unchanged and the planner decides
     (shuffle join, or an adaptive broadcast if it turns out small at run time).
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def hot_keys(df: DataFrame, key: str, candidates: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from migrakit.functions.text import clean_text, slug_code
 from migrakit.operators.columns import audit_columns
-from migrakit.operators.joins import bounded_broadcast
+from migrakit.operators.joins import within_rows
 from migrakit.operators.keys import key_map, remap_foreign_key, sentinel_id
 from migrakit.plans.common import SQL_AUDIT, JobResult, blank_key, missing_by_key, rejected, sql_lookup, sql_trim, union_all
 
@@ -27,6 +27,17 @@ def _split_blank(df: DataFrame, key: str, raw: str, job: str) -> tuple[DataFrame
     return df.where(~bad), rejected(df.where(bad), job, F.col(raw), "null_key")
 
 
+def _remap_lookup(fact: DataFrame, fk: str, mapping: DataFrame, out: str, fallback: int | None = None) -> DataFrame:
+    """Remap through a unit or category map: broadcast when it is small, as it normally is.
+
+    A map beyond the bound is shuffled instead, and then a unit or category holding a large
+    share of the products would sit in one task, so that join is salted on its hot keys.
+    """
+    if within_rows(mapping, LOOKUP_BROADCAST_ROWS):
+        return remap_foreign_key(fact, fk, F.broadcast(mapping), out, fallback=fallback)
+    return remap_foreign_key(fact, fk, mapping, out, fallback=fallback, skewed=True)
+
+
 def migrate_units(legacy_units: DataFrame, target_units: DataFrame, run_ts: datetime) -> JobResult:
     """Units whose trimmed name the target lacks; unit_code = unit_name = trimmed name (not slugged)."""
     job = "migrate_units"
@@ -71,19 +82,14 @@ def migrate_products(
     valid, null_keys = _split_blank(src, "__item", "item_no", job)
     new = missing_by_key(valid, "__item", sample_product, clean_text("item_no"))
 
-    category_map = bounded_broadcast(
-        key_map(legacy_categories, "id", "category_name", target_categories, "id", "name"),
-        LOOKUP_BROADCAST_ROWS,
-    )
-    unit_map = bounded_broadcast(
-        key_map(legacy_units, "id", "unit_name", target_units, "id", "unit_name"), LOOKUP_BROADCAST_ROWS
-    )
-    with_category = remap_foreign_key(new, "category", category_map, "category_id")
+    category_map = key_map(legacy_categories, "id", "category_name", target_categories, "id", "name")
+    unit_map = key_map(legacy_units, "id", "unit_name", target_units, "id", "unit_name")
+    with_category = _remap_lookup(new, "category", category_map, "category_id")
     unmatched = rejected(
         with_category.where(F.col("category_id").isNull()), job, F.col("item_no"), "unmatched_category"
     )
     matched = with_category.where(F.col("category_id").isNotNull())
-    with_unit = remap_foreign_key(matched, "unit", unit_map, "unit_id", fallback=sentinel)
+    with_unit = _remap_lookup(matched, "unit", unit_map, "unit_id", fallback=sentinel)
     rows = audit_columns(
         with_unit.select(
             F.col("__item").alias("item_no"),

@@ -221,3 +221,25 @@ def test_quarantine_keeps_bad_lines_with_reason_in_one_pass(spark):
     assert bad.columns == sheet.columns + ["reason"]
     plan = bad._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_products_remap_the_same_when_maps_are_too_large_to_broadcast(spark, monkeypatch, dataset):
+    from collections import Counter
+
+    from migrakit import runs
+    from tests.conftest import data_dir
+
+    path = data_dir(dataset)
+    broadcast = runs.migrate_products(spark, path)
+    broadcast_rows = Counter(map(tuple, broadcast.collect()))
+    monkeypatch.setattr(master, "LOOKUP_BROADCAST_ROWS", 0)
+    legacy, target = runs.legacy_database(spark, path), runs.target_database(spark, path)
+    salted = master.migrate_products(
+        legacy["product"], legacy["product_unit"], legacy["product_category"],
+        target["sample_product"], target["product_unit"], target["product_category"], runs.DEFAULT_RUN_TS,
+    )
+    assert "__join_salt" in salted.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(map(tuple, salted.rows.collect())) == broadcast_rows
+    expected_rejects = Counter(map(tuple, runs.migration_rejects(spark, path).where("job = 'migrate_products'").drop("run_ts").collect()))
+    assert Counter(map(tuple, salted.rejects.collect())) == expected_rejects
