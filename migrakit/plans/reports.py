@@ -213,14 +213,16 @@ def approx_missing_counts(
 ) -> DataFrame:
     """Per entity, HyperLogLog estimates of distinct legacy keys and of those the target lacks.
 
-    No exact distinct is computed: the anti-join runs on raw keys and both counts come from
-    sketches merged map side, so no shuffle carries every distinct key twice.
+    The legacy count is a sketch merged map side, with no shuffle of keys. For the missing
+    count, source keys are made distinct before the anti-join: the distinct combines repeats
+    (a hot key among them) map side, and the anti-join reuses its partitioning, so one
+    shuffle of reduced keys replaces a shuffle of every source row.
     """
     parts = []
     for entity, src, tgt in _entity_keys(legacy, target):
         total = src.agg(F.approx_count_distinct("key", relative_sd).cast("double").alias("legacy_keys"))
         known = tgt.select(F.col("key").alias("__known")).distinct()
-        missing = src.join(known, F.col("key") == F.col("__known"), "left_anti").agg(
+        missing = src.distinct().join(known, F.col("key") == F.col("__known"), "left_anti").agg(
             F.approx_count_distinct("key", relative_sd).cast("double").alias("missing_keys")
         )
         parts.append(
