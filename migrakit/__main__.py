@@ -27,7 +27,11 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="migrakit", description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of landed Parquet tables")
     parser.add_argument("--target", required=True, help="folder the target loads are written to")
-    parser.add_argument("--receipts-and-shipments", action="store_true")
+    parser.add_argument(
+        "--receipts-and-shipments",
+        action="store_true",
+        help="also migrate goods receipts and shipments: headers, lines and opening inventory",
+    )
     parser.add_argument(
         "--sheet", help="stock sheet CSV with header Code,Area,Particular,Qty,Rate, or a folder of such files sharing one header"
     )
