@@ -185,3 +185,12 @@ def test_audit_stamp_does_not_shift_with_the_session_time_zone(spark):
             assert (row.version, row.date_created, row.last_updated) == (0, run_ts, run_ts)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_within_rows_bound_is_inclusive(spark):
+    from migrakit.operators.joins import bounded_broadcast, within_rows
+
+    df = spark.range(3)
+    assert within_rows(df, 3) and not within_rows(df, 2) and within_rows(df.limit(0), 0)
+    assert "broadcast" not in bounded_broadcast(df, 2)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in bounded_broadcast(df, 3)._jdf.queryExecution().analyzed().toString().lower()
