@@ -182,7 +182,10 @@ class Encoder:
         return b"".join(map(self.replay.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_encoder = lru_cache(maxsize=2)(Encoder)
+@lru_cache(maxsize=2)
+def _encoder(rank_file: bytes) -> Encoder:
+    """The encoder that a Python worker keeps from task to task."""
+    return Encoder(rank_file)
 
 
 def encode_text(text: str | Column, rank_file: bytes) -> Column:
