@@ -37,10 +37,6 @@ def _draw(seed: Column | int) -> Column:
     return F.shiftrightunsigned(mixed, 11) / F.lit(float(2**53))
 
 
-def _with_draw_key(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("draw_key", F.xxhash64("doc_id", "text"))
-
-
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Words to take from each source: source, key, source_size, target.
 
@@ -71,9 +67,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mixing_rates(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """One row per source: key, source_size, target, whole copies, fraction and seed of the draw."""
-    sized = _with_draw_key(docs.select("doc_id", "text", "source")).select(
-        "source", _source_key().alias("key"), word_count("text").alias("size"), "draw_key"
-    )
+    draw_key = F.xxhash64("doc_id", "text").alias("draw_key")
+    sized = docs.select("source", _source_key().alias("key"), word_count("text").alias("size"), draw_key)
     sizes = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -99,24 +94,33 @@ def _join_sources(docs: DataFrame, by_source: DataFrame) -> DataFrame:
     return skew_join(docs, renamed, "key", "source_key", salt_by=["draw_key"]).drop("source_key")
 
 
-def mix_sources(
+def take_by_source(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0
 ) -> DataFrame:
-    """Give each document the number of times the mix takes it, with its source's figures.
+    """Add to each document its source's ``source_size`` and ``target``, and the ``times`` it is taken.
 
-    Returns doc_id, text, source, source_size, target and ``times`` (0 or more). The same input
-    gives the same draw again. Rows without text have size 0; NULL is a source of its own; equal
-    rows share their draw.
+    The three columns stand in one struct column ``mix``; the others stay as they are. The same
+    input gives the same draw again. Rows without text have size 0; NULL is a source of its own;
+    equal rows share their draw.
     """
     rates = mixing_rates(docs, weights, share, most)
-    keyed = _with_draw_key(docs.select("doc_id", "text", "source")).withColumn("key", _source_key())
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own")
+    keyed = docs.select(own, _source_key().alias("key"), F.xxhash64("doc_id", "text").alias("draw_key"))
     more = F.when(_draw(F.col("seed")) < F.col("fraction"), 1).otherwise(0)
-    return _join_sources(keyed, rates).select(
-        "doc_id", "text", "source", "source_size", "target", (F.col("copies") + more).cast("int").alias("times")
-    )
+    mix = F.struct("source_size", "target", (F.col("copies") + more).cast("int").alias("times")).alias("mix")
+    return _join_sources(keyed, rates).select("own.*", mix)
+
+
+def repeat_by_source(docs: DataFrame) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its own columns."""
+    taken = take_by_source(docs)
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    copies = taken.select(*own, F.explode(F.array_repeat(F.lit(0), F.col("mix.times"))).alias("__copy"))
+    return copies.drop("__copy")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
-    mixed = mix_sources(read_documents(spark, data_dir)).withColumn("size", word_count("text"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+    mixed = take_by_source(read_documents(spark, data_dir).select("doc_id", "text", "source"))
+    taken = mixed.select("doc_id", word_count("text").alias("size"), "mix.*")
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
