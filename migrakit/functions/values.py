@@ -42,9 +42,12 @@ def recode_status(c: Column | str) -> Column:
 def status_id(c: Column | str) -> Column:
     """Numeric status id: a known word, or text made only of digits; NULL for anything else."""
     recoded = recode_status(c)
-    return F.when(recoded.rlike("^[0-9]+$"), recoded.try_cast("int"))
+    return F.when(recoded.rlike(r"^[0-9]+\z"), recoded.try_cast("int"))
 
 
 def format_timestamp(c: Column | str) -> Column:
-    """Render a time as yyyy-MM-dd HH:mm:ss; fractions are dropped, not rounded."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """Render a time as yyyy-MM-dd HH:mm:ss; fractions are dropped, not rounded.
+
+    Taken from the time's own text, so a time without zone does not shift with the session's.
+    """
+    return F.substring_index(_col(c).cast("string"), ".", 1)

@@ -21,6 +21,7 @@ from migrakit.session import ensure_checkpoint_dir
 
 _PID = "__id_partition"
 _MID = "__id_position"
+_BEFORE = "__id_offset"
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:
@@ -60,17 +61,13 @@ def assign_ids_counted(
     counts = sorted(
         (r[_PID], r["count"]) for r in positioned.groupBy(_PID).count().collect()
     )
-    offsets: dict[int, int] = {}
-    running = start
+    offsets, running = [], start
     for pid, cnt in counts:
-        offsets[pid] = running
+        offsets.append((pid, running))
         running += cnt
-    if offsets:
-        offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-        base = F.element_at(offset_map, F.col(_PID))
-    else:
-        base = F.lit(start).cast("long")
+    before = F.broadcast(spark.createDataFrame(offsets, f"{_PID} int, {_BEFORE} long"))
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     within = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    numbered = positioned.withColumn(id_col, (base + within + 1).cast("long")).drop(_PID, _MID)
+    numbered = positioned.join(before, _PID).withColumn(id_col, (F.col(_BEFORE) + within + 1).cast("long"))
+    numbered = numbered.drop(_PID, _MID, _BEFORE)
     return numbered, running - start

@@ -51,7 +51,7 @@ def skew_join(
     how: str = "inner",
     *,
     candidates: int = 32,
-    salts: int = 16,
+    salts: int | None = None,
     hot_from: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
@@ -61,10 +61,13 @@ def skew_join(
     ``left`` and ``right`` must not share column names. Both key columns are kept (for
     semi and anti joins only the left columns). ``hot_from`` may give a cheaper source of
     the same key values (a column of the raw table ``left`` was derived from) to count hot
-    keys on; any key set gives the same result, only the balance depends on it.
+    keys on; any key set gives the same result, only the balance depends on it. The number
+    of ``salts`` grows with the shuffle partitions unless given.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"skew_join does not support how={how!r}")
+    if salts is None:
+        salts = max(16, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
     hot = F.broadcast(hot_keys(left if hot_from is None else hot_from, left_key, candidates))
 
     salted_left = (
@@ -73,7 +76,7 @@ def skew_join(
         .withColumn(
             _SALT,
             F.when(
-                F.col(_HOT),
+                F.col(_HOT) | F.col(_KEY).isNull(),  # NULL keys match nothing, so any salt will do
                 F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or left.columns)]), F.lit(salts)),
             ).otherwise(F.lit(0).cast("long")),
         )

@@ -21,8 +21,6 @@ class JobResult:
     target_table: str
     rows: DataFrame
     rejects: DataFrame
-    # The intermediate both outputs derive from; a caller writing both may persist it once.
-    shared: DataFrame | None = None
 
 
 def rejected(df: DataFrame, job: str, key: Column, reason: str) -> DataFrame:

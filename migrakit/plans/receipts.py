@@ -59,7 +59,7 @@ def migrate_receipt_headers(
     rejects = union_all(
         [null_product, rejected(remapped.where(unmatched), job, F.col("id"), "unmatched_producer")]
     )
-    return JobResult(job, "batch_entry", rows, rejects, remapped)
+    return JobResult(job, "batch_entry", rows, rejects)
 
 
 def attach_parent_keys(
@@ -92,13 +92,15 @@ def migrate_receipt_lines(
     job = "migrate_receipt_lines"
     rec = _with_bill_code(product_entry)
     null_product = rejected(rec.where(F.col("product").isNull()), job, F.col("id"), "null_product")
-    headers = batch_entry.select(F.col("id").alias("batch_entry_id"), F.col("bill_code").alias("__code"))
+    # The narrow header table learns which headers have lines, so the receipts are shuffled once.
+    have_lines = batch_detail_entry.select(F.col("batch_entry_id").alias("id"), F.lit(True).alias("__has_lines")).distinct()
+    headers = batch_entry.select("id", F.col("bill_code").alias("__code")).join(have_lines, "id", "left")
+    headers = headers.withColumnRenamed("id", "batch_entry_id")
     linked = rec.where(F.col("product").isNotNull()).join(
         headers, F.col("bill_code") == F.col("__code"), "left"
     )
     no_header = rejected(linked.where(F.col("batch_entry_id").isNull()), job, F.col("id"), "no_header")
-    have_lines = batch_detail_entry.select("batch_entry_id").distinct()
-    new = linked.where(F.col("batch_entry_id").isNotNull()).join(have_lines, "batch_entry_id", "left_anti")
+    new = linked.where(F.col("batch_entry_id").isNotNull() & F.col("__has_lines").isNull())
     rows = audit_columns(
         new.select(
             F.col("batch_entry_id").cast("long"),
@@ -111,7 +113,7 @@ def migrate_receipt_lines(
         ),
         run_ts,
     )
-    return JobResult(job, "batch_detail_entry", rows, union_all([null_product, no_header]), linked)
+    return JobResult(job, "batch_detail_entry", rows, union_all([null_product, no_header]))
 
 
 def rollup_inventory(batch_detail_entry: DataFrame, warehouse_inventory: DataFrame, run_ts: datetime) -> JobResult:
@@ -169,7 +171,7 @@ def enrich_receipts(
     ).where(F.col("__titem").isNotNull())
     with_product = skew_join(
         with_producer.withColumn("__item", clean_text("product")), catalogue, "__item", "__titem", "left",
-        salt_by=["id", "target_producer_id"],
+        hot_from=product_entry.select(clean_text("product").alias("__item")), salt_by=["id", "target_producer_id"],
     )
     return with_product.select(
         "id", "product", "producer", "batch_code", "producer_name",

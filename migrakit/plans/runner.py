@@ -13,10 +13,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from migrakit.operators.aggregates import require_unique
 from migrakit.operators.columns import timestamp_literal
 from migrakit.plans import master, receipts, shipments, stock
 from migrakit.plans.common import JobResult, union_all
@@ -124,17 +124,13 @@ class _Run:
         if self.stop_after is not None and self.done >= self.stop_after:
             raise MigrationStopped(f"stopped after {self.done} appends, before {result.job}")
         rejects = result.rejects.withColumn("run_ts", timestamp_literal(self.run_ts))
-        if result.shared is not None:
-            result.shared.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # The change set and the rejects go to different tables; write both as concurrent jobs.
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                rows_done = pool.submit(self.store.append, result.target_table, result.rows)
-                rejects_done = pool.submit(self.store.append, "rejects", rejects)
-                inserted, rejected = rows_done.result(), rejects_done.result()
-        finally:
-            if result.shared is not None:
-                result.shared.unpersist()
+        # A resumed run refuses the same rows again; the token keeps them from being listed twice.
+        token = f"{result.job}-{self.run_ts:%Y%m%dT%H%M%S%f}"
+        # The change set and the rejects go to different tables; write both as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rows_done = pool.submit(self.store.append, result.target_table, result.rows)
+            rejects_done = pool.submit(self.store.append, "rejects", rejects, token)
+            inserted, rejected = rows_done.result(), rejects_done.result()
         self.done += 1
         self.report.append((result.job, result.target_table, inserted, rejected))
 
@@ -143,29 +139,66 @@ class _Run:
 
 
 def import_stock_sheet(
-    sheet: DataFrame, store: TargetStore, run_ts: datetime, *, order: str = "row_no", _run: _Run | None = None
+    sheet: DataFrame,
+    store: TargetStore,
+    run_ts: datetime,
+    *,
+    order: str = "row_no",
+    unique_codes: bool = False,
+    _run: _Run | None = None,
 ) -> DataFrame:
-    """Import a sheet: check both placeholders, consolidate once, append products, then inventory.
+    """Import a sheet: check placeholders and lines, consolidate once, append products, then inventory.
 
-    The consolidated sheet is checkpointed, so both appends use one result and a lost
-    executor does not recompute it differently.
+    Lines without a code, and those whose quantity or rate can't be read, go to the store's
+    ``quarantine`` table with a reason; the others are imported. With ``unique_codes`` a code on
+    two good lines stops the import before anything is written. The consolidated sheet is
+    checkpointed, so both appends use one result and a lost executor does not recompute it
+    differently.
     """
     run = _run or _Run(store, run_ts, None)
     ensure_checkpoint_dir(sheet.sparkSession)
-    consolidated = stock.consolidate_stock_sheet(sheet, order).checkpoint(eager=True)
-    run.apply(
-        stock.import_stock_products(
-            consolidated,
-            store.read("sample_product"),
-            store.read("product_unit"),
-            store.read("product_category"),
-            run_ts,
-        )
+    checked = sheet.withColumn("reason", stock.unreadable_reason())
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    if unique_codes:
+        require_unique(good, "Code", "stock_sheet")
+    consolidated = stock.consolidate_stock_sheet(good, order).checkpoint(eager=True)
+    products = stock.import_stock_products(
+        consolidated,
+        store.read("sample_product"),
+        store.read("product_unit"),
+        store.read("product_category"),
+        run_ts,
     )
+    bad = checked.where(F.col("reason").isNotNull()).withColumn("run_ts", timestamp_literal(run_ts))
+    store.append("quarantine", bad.withColumnRenamed(order, "line_no"))
+    run.apply(products)
     run.apply(stock.import_stock_inventory(consolidated, run_ts))
     return run.as_frame(sheet.sparkSession)
 
 
+def import_checked_stock_sheet(
+    sheet: DataFrame, store: TargetStore, run_ts: datetime, *, order: str = "row_no", unique_codes: bool = False
+) -> DataFrame:
+    """Import a sheet and report, per code, its good and bad lines and what was taken in.
+
+    ``quantity`` is what went to inventory (NULL without a good line), ``new_product`` whether
+    the catalogue lacked the code.
+    """
+    import_stock_sheet(sheet, store, run_ts, order=order, unique_codes=unique_codes)
+    good = stock.unreadable_reason().isNull()
+    lines = sheet.where(F.col("Code").isNotNull()).groupBy("Code").agg(
+        F.count_if(good).alias("good_lines"), F.count_if(~good).alias("bad_lines")
+    )
+    this_run = F.col("date_created") == timestamp_literal(run_ts)
+    taken_in = store.read_loads("warehouse_inventory").where(this_run).select(F.col("product_id").alias("Code"), "quantity")
+    created = store.read_loads("sample_product").where(this_run).select(F.col("item_no").alias("Code"), F.lit(True).alias("new"))
+    return (
+        lines.join(taken_in, "Code", "left")
+        .join(created, "Code", "left")
+        .select("Code", "good_lines", "bad_lines", "quantity", F.coalesce("new", F.lit(False)).alias("new_product"))
+    )
+
+
 def migrate_all(
     legacy: dict[str, DataFrame],
     store: TargetStore,

@@ -53,7 +53,7 @@ def migrate_shipment_headers(shipping: DataFrame, target_shipping: DataFrame, ru
         ),
         run_ts,
     )
-    return JobResult(job, "shipping", rows, union_all([null_item, bad_status]), new)
+    return JobResult(job, "shipping", rows, union_all([null_item, bad_status]))
 
 
 def migrate_shipment_lines(
@@ -72,11 +72,13 @@ def migrate_shipment_lines(
     job = "migrate_shipment_lines"
     s = shipping.withColumn("batch_code", lineage_key("id", "item_no"))
     null_item = rejected(s.where(F.col("item_no").isNull()), job, F.col("id"), "null_item")
+    # The narrow header table learns which headers have lines, so the shipments are shuffled once.
+    have_lines = shipping_details.select("shipping_id", F.lit(True).alias("__has_lines")).distinct()
     headers = target_shipping.select(F.col("id").alias("shipping_id"), F.col("batch_code").alias("__code"))
+    headers = headers.join(have_lines, "shipping_id", "left")
     linked = s.where(F.col("item_no").isNotNull()).join(headers, F.col("batch_code") == F.col("__code"), "left")
     no_header = rejected(linked.where(F.col("shipping_id").isNull()), job, F.col("id"), "no_header")
-    with_lines = shipping_details.select("shipping_id").distinct()
-    open_headers = linked.where(F.col("shipping_id").isNotNull()).join(with_lines, "shipping_id", "left_anti")
+    open_headers = linked.where(F.col("shipping_id").isNotNull() & F.col("__has_lines").isNull())
     stock = warehouse_inventory.select(
         F.col("id").alias("shipping_product_id"), F.col("product_id").alias("__stock_product")
     )
@@ -101,7 +103,7 @@ def migrate_shipment_lines(
         ),
         run_ts,
     )
-    return JobResult(job, "shipping_details", rows, union_all([null_item, no_header, no_inventory]), lines)
+    return JobResult(job, "shipping_details", rows, union_all([null_item, no_header, no_inventory]))
 
 
 # Reference SQL (DuckDB) for the ready-made runs of these jobs over a data folder.

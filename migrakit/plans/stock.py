@@ -19,8 +19,8 @@ from migrakit.operators.columns import audit_columns
 from migrakit.operators.keys import missing_rows, sentinel_id
 from migrakit.plans.common import SQL_AUDIT, JobResult, rejected, sql_present
 
-QTY_PATTERN = "^[0-9]+$"
-RATE_PATTERN = "^[0-9]+([.][0-9]{0,2})?$"
+QTY_PATTERN = r"^[0-9]+\z"
+RATE_PATTERN = r"^[0-9]+([.][0-9]{0,2})?\z"
 
 
 def bad_line_reason() -> Column:
@@ -32,6 +32,15 @@ def bad_line_reason() -> Column:
     )
 
 
+def unreadable_reason() -> Column:
+    """As ``bad_line_reason``, and bad_qty or bad_rate too for a number beyond its target column."""
+    return F.coalesce(
+        bad_line_reason(),
+        F.when(is_present("Qty") & F.col("Qty").try_cast("long").isNull(), F.lit("bad_qty")),
+        F.when(is_present("Rate") & F.col("Rate").try_cast(MONEY).isNull(), F.lit("bad_rate")),
+    )
+
+
 def validate_stock_sheet(sheet: DataFrame, order: str = "row_no") -> DataFrame:
     """(order, ok, reason) per line; the first failing reason of null_code, bad_qty, bad_rate."""
     reason = bad_line_reason()

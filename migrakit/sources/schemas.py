@@ -60,6 +60,10 @@ TARGET = {
         f"selling_price decimal(19,2), {AUDIT}"
     ),
     "rejects": "job string, source_key string, reason string, run_ts timestamp_ntz",
+    "quarantine": (
+        "line_no bigint, Code string, Area string, Particular string, Qty string, Rate string, "
+        "reason string, run_ts timestamp_ntz"
+    ),
 }
 
 # Stock sheet columns as read from CSV, all text.

@@ -98,17 +98,9 @@ class LazyTables(Mapping):
         return len(self._loaders)
 
 
-# Landed tables are inputs that a run never changes, so each is listed and its schema read
-# once per session.
-_LANDED: dict[tuple[int, str], DataFrame] = {}
-
-
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table of a data folder, as stored."""
-    key = (id(spark), _path(data_dir, name))
-    if key not in _LANDED:
-        _LANDED[key] = spark.read.parquet(key[1])
-    return _LANDED[key]
+    """One landed table of a data folder, with all files that have landed by now."""
+    return spark.read.parquet(_path(data_dir, name))
 
 
 def _lookup(spark: SparkSession, data_dir: str, db: str, kind: str) -> DataFrame:

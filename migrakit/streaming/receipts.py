@@ -1,14 +1,17 @@
 """Goods receipts migrated as they arrive.
 
 Each micro-batch of new ``product_entry`` rows runs the header job against the target as it
-stands and appends the headers, and the rejects, under the batch id. A batch that is
-replayed after a restart finds its load already committed and writes nothing, and the
+stands and appends the headers, and the rejects, under the ids of the stream and the batch. The stream's id
+lives in its checkpoint, so streams with checkpoints of their own never take each other's
+loads for theirs. A batch that is replayed after a restart finds its load already committed and
+writes nothing, and the
 anti-join on bill_code skips receipts an earlier batch migrated, so every receipt is
 appended once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +33,14 @@ def stream_receipt_headers(
     run_ts: datetime,
     checkpoint: str,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     max_batch_codes: int = 5_000_000,
 ) -> None:
-    """Consume the Parquet files arriving in ``source`` until none is left, appending headers."""
+    """Consume the Parquet files arriving in ``source`` until none is left, appending headers.
+
+    Every batch scans the bill codes of the target once, so batches should be large.
+    """
+    stream_id: Future[str] = Future()
     producers = legacy_producers.persist()
 
     def migrate_batch(batch: DataFrame, batch_id: int) -> None:
@@ -45,11 +52,12 @@ def stream_receipt_headers(
         )
         present = store.read("batch_entry").join(bounded_broadcast(codes, max_batch_codes), "bill_code", "left_semi")
         result = migrate_receipt_headers(batch, producers, store.read("producer"), present, run_ts)
-        store.append("batch_entry", result.rows, token=f"batch-{batch_id:09d}")
+        token = f"{stream_id.result()}-{batch_id:09d}"
+        store.append("batch_entry", result.rows, token=token)
         store.append(
             "rejects",
             result.rejects.withColumn("run_ts", timestamp_literal(run_ts)),
-            token=f"batch-{batch_id:09d}",
+            token=token,
         )
 
     query = (
@@ -61,5 +69,6 @@ def stream_receipt_headers(
         .trigger(availableNow=True)
         .start()
     )
+    stream_id.set_result(query.id)
     query.awaitTermination()
     producers.unpersist()

@@ -3,7 +3,7 @@
 The streaming aggregate holds, per code, the running Qty total and, for Area, Particular and
 Rate, the value with the smallest line position seen so far, so a late line with a smaller
 position replaces an earlier choice. Each micro-batch emits the codes it changed; they are
-appended to a change log under the batch id (staged, then committed by one rename, so a
+appended to a change log under the ids of the stream and the batch (staged, then committed by one rename, so a
 replayed batch finds its entry and writes nothing), and the current state of a code is its
 row from the latest batch. A restart resumes from the checkpoint without counting a line twice.
 """
@@ -11,6 +11,7 @@ row from the latest batch. A restart resumes from the checkpoint without countin
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,22 @@ SHEET_SCHEMA = "row_no bigint, Code string, Area string, Particular string, Qty
 def stream_stock_sheet(
     spark: SparkSession, source: str, changes: str, checkpoint: str, *, files_per_batch: int = 1
 ) -> None:
-    """Consume the sheet files in ``source`` until none is left, logging changed codes to ``changes``."""
+    """Consume the sheet files in ``source`` until none is left, logging changed codes to ``changes``.
+
+    A change log belongs to one stream, known by the id in its checkpoint; another stream's
+    log is refused with an error, as its batches would replace each other.
+    """
+    stream_id: Future[str] = Future()
+    log = changes.rstrip("/")
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{changes.rstrip('/')}/batch={batch_id}"
+        own = f"stream={stream_id.result()}"
+        if others := [d for d in fs.list_dirs(spark, log) if d != own]:
+            raise ValueError(f"{log} is the change log of another stream ({', '.join(others)})")
+        target = f"{log}/{own}/batch={batch_id}"
         if fs.exists(spark, target):
             return
-        staging = f"{changes.rstrip('/')}/_staging/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        staging = f"{log}/_staging/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(staging)
         fs.rename(spark, staging, target)
 
@@ -45,6 +55,7 @@ def stream_stock_sheet(
         .trigger(availableNow=True)
         .start()
     )
+    stream_id.set_result(query.id)
     query.awaitTermination()
 
 

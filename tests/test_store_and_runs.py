@@ -2,6 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from migrakit.compare import rows_of
 from migrakit.plans import runner
 from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import legacy_database, stock_sheet, target_database
@@ -45,11 +46,26 @@ def test_resume_equals_uninterrupted_run(spark, small_dir, tmp_path):
     legacy = legacy_database(spark, small_dir)
     whole = TargetStore(spark, str(tmp_path / "whole"), target_database(spark, small_dir))
     runner.migrate_all(legacy, whole, TS, receipts_and_shipments=True)
-    expected = {t: whole.read(t).count() for t in runner.TARGET_TABLES}
-    for k in (0, 4, 8):
+    expected = {t: rows_of(whole.read(t)) for t in (*runner.TARGET_TABLES, "rejects")}
+    for k in (0, 3, 6, 9):
         store = TargetStore(spark, str(tmp_path / f"k{k}"), target_database(spark, small_dir))
-        got = {r.target_table: r.rows for r in runner.resume_after_stop(legacy, store, TS, k).collect()}
-        assert got == expected, k
+        runner.resume_after_stop(legacy, store, TS, k)
+        for table, rows in expected.items():
+            assert rows_of(store.read(table)) == rows, (k, table)
+
+
+def test_shipment_load_laws(spark, small_dir, tmp_path):
+    legacy = legacy_database(spark, small_dir)
+    store = TargetStore(spark, str(tmp_path / "t"), target_database(spark, small_dir))
+    report = {r.job: r.inserted for r in runner.load_shipments(legacy, store, TS).collect()}
+    headers, lines = store.read("shipping"), store.read_loads("shipping_details")
+    assert report["migrate_shipment_headers"] == store.read_loads("shipping").count() > 0
+    assert report["migrate_shipment_lines"] == lines.count() > 0
+    assert lines.join(headers, lines["shipping_id"] == headers["id"], "left_anti").count() == 0
+    stock = store.read("warehouse_inventory")
+    assert lines.join(stock, lines["shipping_product_id"] == stock["id"], "left_anti").count() == 0
+    again = {r.job: r.inserted for r in runner.load_shipments(legacy, store, TS).collect()}
+    assert set(again.values()) == {0}
 
 
 def test_receipt_load_laws(spark, small_dir, tmp_path):
