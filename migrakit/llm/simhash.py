@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -80,24 +80,38 @@ class _Cut:
         return F.array(*keys)
 
 
+    def first_shared(self, differing: Column) -> Column:
+        """Whether ``place`` is the first variant shared by two fingerprints with these differing bits."""
+        first, lower = F.lit(False), F.lit(True)
+        for low, high in self.bounds():
+            mask = (1 << high) - (1 << low)
+            inside = differing.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
+            # Equal segments share all their variants, others that of the one differing bit.
+            here = F.col("place").between(low, high - 1) & ((inside != 0) | (F.col("place") == low))
+            first = first | (lower & here)
+            lower = lower & (F.bit_count(inside) > 1)
+        return first
+
+
 def near_links(prints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``distance`` bits, directly or by others.
 
     ``prints`` has distinct ``bits`` and the number of documents ``n`` with them.
     """
-    apart = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
-    indexed = prints.select("bits", "n", F.explode(_Cut(distance).variants("bits")).alias("variant"))
-    indexed = indexed.select("bits", "n", "variant.place", "variant.rest")
-    hubs = indexed.groupBy("place", "rest").agg(
-        F.max_by("bits", F.struct("n", "bits")).alias("hub"), F.count("*").alias("members")
+    cut = _Cut(distance)
+    indexed = prints.select("bits", "n", F.explode(cut.variants("bits")).alias("variant"))
+    most_documents = Window.partitionBy("place", "rest").orderBy(F.desc("n"), "bits")
+    indexed = indexed.select("bits", "n", "variant.place", "variant.rest").withColumn(
+        "hub", F.first("bits").over(most_documents)
     )
-    shared = indexed.join(hubs.where("members > 1"), ["place", "rest"]).select("place", "rest", "bits", "hub")
-    shared = shared.checkpoint()
-    to_hub = shared.where((apart("bits", "hub") <= distance) & (F.col("bits") != F.col("hub"))).select("bits", "hub")
-    far = shared.where(apart("bits", "hub") > distance).select("place", "rest", F.col("bits").alias("other"))
-    near = (F.col("bits") != F.col("other")) & (apart("bits", "other") <= distance)
-    beside = far.join(shared.drop("hub"), ["place", "rest"]).where(near).select("other", "bits")
-    return to_hub.union(beside).toDF("a", "b").distinct()
+    to_hub = F.bit_count(F.col("bits").bitwiseXOR(F.col("hub")))
+    linked = indexed.where((F.col("bits") != F.col("hub")) & (to_hub <= distance)).select("bits", "hub")
+    far = indexed.where(to_hub > distance).select("place", "rest", F.col("bits").alias("other"))
+    differing = F.col("bits").bitwiseXOR(F.col("other"))
+    once = (to_hub <= distance) | (F.col("bits") < F.col("other"))
+    near = (F.bit_count(differing) <= distance) & (differing != 0) & once & cut.first_shared(differing)
+    beside = far.join(indexed, ["place", "rest"]).where(near).select("other", "bits")
+    return linked.union(beside).toDF("a", "b")
 
 
 def near_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> tuple[DataFrame, DataFrame]:
