@@ -9,6 +9,7 @@ survive lost executors and can lie on any storage that Spark reads.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,11 @@ from migrakit.session import scratch_dir
 BLOCK_IDS = 1024
 CHUNK_IDS = 1 << 16
 _HEADER = struct.Struct("<IHHB")  # smallest id, ids, exceptions, bits of a difference
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
+
+# Printable ASCII words without the marks that open special tokens and contractions, and their parts.
+_PLAIN = re.compile(rb"[!-&(-;=-~]+")
+_PARTS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 def pack_block(ids: np.ndarray, covered: float = 0.98) -> bytes:
@@ -83,12 +88,33 @@ class WordEncoder:
     def __init__(self, tokenizer: bytes):
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+        # Whether the tokenizer ignores case and cuts ASCII words as _PARTS does, so that the parts
+        # can go to its model as they are.
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = bool(normalizer and cutter) and (
+            normalizer.normalize_str("Ab12,.CD!") == "ab12,.cd!"
+            and [part for part, _ in cutter.pre_tokenize_str("ab12,.cd!")] == ["ab", "1", "2", ",.", "cd", "!"]
+        )
+
+    def _part(self, part: bytes) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(part.decode())
+            ids = self.parts[part] = np.array([t.id for t in tokens], "<u4").tobytes()
+        return ids
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         words = [t.split() for t in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = list({w for ws in words for w in ws} - self.known.keys())
+            self.parts.clear()
+        new = {w for ws in words for w in ws} - self.known.keys()
+        if self.plain:
+            easy = [w for w in new if _PLAIN.fullmatch(w)]
+            self.known.update((w, b"".join(map(self._part, _PARTS.findall(w.lower())))) for w in easy)
+            new.difference_update(easy)
+        new = list(new)
         decoded = [w.decode("utf-8", "replace") for w in new]
         encoded = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
