@@ -36,7 +36,7 @@ _GAP = re.compile(f"([{_SPACE}]{{2,}}|[{_SPACE.replace(' ', '')}])")
 _PAIR = 1 << 24
 
 # Distinct text chunks a Python worker remembers, and characters encoded at once.
-_REMEMBERED = 300_000
+_REMEMBERED = 450_000
 _AT_ONCE = 2_000_000
 
 
@@ -205,7 +205,8 @@ def encode_text(text: str | Column, rank_file: bytes) -> Column:
                 part, size = [], 0
         return pa.array(out + encoder.encode(part), pa.binary())
 
-    return encode(utf8(text))
+    # Spark would run the encoder again for every use of its column if it could move it there.
+    return encode.asNondeterministic()(utf8(text))
 
 
 def decode_ids(ids: str | Column, rank_file: bytes) -> Column:
