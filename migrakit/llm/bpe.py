@@ -35,8 +35,8 @@ _GAP = re.compile(f"([{_SPACE}]{{2,}}|[{_SPACE.replace(' ', '')}])")
 # More than any token id, to make one number of a pair of ids.
 _PAIR = 1 << 24
 
-# Distinct text chunks a Python worker remembers, and characters encoded at once.
-_REMEMBERED = 450_000
+# Distinct text chunks, and pairs of tokens, that a Python worker remembers, and characters encoded at once.
+_REMEMBERED = 250_000
 _AT_ONCE = 2_000_000
 
 
@@ -59,6 +59,8 @@ class MergeReplay:
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of each word; a word that is a token itself is that token."""
+        if len(self.pair_ranks) > _REMEMBERED:
+            self.pair_ranks.clear()
         out = [[self.ranks[w]] if w in self.ranks else None for w in words]
         rest = [i for i, ids in enumerate(out) if ids is None and words[i]]
         data = np.frombuffer(b"".join(words[i] for i in rest), np.uint8)
