@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from migrakit.compare import rows_of
 from migrakit.functions.values import format_timestamp, status_id
 from migrakit.operators.aggregates import DuplicateKeyError
 from migrakit.operators.joins import skew_join
@@ -18,6 +17,7 @@ from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import legacy_database, read_landed, target_database
 from migrakit.streaming.receipts import stream_receipt_headers
 from migrakit.streaming.stock import stream_stock_sheet
+from tests.compare import rows_of
 
 TS = datetime(2024, 1, 1)
 SHEET = "row_no long, Code string, Area string, Particular string, Qty string, Rate string"

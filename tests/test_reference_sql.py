@@ -5,8 +5,8 @@ import os
 import pytest
 
 from migrakit import runs
-from migrakit.compare import diff, duckdb_views
 from migrakit.oracles import ORACLE_SQL
+from tests.compare import diff, duckdb_views
 from tests.conftest import DATA_ROOT
 
 # Query names whose ready-made run has another function name.

@@ -2,10 +2,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from migrakit.compare import rows_of
 from migrakit.plans import runner
 from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import legacy_database, stock_sheet, target_database
+from tests.compare import rows_of
 
 TS = datetime(2024, 1, 1)
 

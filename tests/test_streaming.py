@@ -2,13 +2,13 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from migrakit.compare import rows_of
 from migrakit.plans.receipts import migrate_receipt_headers
 from migrakit.plans.stock import consolidate_stock_sheet
 from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import legacy_database, stock_sheet, target_database
 from migrakit.streaming.receipts import stream_receipt_headers
 from migrakit.streaming.stock import current_state, stream_stock_sheet
+from tests.compare import rows_of
 
 TS = datetime(2024, 1, 1)
 
