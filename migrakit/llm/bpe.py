@@ -37,7 +37,7 @@ _PAIR = 1 << 24
 
 # Distinct text chunks, and pairs of tokens, that a Python worker remembers, and characters encoded at once.
 _REMEMBERED = 250_000
-_AT_ONCE = 2_000_000
+_AT_ONCE = 500_000
 
 
 class MergeReplay:
@@ -198,14 +198,18 @@ def encode_text(text: str | Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, out, part, size = _encoder(rank_file), [], [], 0
-        for text in texts:
+        encoder, part, size = _encoder(rank_file), [], 0
+        ids, ends = bytearray(), [0]  # the column's own layout, as ids often outweigh their texts
+        for number, text in enumerate(texts, 1):
             part.append(text.as_py().decode("utf-8", "replace"))
             size += len(part[-1])
-            if size >= _AT_ONCE:
-                out += encoder.encode(part)
+            if size >= _AT_ONCE or number == len(texts):
+                for found in encoder.encode(part):
+                    ids += found
+                    ends.append(len(ids))
                 part, size = [], 0
-        return pa.array(out + encoder.encode(part), pa.binary())
+        buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
     # Spark would run the encoder again for every use of its column if it could move it there.
     return encode.asNondeterministic()(utf8(text))
