@@ -162,20 +162,29 @@ def _stacked(owners: list[int], parts: list[bytes]) -> tuple[np.ndarray, np.ndar
 
 
 def train_language_model(labelled: DataFrame, texts_per_language: int = 400, steps: int = 250) -> ByteNetwork | None:
-    """Train on up to ``texts_per_language`` texts of each value of ``lang``.
+    """Train on up to ``texts_per_language`` different texts of each value of ``lang``.
 
-    The texts are picked by a hash, and up to 2,000 characters from a place in each reach the
-    driver. NULL languages and texts are left out; None if nothing is left.
+    The texts are picked by a hash, copies count once, and up to 2,000 characters from a place in
+    each reach the driver. NULL languages and texts are left out; None if nothing is left.
     """
     place = F.col("pick").bitwiseAND(F.lit(2**31 - 1)) % F.greatest(F.length("text") - 1999, F.lit(1)) + 1
-    picked = (
+    texts = (
         labelled.select("text", "lang")
         .where("lang IS NOT NULL AND trim(text) <> ''")
         .withColumn("pick", F.xxhash64("text"))
-        .select("lang", "pick", F.col("text").substr(place.cast("int"), F.lit(2000)).alias("part"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "part")))
+    )
+    # Only hashes are shuffled to find the picks; the texts behind them are read in a second pass.
+    chosen = (
+        texts.select("lang", "pick")
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
         .where(F.col("rank") <= texts_per_language)
-        .orderBy("lang", "rank")
+    )
+    picked = (
+        texts.join(F.broadcast(chosen), ["lang", "pick"], "left_semi")
+        .groupBy("lang", "pick")
+        .agg(F.min(F.col("text").substr(place.cast("int"), F.lit(2000))).alias("part"))
+        .orderBy("lang", "pick")
         .select("lang", "part")
         .collect()
     )

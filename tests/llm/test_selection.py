@@ -89,6 +89,14 @@ def test_held_out_languages_are_found(spark):
     assert right >= 0.95 * total
 
 
+def test_copies_leave_room_for_other_training_texts(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(ByteNetwork, "fit", lambda self, texts, wanted, steps: learned.extend(texts))
+    texts = ["all rights reserved"] * 1000 + [f"sentence number {i}" for i in range(30)]  # made up
+    train_language_model(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    assert sorted(learned) == sorted({t.encode() for t in texts})
+
+
 def test_texts_without_letters_and_without_a_model(spark):
     rows = spark.createDataFrame([("12 !",), (None,), ("",), ("abc",)], "text string")
     assert {r[0].lang_pred for r in rows.select(language("text", train_language_model(rows.withColumn("lang", F.lit(None).cast("string"))))).collect()} == {"und"}
