@@ -41,8 +41,9 @@ class BinaryCodes:
 def fit_codes(sample: np.ndarray, k: int, recall: float = 0.97, rounds: int = 30) -> BinaryCodes:
     """Learn a rotation that moves the sample's components away from zero, and a radius.
 
-    The radius covers the share ``recall`` of the k nearest neighbours among sample rows. With
-    more rows neighbours get closer, so on the whole table it covers at least as many.
+    The radius covers the share ``recall`` of the k nearest neighbours, among all sample rows, of
+    up to 256 sample rows drawn at random. With more rows neighbours get closer, so on the whole
+    table it covers at least as many.
     """
     dims = sample.shape[1]
     bits = min(64, -(-dims // 8) * 8)
@@ -56,15 +57,16 @@ def fit_codes(sample: np.ndarray, k: int, recall: float = 0.97, rounds: int = 30
         left, _, right = np.linalg.svd(np.where(projected @ turn > 0, 1.0, -1.0).T @ projected)
         turn = (left @ right).T
     codes = BinaryCodes(mean, axes @ turn, bits)
-    trial = sample[:256]
+    drawn = np.random.default_rng(11).permutation(len(sample))[:256]
+    trial = sample[drawn]
     squares = (sample**2).sum(1)
-    distance = squares[: len(trial), None] + squares - 2 * trial @ sample.T
-    np.fill_diagonal(distance, np.inf)
+    distance = squares[drawn, None] + squares - 2 * trial @ sample.T
+    distance[np.arange(len(drawn)), drawn] = np.inf
     nearest = np.argsort(distance, axis=1)[:, : min(k, len(sample) - 1)]
     if not nearest.size:
         return codes
     packed = codes.encode(sample)
-    apart = np.bitwise_count(packed[: len(trial), None] ^ packed[nearest]).sum(2)
+    apart = np.bitwise_count(packed[drawn, None] ^ packed[nearest]).sum(2)
     return BinaryCodes(mean, axes @ turn, int(np.quantile(apart, recall, method="higher")))
 
 

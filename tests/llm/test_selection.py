@@ -10,7 +10,7 @@ import corpus_pipeline
 from migrakit.llm.language import ByteNetwork, document_languages, language, train_language_model
 from migrakit.llm.licenses import BASE_NOTICES, scan_licenses
 from migrakit.llm.mixing import repeat_by_source, take_by_source, word_count
-from migrakit.llm.neighbours import nearest_neighbours
+from migrakit.llm.neighbours import fit_codes, nearest_neighbours
 from migrakit.llm.quality import document_quality, quality, train_quality_model
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -51,6 +51,17 @@ def test_neighbours_find_nine_of_ten_and_rank_exactly(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_radius_suits_all_rows_when_a_dense_cluster_comes_first():
+    draw = np.random.default_rng(5)
+    points = np.concatenate([draw.normal(size=24) + 0.05 * draw.normal(size=(400, 24)), draw.normal(size=(3600, 24))])
+    codes = fit_codes(points, 10)
+    packed, within = codes.encode(points), []
+    for q in range(0, 4000, 40):
+        nearest = np.argsort(((points - points[q]) ** 2).sum(1))[1:11]
+        within += (np.bitwise_count(packed[nearest] ^ packed[q]).sum(1) <= codes.radius).tolist()
+    assert np.mean(within) >= 0.9
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "word " * (1 + i % 13), s, 1) for i, s in enumerate((["a"] * 800 + ["b"] * 300 + [None] * 200 + ["c"] * 5))] + [(None, None, "d", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
