@@ -142,14 +142,20 @@ class LinearScorer:
 def train_quality_model(docs: DataFrame, sample_rows: int = 4000) -> LinearScorer | None:
     """Estimate the rules' accuracies on all documents, then fit the scorer on a sample.
 
-    About ``sample_rows`` documents are picked by a hash of their text; their features, not their
-    texts, reach the driver. None for no documents.
+    About ``sample_rows`` different texts are picked by a hash, copies count once; their features,
+    not the texts, reach the driver. None for no documents.
     """
-    voted = docs.select(rule_votes("text").alias("votes")).groupBy("votes").count().collect()
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("pick", F.xxhash64("text"))
+    voted = (
+        texts.select("pick", rule_votes("text").alias("votes"))
+        .groupBy("votes")
+        .agg(F.count("*").alias("count"), F.approx_count_distinct("pick").alias("different"))
+        .collect()
+    )
     if not voted:
         return None
     good = label_probabilities({tuple(r["votes"]): r["count"] for r in voted})
-    share = min(1.0, sample_rows / sum(r["count"] for r in voted))
+    share = min(1.0, sample_rows / max(1, sum(r["different"] for r in voted)))
 
     @F.arrow_udf("places binary, values binary")
     def features(texts: pa.Array) -> pa.Array:
@@ -158,7 +164,11 @@ def train_quality_model(docs: DataFrame, sample_rows: int = 4000) -> LinearScore
             [pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1)], ["places", "values"]
         )
 
-    chosen = docs.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    chosen = (
+        texts.where(F.pmod("pick", F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+        .groupBy("pick")
+        .agg(F.min("text").alias("text"))
+    )
     sample = chosen.select(rule_votes("text").alias("votes"), features(utf8("text")).alias("found")).select("votes", "found.*")
     rows = sample.limit(2 * sample_rows).toArrow().to_pylist()
     if not rows:

@@ -11,7 +11,7 @@ from migrakit.llm.language import ByteNetwork, document_languages, language, tra
 from migrakit.llm.licenses import BASE_NOTICES, scan_licenses
 from migrakit.llm.mixing import repeat_by_source, take_by_source, word_count
 from migrakit.llm.neighbours import fit_codes, nearest_neighbours
-from migrakit.llm.quality import document_quality, quality, train_quality_model
+from migrakit.llm.quality import LinearScorer, document_quality, quality, train_quality_model
 
 DATA = os.environ["TEST_DATA_DIR"]
 
@@ -122,6 +122,15 @@ def test_quality_agrees_with_labels_it_never_saw(spark):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_copies_leave_room_in_the_scorers_sample(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(LinearScorer, "fit", lambda features, good: sizes.append((len(features), len({v.tobytes() + p.tobytes() for p, v in features}))))
+    texts = ["all rights reserved"] * 1000 + [f"sentence number {i}" for i in range(30)]  # made up
+    train_quality_model(spark.createDataFrame([(t,) for t in texts], "text string"), sample_rows=100)
+    train_quality_model(spark.createDataFrame([(t,) for t in texts[:1000]], "text string"), sample_rows=100)
+    assert sizes == [(31, 31), (1, 1)]
+
+
 def test_quality_of_odd_rows(spark):
     rows = spark.createDataFrame([(None,), ("",), (" \n",)], "text string")
     assert [r[0] for r in rows.select(quality("text", train_quality_model(rows))).collect()] == [0.0] * 3
