@@ -5,7 +5,7 @@ its paragraphs, every component modulo a power of two. So the order of paragraph
 matter, and a paragraph is inserted or deleted by adding or subtracting its vector.
 
 A vector has two parts. Eight components modulo 2**64 hold a digest of the paragraph; equal sums
-mean equal multisets of paragraphs. 128 components modulo 2**16 hold its word triples, each
+mean equal multisets of paragraphs. 128 components modulo 2**32 hold its word triples, each
 adding +1 or -1 to one component; the squared length of the difference of two such sums
 estimates how many triples the documents do not share.
 """
@@ -33,7 +33,7 @@ class Fingerprint:
 
     def __init__(self, digest: np.ndarray | None = None, sketch: np.ndarray | None = None):
         self.digest = np.zeros(_DIGEST, np.uint64) if digest is None else digest
-        self.sketch = np.zeros(_SKETCH, np.uint16) if sketch is None else sketch
+        self.sketch = np.zeros(_SKETCH, np.uint32) if sketch is None else sketch
 
     @classmethod
     def of(cls, paragraphs: Iterable[str]) -> Fingerprint:
@@ -52,16 +52,16 @@ class Fingerprint:
         triples = (triples ^ (triples >> np.uint64(29))) * _MIX[1]
         place = (triples >> np.uint64(56)).astype(np.intp)  # 7 bits of component, 1 of sign
         counts = np.bincount(place, minlength=2 * _SKETCH)
-        sketch = (counts[:_SKETCH] - counts[_SKETCH:]).astype(np.uint16)
+        sketch = (counts[:_SKETCH] - counts[_SKETCH:]).astype(np.uint32)
         return cls(digests.reshape(-1, _DIGEST).sum(0, dtype=np.uint64), sketch)
 
     @classmethod
     def parse(cls, text: str) -> Fingerprint:
         data = bytes.fromhex(text)
-        return cls(np.frombuffer(data[: 8 * _DIGEST], "<u8"), np.frombuffer(data[8 * _DIGEST :], "<u2"))
+        return cls(np.frombuffer(data[: 8 * _DIGEST], "<u8"), np.frombuffer(data[8 * _DIGEST :], "<u4"))
 
     def __str__(self) -> str:
-        return self.digest.astype("<u8").tobytes().hex() + self.sketch.astype("<u2").tobytes().hex()
+        return self.digest.astype("<u8").tobytes().hex() + self.sketch.astype("<u4").tobytes().hex()
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         """Insert the other's paragraphs."""
@@ -75,7 +75,7 @@ class Fingerprint:
         """About the share of word triples in common: 1 for equal fingerprints, near 0 for unrelated texts."""
         if np.array_equal(self.digest, other.digest):
             return 1.0
-        square = lambda x: float((x.astype(np.int16).astype(np.float64) ** 2).sum())
+        square = lambda x: float((x.astype(np.int32).astype(np.float64) ** 2).sum())
         total = square(self.sketch) + square(other.sketch)
         return min(1.0, max(0.0, 1 - square(self.sketch - other.sketch) / total)) if total else 0.0
 

@@ -72,6 +72,12 @@ def test_likeness_follows_shared_text():
     assert near[0] == 1 and near == sorted(near, reverse=True) and abs(near[2] - 0.5) < 0.2 and near[3] < 0.3
 
 
+def test_likeness_of_a_word_repeated_very_often():
+    often, less = fingerprint("word " * 100_000), fingerprint("word " * 30_000)
+    assert abs(often.likeness(less) - (1 - 70_000**2 / (100_000**2 + 30_000**2))) < 0.001
+    assert Fingerprint.parse(str(often)).likeness(less) == often.likeness(less)
+
+
 def test_next_document_across_ranges(spark):
     texts = {i: "é" * (i % 5) + f"text {i}" for i in range(0, 400, 3)} | {401: None}
     docs = spark.createDataFrame([(i, t, "k") for i, t in texts.items()], "doc_id long, text string, key string")
