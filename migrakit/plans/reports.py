@@ -186,51 +186,58 @@ def _entity_keys(legacy: dict[str, DataFrame], target: dict[str, DataFrame]) ->
     ]
 
 
+def _tagged_keys(legacy: dict[str, DataFrame], target: dict[str, DataFrame]) -> DataFrame:
+    """(entity, legacy key, target key): each key of either side in the column of its side.
+
+    One more row per entity has neither, so that an entity without keys is reported too.
+    """
+    entities, nothing = _entity_keys(legacy, target), F.lit(None).cast("string")
+    spark = entities[0][1].sparkSession
+    rows = [
+        df.select(F.lit(entity).alias("entity"), legacy_key.alias("legacy_key"), target_key.alias("target_key"))
+        for entity, src, tgt in entities
+        for df, legacy_key, target_key in ((src, F.col("key"), nothing), (tgt, nothing, F.col("key")))
+    ]
+    named = spark.createDataFrame([(entity, None, None) for entity, _, _ in entities], "entity string, legacy_key string, target_key string")
+    return union_all([named, *rows])
+
+
 def migration_progress(legacy: dict[str, DataFrame], target: dict[str, DataFrame]) -> DataFrame:
-    """Per entity: distinct legacy keys, how many the target already has, how many are missing."""
-    parts = []
-    for entity, src, tgt in _entity_keys(legacy, target):
-        present = tgt.distinct().withColumn("__present", F.lit(1))
-        parts.append(
-            src.distinct()
-            .join(present, "key", "left")
-            .agg(
-                F.count(F.lit(1)).alias("legacy_keys"),
-                F.count("__present").alias("migrated"),
-            )
-            .select(
-                F.lit(entity).alias("entity"),
-                "legacy_keys",
-                "migrated",
-                (F.col("legacy_keys") - F.col("migrated")).alias("missing"),
-            )
-        )
-    return union_all(parts)
+    """Per entity: distinct legacy keys, how many the target already has, how many are missing.
+
+    The keys of both sides are grouped together, so one shuffle serves all entities.
+    """
+    keys = (
+        _tagged_keys(legacy, target)
+        .groupBy("entity", F.coalesce("legacy_key", "target_key"))
+        .agg(F.count("legacy_key").alias("legacy"), F.count("target_key").alias("target"))
+    )
+    return keys.groupBy("entity").agg(
+        F.count_if(F.col("legacy") > 0).alias("legacy_keys"),
+        F.count_if((F.col("legacy") > 0) & (F.col("target") > 0)).alias("migrated"),
+        F.count_if((F.col("legacy") > 0) & (F.col("target") == 0)).alias("missing"),
+    )
 
 
 def approx_missing_counts(
-    legacy: dict[str, DataFrame], target: dict[str, DataFrame], relative_sd: float = 0.01
+    legacy: dict[str, DataFrame], target: dict[str, DataFrame], log2_entries: int = 18
 ) -> DataFrame:
-    """Per entity, HyperLogLog estimates of distinct legacy keys and of those the target lacks.
+    """Per entity, estimates of the distinct legacy keys and of those the target lacks.
 
-    The legacy count is a sketch merged map side, with no shuffle of keys. For the missing
-    count, source keys are made distinct before the anti-join: the distinct combines repeats
-    (a hot key among them) map side, and the anti-join reuses its partitioning, so one
-    shuffle of reduced keys replaces a shuffle of every source row.
+    Each task reduces its keys to theta sketches, of which one can be taken from another, so no
+    key is shuffled. A sketch keeps up to ``2 ** log2_entries`` keys (8 bytes each) and is exact
+    below. Beyond, the relative error of the missing keys is about
+    ``(share missing * 2 ** log2_entries) ** -0.5``: 2 % where one key in a hundred is missing.
     """
-    parts = []
-    for entity, src, tgt in _entity_keys(legacy, target):
-        total = src.agg(F.approx_count_distinct("key", relative_sd).cast("double").alias("legacy_keys"))
-        known = tgt.select(F.col("key").alias("__known")).distinct()
-        missing = src.distinct().join(known, F.col("key") == F.col("__known"), "left_anti").agg(
-            F.approx_count_distinct("key", relative_sd).cast("double").alias("missing_keys")
-        )
-        parts.append(
-            total.unionByName(missing, allowMissingColumns=True)
-            .agg(F.max("legacy_keys").alias("legacy_keys"), F.max("missing_keys").alias("missing_keys"))
-            .select(F.lit(entity).alias("entity"), "legacy_keys", "missing_keys")
-        )
-    return union_all(parts)
+    sketches = _tagged_keys(legacy, target).groupBy("entity").agg(
+        F.theta_sketch_agg("legacy_key", log2_entries).alias("legacy"),
+        F.theta_sketch_agg("target_key", log2_entries).alias("target"),
+    )
+    return sketches.select(
+        "entity",
+        F.theta_sketch_estimate("legacy").cast("double").alias("legacy_keys"),
+        F.theta_sketch_estimate(F.theta_difference("legacy", "target")).cast("double").alias("missing_keys"),
+    )
 
 
 # Reference SQL (DuckDB) for the ready-made runs of these reports over a data folder.

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrakit.operators.aggregates import require_unique
@@ -21,6 +21,7 @@ from migrakit.operators.columns import timestamp_literal
 from migrakit.plans import master, receipts, shipments, stock
 from migrakit.plans.common import JobResult, union_all
 from migrakit.session import ensure_checkpoint_dir
+from migrakit.sources.schemas import STOCK_SHEET_COLUMNS
 from migrakit.sources.snapshot import snapshot_export
 from migrakit.sources.store import TargetStore
 
@@ -110,6 +111,20 @@ SHIPMENT_JOBS: list[tuple[str, Job]] = [
 ]
 
 
+def _save_once(store: TargetStore, table: str, rows: DataFrame, saved: Column) -> int:
+    """Append those of a run's rows that are not among the rows ``saved`` selects; return the run's total.
+
+    A stopped run that is started again refuses the same rows, and perhaps some more.
+    """
+    before = store.read(table).where(saved)
+    if before.isEmpty():
+        return store.append(table, rows)
+    ensure_checkpoint_dir(store.spark)
+    rows = rows.checkpoint()
+    store.append(table, rows.exceptAll(before.select(rows.columns)))
+    return rows.count()
+
+
 class _Run:
     """Appends change sets and rejects, counts them, and stops after a given number of appends."""
 
@@ -123,13 +138,13 @@ class _Run:
     def apply(self, result: JobResult) -> None:
         if self.stop_after is not None and self.done >= self.stop_after:
             raise MigrationStopped(f"stopped after {self.done} appends, before {result.job}")
-        rejects = result.rejects.withColumn("run_ts", timestamp_literal(self.run_ts))
-        # A resumed run refuses the same rows again; the token keeps them from being listed twice.
-        token = f"{result.job}-{self.run_ts:%Y%m%dT%H%M%S%f}"
+        stamp = timestamp_literal(self.run_ts)
+        rejects = result.rejects.withColumn("run_ts", stamp)
+        of_job = (F.col("job") == result.job) & (F.col("run_ts") == stamp)
         # The change set and the rejects go to different tables; write both as concurrent jobs.
         with ThreadPoolExecutor(max_workers=2) as pool:
             rows_done = pool.submit(self.store.append, result.target_table, result.rows)
-            rejects_done = pool.submit(self.store.append, "rejects", rejects, token)
+            rejects_done = pool.submit(_save_once, self.store, "rejects", rejects, of_job)
             inserted, rejected = rows_done.result(), rejects_done.result()
         self.done += 1
         self.report.append((result.job, result.target_table, inserted, rejected))
@@ -169,8 +184,11 @@ def import_stock_sheet(
         store.read("product_category"),
         run_ts,
     )
-    bad = checked.where(F.col("reason").isNotNull()).withColumn("run_ts", timestamp_literal(run_ts))
-    store.append("quarantine", bad.withColumnRenamed(order, "line_no"))
+    stamp = timestamp_literal(run_ts)
+    bad = checked.where(F.col("reason").isNotNull()).select(
+        F.col(order).alias("line_no"), *STOCK_SHEET_COLUMNS, "reason", stamp.alias("run_ts")
+    )
+    _save_once(store, "quarantine", bad, F.col("run_ts") == stamp)
     run.apply(products)
     run.apply(stock.import_stock_inventory(consolidated, run_ts))
     return run.as_frame(sheet.sparkSession)

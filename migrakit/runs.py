@@ -20,13 +20,20 @@ from migrakit.functions.values import line_total as total_of
 from migrakit.functions.values import lineage_key as lineage_of
 from migrakit.functions.values import recode_status
 from migrakit.operators import aggregates, columns, keys
-from migrakit.plans import master, receipts, reports, runner, shipments, stock
+from migrakit.plans import corrections, costing, master, receipts, reports, runner, shipments, stock
 from migrakit.plans.common import REFERENCE_RUN_TS, SQL_AUDIT, sql_trim
 from migrakit.session import scratch_dir
 from migrakit.sources import files, scripts, snapshot
 from migrakit.sources.schemas import LEGACY
 from migrakit.sources.store import TargetStore
-from migrakit.sources.tables import legacy_database, read_landed, stock_sheet, table_scan, target_database
+from migrakit.sources.tables import (
+    legacy_database,
+    read_landed,
+    stock_sheet,
+    table_scan,
+    target_database,
+    with_landed_names,
+)
 
 DEFAULT_RUN_TS = REFERENCE_RUN_TS
 
@@ -173,6 +180,12 @@ def load_shipments(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAUL
 # ----------------------------------------------------------------------------- stock sheet
 
 
+def cost_shipments_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shipment cost, by the receipts it used up, oldest first."""
+    legacy = legacy_database(spark, data_dir)
+    return costing.cost_shipments_fifo(legacy["product_entry"], legacy["shipping"])
+
+
 def consolidate_stock_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sheet code: total quantity and first present area, particular and rate."""
     return stock.consolidate_stock_sheet(stock_sheet(spark, data_dir))
@@ -257,6 +270,11 @@ def resume_after_stop(
     )
 
 
+def merge_target_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed from a copy of the landed target by merging its duplicates, and what replaced them."""
+    return with_landed_names(corrections.merge_target_duplicates(fresh_store(spark, data_dir, "merge")))
+
+
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every legacy table exported as quoted CSV; data lines written per table."""
     return snapshot.snapshot_export(spark, legacy_database(spark, data_dir), scratch_dir(spark, "export"))

@@ -64,6 +64,7 @@ TARGET = {
         "line_no bigint, Code string, Area string, Particular string, Qty string, Rate string, "
         "reason string, run_ts timestamp_ntz"
     ),
+    "removed_rows": "target_table string, removed_key string, kept_key string, row string",
 }
 
 # Stock sheet columns as read from CSV, all text.

@@ -7,6 +7,11 @@ that copy, and then moves the whole folder into the table in one rename. A write
 half way leaves only its own staging folder, which readers never see and no later run
 touches; rerunning the job (whose anti-join skips what was committed) finishes the work. Generated ids follow
 ``migrakit.operators.ids``.
+
+Corrections replace whole tables. ``replace`` writes the new copies into one staging folder and
+moves it to ``<root>/_revisions/<revision>`` in one rename, so all of its tables change or none.
+From then on the table lives in that folder, later loads included, and its landed rows and
+earlier loads are no longer read.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +50,14 @@ class TargetStore:
         self._max_ids: dict[str, int] = {}
         self._lock = threading.Lock()
 
+    def _table_dirs(self, table: str) -> list[str]:
+        """Every folder the table has lived in; the last one is the current one."""
+        revisions = f"{self.root}/_revisions"
+        moved = [f"{revisions}/{name}/{table}" for name in fs.list_dirs(self.spark, revisions)]
+        return [f"{self.root}/{table}", *[path for path in moved if fs.exists(self.spark, path)]]
+
     def _table_dir(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return self._table_dirs(table)[-1]
 
     def loads(self, table: str) -> list[str]:
         """Committed load folders of a table, oldest first."""
@@ -55,12 +67,12 @@ class TargetStore:
         """The table as it stands: landed rows and every committed load, in the table layout."""
         schema = struct(self.layouts[table])
         parts = []
-        if table in self.base:
+        folders = self._table_dirs(table)
+        if table in self.base and len(folders) == 1:
             parts.append(self.base[table])
-        loads = self.loads(table)
+        loads = fs.list_dirs(self.spark, folders[-1])
         if loads:
-            paths = [f"{self._table_dir(table)}/{name}" for name in loads]
-            parts.append(self.spark.read.schema(schema).parquet(*paths))
+            parts.append(self.spark.read.schema(schema).parquet(*[f"{folders[-1]}/{name}" for name in loads]))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -76,11 +88,10 @@ class TargetStore:
         call with the same token returns the committed count and writes nothing.
         """
         if token is not None:
-            done = f"{self._table_dir(table)}/load-{token}"
-            if fs.exists(self.spark, done):
-                return self.spark.read.parquet(done).count()
-        schema = struct(self.layouts[table])
-        names = [f.name for f in schema.fields]
+            for folder in self._table_dirs(table):
+                if fs.exists(self.spark, f"{folder}/load-{token}"):
+                    return self.spark.read.parquet(f"{folder}/load-{token}").count()
+        names = struct(self.layouts[table]).names
         numbered = None
         if "id" in names and "id" not in rows.columns:
             start = self.max_id(table)
@@ -88,9 +99,7 @@ class TargetStore:
             rows, numbered = assign_ids_counted(rows, order, start)
             if numbered == 0:
                 return 0
-        aligned = rows.select(
-            *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
+        aligned = self._aligned(table, rows)
         load = f"load-{token}" if token is not None else f"load-{len(self.loads(table)) + 1:06d}-{uuid.uuid4().hex[:8]}"
         staging = f"{self.root}/_staging/{table}/{load}-{uuid.uuid4().hex[:8]}"
         aligned.write.mode("errorifexists").parquet(staging)
@@ -107,6 +116,35 @@ class TargetStore:
         self.appends += 1
         return added
 
+    def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows in the layout of the table; columns they lack are NULL."""
+        fields = struct(self.layouts[table]).fields
+        return rows.select(
+            *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+        )
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Put new contents in place of whole tables, all of them at once or none.
+
+        The new rows may be derived from the tables' present ones. Generated ids are kept as given.
+        """
+        if not tables:
+            return
+        revisions = f"{self.root}/_revisions"
+        number = len(fs.list_dirs(self.spark, revisions)) + 1
+        staging = f"{self.root}/_staging/revision-{uuid.uuid4().hex}"
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            table, rows = item
+            self._aligned(table, rows).write.mode("errorifexists").parquet(f"{staging}/{table}/load-000000-replaced")
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(write, tables.items()))
+        fs.rename(self.spark, staging, f"{revisions}/revision-{number:06d}")
+        with self._lock:
+            for table in tables:
+                self._max_ids.pop(table, None)
+
     def max_id(self, table: str) -> int:
         """Largest id of a table (0 when empty); scanned on first use, then kept up to date.
 
@@ -121,7 +159,7 @@ class TargetStore:
         return known
 
     def read_loads(self, table: str) -> DataFrame:
-        """Only the rows appended through this store, without the landed ones."""
+        """Only the rows written through this store: the landed ones are left out until the table is replaced."""
         schema = struct(self.layouts[table])
         loads = self.loads(table)
         if not loads:

@@ -137,6 +137,25 @@ def legacy_database(spark: SparkSession, data_dir: str) -> LazyTables:
     return LazyTables({name: loaders[name] for name in LEGACY})
 
 
+# Target table -> landed dataset that holds it; shipping_details has none yet.
+LANDED_TARGET = {
+    "product_unit": "lookup_rows",
+    "product_category": "lookup_rows",
+    "producer": "lookup_rows",
+    "client": "lookup_rows",
+    "sample_product": "sample_product",
+    "batch_entry": "batch_entry",
+    "batch_detail_entry": "batch_detail_entry",
+    "warehouse_inventory": "warehouse_inventory",
+    "shipping": "target_shipping",
+}
+
+
+def with_landed_names(report: DataFrame, column: str = "target_table") -> DataFrame:
+    """A report on target tables with each table named like the landed dataset that holds it."""
+    return report.replace(LANDED_TARGET, subset=[column])
+
+
 def _with_audit(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {"version": F.lit(0).cast("long"), "last_updated": F.col("date_created")}
@@ -160,13 +179,7 @@ def target_database(spark: SparkSession, data_dir: str) -> LazyTables:
             out.append((F.col(src) if src in df.columns else F.lit(None)).cast(dtype).alias(name))
         return df.select(*out)
 
-    landed = {
-        "sample_product": "sample_product",
-        "batch_entry": "batch_entry",
-        "batch_detail_entry": "batch_detail_entry",
-        "warehouse_inventory": "warehouse_inventory",
-        "shipping": "target_shipping",
-    }
+    landed = {table: name for table, name in LANDED_TARGET.items() if name != "lookup_rows"}
 
     def scan(table: str) -> Callable[[], DataFrame]:
         return lambda: conform(read_landed(spark, data_dir, landed[table]), TARGET[table], table)
