@@ -1,9 +1,11 @@
-"""Byte-level BPE encoding and decoding by replaying the merges over many words at once.
-
-A text is cut into words by the tokenizer's split pattern, and each distinct word is encoded
-once. The words of a batch lie in one array of tokens; an index leads from each adjacent token
-pair to the places where it stands. Merges are applied in order of their rank, each at all its
-places, and only the pairs beside a merged one are looked up anew.
+"""Byte-level BPE encoding and decoding by replaying the merges over the words of a corpus.
+
+The tokenizer's split pattern cuts texts into words, and merges never cross words. So the distinct
+words of the whole corpus are brought together and encoded once, spread over tasks, and each part
+of the texts gets back the ids of its own words (see ``parts``). A task's words lie in one array of
+tokens; an index leads from each adjacent token pair to the places where it stands. Merges are
+applied in order of their rank, each at all its places, and only the pairs beside a merged one are
+looked up anew.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrakit.llm.common import read_documents, tokenizer_file, utf8
+from migrakit.llm.parts import hashed_parts, once_each, own_words, work_through
 
 # The split pattern of the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -35,9 +38,8 @@ _GAP = re.compile(f"([{_SPACE}]{{2,}}|[{_SPACE.replace(' ', '')}])")
 # More than any token id, to make one number of a pair of ids.
 _PAIR = 1 << 24
 
-# Distinct text chunks, and pairs of tokens, that a Python worker remembers, and characters encoded at once.
+# Pairs of tokens whose merges are remembered from one batch of words to the next.
 _REMEMBERED = 250_000
-_AT_ONCE = 500_000
 
 
 class MergeReplay:
@@ -133,53 +135,60 @@ class MergeReplay:
         return tokens
 
 
+def chunks_of(text: str) -> list[tuple[bool, list[str]]]:
+    """The text in pieces whose words the pattern never joins: (each follows a space, chunks)."""
+    parts = _GAP.split(text)
+    chunks = []
+    for i in range(0, len(parts), 2):
+        first, *rest = parts[i].split(" ")
+        gap = parts[i - 1] if i else ""
+        if not parts[i]:
+            chunks.append((False, [gap]))
+        elif gap.endswith(" "):  # the last space of a gap belongs to the word behind it
+            chunks.append((False, [gap[:-1]]))
+            chunks.append((True, [first]))
+        else:
+            chunks.append((False, [gap[:-1], gap[-1:], first]))
+        if rest:
+            chunks.append((True, rest))
+    return chunks
+
+
+def distinct_chunks(texts: list[bytes]) -> set[bytes]:
+    """The distinct chunks of some texts, each with the space before it."""
+    plain: set[str] = set()
+    spaced: set[str] = set()
+    for text in texts:
+        for follows_space, chunks in chunks_of(text.decode("utf-8", "replace")):
+            (spaced if follows_space else plain).update(chunks)
+    return {c.encode() for c in plain if c} | {b" " + c.encode() for c in spaced}
+
+
+def put_together(texts: list[bytes], chunks: list[bytes], ids: list[bytes]) -> list[bytes]:
+    """The ids of each text, from those of its chunks."""
+    plain = {chunk.decode(): i for chunk, i in zip(chunks, ids)}
+    spaced = {chunk[1:]: i for chunk, i in plain.items() if chunk[0] == " "}
+    plain[""] = b""
+    tables = plain, spaced
+    return [
+        b"".join([i for follows_space, part in chunks_of(text.decode("utf-8", "replace")) for i in map(tables[follows_space].__getitem__, part)])
+        for text in texts
+    ]
+
+
 class Encoder:
-    """Encodes texts, remembering the chunks between single spaces seen before."""
+    """Encodes chunks of text, and decodes ids."""
 
     def __init__(self, rank_file: bytes):
         self.replay = MergeReplay({base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())})
-        self.known: dict[str, bytes] = {"": b""}
-        self.known_spaced: dict[str, bytes] = {}
-
-    def _chunks(self, text: str) -> list[tuple[bool, list[str]]]:
-        """The text in pieces whose words the pattern never joins: (follows a space, chunks)."""
-        parts = _GAP.split(text)
-        chunks = []
-        for i in range(0, len(parts), 2):
-            first, *rest = parts[i].split(" ")
-            gap = parts[i - 1] if i else ""
-            if not parts[i]:
-                chunks.append((False, [gap]))
-            elif gap.endswith(" "):  # the last space of a gap belongs to the word behind it
-                chunks.append((False, [gap[:-1]]))
-                chunks.append((True, [first]))
-            else:
-                chunks.append((False, [gap[:-1], gap[-1:], first]))
-            if rest:
-                chunks.append((True, rest))
-        return chunks
-
-    def _learn(self, known: dict[str, bytes], prefix: str, new: set[str]) -> None:
-        if len(known) > _REMEMBERED:
-            known.clear()
-            known[""] = self._ids([prefix])[0] if prefix else b""
-        new = list(new - known.keys())
-        known.update(zip(new, self._ids([prefix + chunk for chunk in new])))
-
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        words = [[w.encode() for w in _SPLIT.findall(chunk)] for chunk in chunks]
+
+    def encode(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids of each chunk as little-endian unsigned 32-bit integers."""
+        words = [[w.encode() for w in _SPLIT.findall(chunk.decode())] for chunk in chunks]
         distinct = list({w for ws in words for w in ws})
         ids = {w: np.array(t, "<u4").tobytes() for w, t in zip(distinct, self.replay.encode(distinct))}
         return [b"".join([ids[w] for w in ws]) for ws in words]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self._chunks(t) for t in texts]
-        self._learn(self.known, "", {c for cs in cut for spaced, part in cs if not spaced for c in part})
-        self._learn(self.known_spaced, " ", {c for cs in cut for spaced, part in cs if spaced for c in part})
-        tables = self.known, self.known_spaced
-        return [b"".join([i for spaced, part in cs for i in map(tables[spaced].__getitem__, part)]) for cs in cut]
-
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.replay.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -190,33 +199,31 @@ def _encoder(rank_file: bytes) -> Encoder:
     return Encoder(rank_file)
 
 
-def encode_text(text: str | Column, rank_file: bytes) -> Column:
-    """Token ids of a text, as a binary column of little-endian unsigned 32-bit integers.
+def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
+    """The rows with ``ids`` in place of the text: little-endian unsigned 32-bit integers, as binary.
 
-    No special tokens: their strings are ordinary text. NULL and empty texts have no tokens.
+    No special tokens: their strings are ordinary text. NULL and empty texts have no tokens. Other
+    columns are kept, but for one that is itself named ``ids``.
     """
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, part, size = _encoder(rank_file), [], 0
-        ids, ends = bytearray(), [0]  # the column's own layout, as ids often outweigh their texts
-        for number, text in enumerate(texts, 1):
-            part.append(text.as_py().decode("utf-8", "replace"))
-            size += len(part[-1])
-            if size >= _AT_ONCE or number == len(texts):
-                for found in encoder.encode(part):
-                    ids += found
-                    ends.append(len(ids))
-                part, size = [], 0
-        buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-
-    # Spark would run the encoder again for every use of its column if it could move it there.
-    return encode.asNondeterministic()(utf8(text))
+    def encode(chunks: pa.Array) -> pa.Array:
+        return once_each(chunks, _encoder(rank_file).encode)
+
+    kept = [c for c in docs.columns if c not in (text, "ids")]
+    rows = docs.select(*kept, utf8(text).alias("ids"))
+    parted = hashed_parts(rows, "ids")
+
+    def fill_in(part: pa.Table, chunks: pa.Table) -> pa.Table:
+        ids = put_together(part["ids"].to_pylist(), chunks["word"].to_pylist(), chunks["ids"].to_pylist())
+        return part.select(kept).append_column("ids", pa.array(ids, pa.binary()))
+
+    chunks = own_words(parted, "ids", distinct_chunks).withColumn("ids", encode("word"))
+    return work_through(parted, chunks, fill_in, rows.schema)
 
 
 def decode_ids(ids: str | Column, rank_file: bytes) -> Column:
-    """The UTF-8 bytes that the ids of ``encode_text`` stand for; NULL ids give no bytes."""
+    """The UTF-8 bytes that the ids of ``encode_texts`` stand for; NULL ids give no bytes."""
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
@@ -228,7 +235,7 @@ def decode_ids(ids: str | Column, rank_file: bytes) -> Column:
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = tokenizer_file(rank_file)
-    encoded = read_documents(spark, data_dir).select("doc_id", encode_text("text", ranks).alias("ids"))
+    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
     return encoded.withColumn("decoded", decode_ids("ids", ranks)).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

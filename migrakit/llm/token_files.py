@@ -22,12 +22,12 @@ from tokenizers import Tokenizer
 
 from migrakit.llm.common import read_documents, tokenizer_file, utf8
 from migrakit.llm.ordering import range_of, range_starts, sort_key
+from migrakit.llm.parts import PART, in_parts, number_of_parts, once_each, own_words, work_through
 from migrakit.session import scratch_dir
 
 BLOCK_IDS = 1024
 CHUNK_IDS = 1 << 16
 _HEADER = struct.Struct("<IHHB")  # smallest id, ids, exceptions, bits of a difference
-_REMEMBERED = 500_000
 
 # Printable ASCII words without the marks that open special tokens and contractions, and their parts.
 _PLAIN = re.compile(rb"[!-&(-;=-~]+")
@@ -80,15 +80,10 @@ def unpack(data: bytes, block_starts: list[int], first: int = 0, end: int | None
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once.
-
-    Such a tokenizer never joins what white space parts, so a text's ids are those of its words.
-    """
+    """Encodes the words of a tokenizer that drops white space and never joins what it parts."""
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
         # Whether the tokenizer ignores case and cuts ASCII words as _PARTS does, so that the parts
         # can go to its model as they are.
         normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
@@ -97,28 +92,30 @@ class WordEncoder:
             and [part for part, _ in cutter.pre_tokenize_str("ab12,.cd!")] == ["ab", "1", "2", ",.", "cd", "!"]
         )
 
-    def _part(self, part: bytes) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            tokens = self.tokenizer.model.tokenize(part.decode())
-            ids = self.parts[part] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return ids
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        words = [t.split() for t in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-            self.parts.clear()
-        new = {w for ws in words for w in ws} - self.known.keys()
-        if self.plain:
-            easy = [w for w in new if _PLAIN.fullmatch(w)]
-            self.known.update((w, b"".join(map(self._part, _PARTS.findall(w.lower())))) for w in easy)
-            new.difference_update(easy)
-        new = list(new)
-        decoded = [w.decode("utf-8", "replace") for w in new]
-        encoded = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4") for ws in words]
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit integers."""
+        known, parts = {}, {}
+
+        def ids_of(part: bytes) -> bytes:
+            ids = parts.get(part)
+            if ids is None:
+                ids = parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part.decode())], "<u4").tobytes()
+            return ids
+
+        rest = []
+        for word in words:
+            if self.plain and _PLAIN.fullmatch(word):
+                known[word] = b"".join(map(ids_of, _PARTS.findall(word.lower())))
+            else:
+                rest.append(word)
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, encoded))
+        return [known[w] for w in words]
+
+
+def distinct_words(texts: list[bytes]) -> set[bytes]:
+    """What ASCII white space parts in some texts, each once."""
+    return {word for text in texts for word in text.split()}
 
 
 @lru_cache(maxsize=2)
@@ -145,51 +142,48 @@ _CHUNK_DDL = (
 def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int = 1) -> None:
     """Encode all texts and write their ids, each document's followed by ``end_id``.
 
-    Files, and rows in them, follow doc_id, then text; rows without doc_id come last. NULL and
-    empty texts have only the end id. No documents give files without rows. ``path`` must not
-    exist yet.
+    Files, and rows in them, follow doc_id, then text; rows without doc_id come last, in an order
+    fixed by their texts. NULL and empty texts have only the end id. No documents give files
+    without rows. ``path`` must not exist yet.
     """
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written, size, place = _encoder(tokenizer), 0, 0, None
-        doc_ids: list[int | None] = []
-        parts: list[np.ndarray] = []
-
-        def chunk() -> pa.RecordBatch:
-            ids = np.concatenate(parts)
-            data, block_starts = pack(ids)
-            row = {
-                "place": place, "first_id": written, "doc_ids": doc_ids,
-                "doc_ends": np.cumsum([len(p) for p in parts]), "block_starts": block_starts, "blocks": data,
-            }
-            return pa.RecordBatch.from_pylist([row], _CHUNK)
+    @F.arrow_udf("binary")
+    def encode(words: pa.Array) -> pa.Array:
+        return once_each(words, _encoder(tokenizer).encode)
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                place = part.column("place")[0].as_py()
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
-                    doc_ids.append(doc_id)
-                    parts.append(np.append(ids, np.uint32(end_id)))
-                    size += len(parts[-1])
-                    if size >= CHUNK_IDS:
-                        yield chunk()
-                        written, size, doc_ids, parts = written + size, 0, [], []
-        if parts:
-            yield chunk()
+    def pack_part(rows: pa.Table, words: pa.Table) -> pa.Table:
+        ids_of = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+        rows = rows.sort_by([("key", "ascending"), ("text", "ascending")])
+        place, end = rows[PART][0].as_py(), np.array([end_id], "<u4").tobytes()
+        chunks: list[dict] = []
+        doc_ids: list[int | None] = []
+        parts: list[bytes] = []
+        written = size = 0
+        for number, (doc_id, text) in enumerate(zip(rows["doc_id"].to_pylist(), rows["text"]), 1):
+            doc_ids.append(doc_id)
+            parts.append(b"".join([*map(ids_of.__getitem__, text.as_py().split()), end]))
+            size += len(parts[-1]) // 4
+            if size >= CHUNK_IDS or number == rows.num_rows:
+                data, block_starts = pack(np.frombuffer(b"".join(parts), "<u4"))
+                doc_ends = np.cumsum([len(p) // 4 for p in parts])
+                chunks.append(
+                    {"place": place, "first_id": written, "doc_ids": doc_ids, "doc_ends": doc_ends,
+                     "block_starts": block_starts, "blocks": data}
+                )
+                written, size, doc_ids, parts = written + size, 0, [], []
+        return pa.Table.from_pylist(chunks, _CHUNK)
 
     key = sort_key("doc_id")
-    starts = range_starts(docs, key)
+    starts = range_starts(docs, key, number_of_parts(docs, "text"))
     if not starts:
         docs.sparkSession.createDataFrame([], _CHUNK_DDL).write.parquet(path)
         return
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"), key.alias("key"))
-    ordered = (
-        rows.withColumn("place", range_of(F.col("key"), starts)["place"])
-        .repartitionById(len(starts), F.col("place"))
-        .sortWithinPartitions("key", "text")
-    )
-    ordered.select("place", "doc_id", "text").mapInArrow(chunks, _CHUNK_DDL).write.parquet(path)
+    # Rows without doc_id would all lie in the last range: they are spread over as many more.
+    spread = len(starts) + F.pmod(F.xxhash64("text"), F.lit(len(starts)))
+    parted = in_parts(rows, F.when(F.col("doc_id").isNull(), spread).otherwise(range_of(F.col("key"), starts)["place"]))
+    words = own_words(parted, "text", distinct_words).withColumn("ids", encode("word"))
+    work_through(parted, words, pack_part, _CHUNK_DDL).write.parquet(path)
 
 
 _READ_DDL = "place int, doc_id long, first_id long, ids binary"

@@ -6,10 +6,10 @@ import zlib
 import numpy as np
 import tiktoken
 
-from migrakit.llm.bpe import PATTERN, Encoder, decode_ids, encode_text
+from migrakit.llm.bpe import PATTERN, Encoder, decode_ids, distinct_chunks, encode_texts, put_together
 from migrakit.llm.common import tokenizer_file
 from migrakit.llm.token_counts import TokenCounter, token_count
-from migrakit.llm.token_files import WordEncoder, pack, read_token_files, unpack, write_token_files
+from migrakit.llm.token_files import WordEncoder, distinct_words, pack, read_token_files, unpack, write_token_files
 
 RANKS, PIECES, WORDS = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model", "word_bpe_49k.json"
 PARTS = ["a", "The ", "ING", " ", "  ", "\n", "\t", "'s", "'LL ", "12", "é", "é ", "ß", "日本", "\x1c", "\x85", "\xa0",
@@ -25,18 +25,21 @@ def test_bpe_equals_the_library_and_decodes():
     encoder = Encoder(tokenizer_file(RANKS))
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=encoder.replay.ranks, special_tokens={})
     texts = [*odd_texts(5000), "", " ", " " * 300, "ab" * 3000, "a" * 5000]
-    for text, ids in zip(texts, encoder.encode(texts)):
+    raw = [t.encode() for t in texts]
+    chunks = list(distinct_chunks(raw))
+    for text, ids in zip(texts, put_together(raw, chunks, encoder.encode(chunks))):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), repr(text)
         assert encoder.decode(ids) == text.encode()
 
 
 def test_bpe_columns(spark):
     ranks = tokenizer_file(RANKS)
-    rows = spark.createDataFrame([(1, "a b", "x"), (2, None, "y"), (2, None, "y"), (3, "", "z")], "doc_id long, text string, ids string")
-    encoded = rows.select("doc_id", encode_text("text", ranks).alias("own"))
-    decoded = encoded.select("doc_id", decode_ids("own", ranks).alias("back")).collect()
-    assert sorted((r.doc_id, bytes(r.back)) for r in decoded) == [(1, b"a b"), (2, b""), (2, b""), (3, b"")]
-    assert rows.limit(0).select(encode_text("text", ranks)).count() == 0
+    rows = spark.createDataFrame([(1, "a b", "x", 7), (2, None, "y", 7), (2, None, "y", None), (3, "", "z", 7)],
+                                 "doc_id long, text string, ids string, word int")
+    encoded = encode_texts(rows, ranks)
+    decoded = encoded.select("doc_id", "word", decode_ids("ids", ranks).alias("back")).collect()
+    assert sorted((r.doc_id, r.word or 0, bytes(r.back)) for r in decoded) == [(1, 7, b"a b"), (2, 0, b""), (2, 7, b""), (3, 7, b"")]
+    assert encode_texts(rows.limit(0), ranks).count() == 0
 
 
 def test_spliced_counts_equal_whole_texts():
@@ -67,8 +70,10 @@ def test_packed_blocks_round_trip():
 def test_words_encode_as_whole_texts():
     encoder = WordEncoder(tokenizer_file(WORDS))
     texts = odd_texts(5000, seed=2)
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [i.tolist() for i in encoder.encode([t.encode() for t in texts])] == [e.ids for e in whole]
+    words = list(distinct_words([t.encode() for t in texts]))
+    ids_of = dict(zip(words, encoder.encode(words)))
+    for text, whole in zip(texts, encoder.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(b"".join(map(ids_of.__getitem__, text.encode().split())), "<u4").tolist() == whole.ids
 
 
 def test_token_files_keep_order_nulls_and_repeats(spark, tmp_path):
