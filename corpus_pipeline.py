@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrakit.llm.bpe import encode_text
+from migrakit.llm.bpe import encode_texts
 from migrakit.llm.common import read_documents, tokenizer_file
 from migrakit.llm.language import UNDETERMINED, language, train_language_model
 from migrakit.llm.mixing import repeat_by_source
@@ -51,8 +51,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, as little-endian unsigned 32-bit integers."""
-    ids = encode_text("text", tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
 STAGES = [
