@@ -33,13 +33,18 @@ def _product(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
 
 
+def _literal(numbers: list[int]) -> Column:
+    """An array literal; as one text it is built much faster than number by number."""
+    return F.expr(f"array({', '.join(f'{x}L' for x in numbers)})")
+
+
 def nearest(vector: Column, centroids: list[list[int]]) -> Column:
     """Struct of the squared distance to the nearest centroid, less ``|v|^2``, and its number."""
     return F.array_min(
         F.array(
             *[
                 F.struct(
-                    (F.lit(sum(x * x for x in c)) - 2 * _product(vector, F.lit(c).cast("array<long>"))).alias("distance"),
+                    (F.lit(sum(x * x for x in c)) - 2 * _product(vector, _literal(c))).alias("distance"),
                     F.lit(number).alias("cluster"),
                 )
                 for number, c in enumerate(centroids)

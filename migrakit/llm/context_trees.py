@@ -1,11 +1,11 @@
 """Probability of texts by context-tree weighting over their bytes.
 
-Each byte is a path of eight binary choices. For every choice and every context of the last 0 to 4
+Each byte is a path of eight binary choices. For every choice and every context of the last 0 to 5
 bytes, training texts give the number of zeros and ones, and with them the Krichevsky-Trofimov
 estimate. A context's weight mixes its own estimate with the product of its longer contexts, so
 the prediction averages over all depths by how well each of them codes the training texts.
 
-A byte's probability depends on the five bytes that end with it. So distinct five-byte pieces are
+A byte's probability depends on the six bytes that end with it. So distinct six-byte pieces are
 counted over the corpus, worked out once where all contexts with the same last two bytes lie
 together, and brought back to the texts that hold them (see ``parts``). Only the tables for contexts
 of one byte and none, which cannot grow beyond 65,280 entries, pass through the driver.
@@ -27,14 +27,14 @@ from migrakit.llm.common import read_documents, utf8
 from migrakit.llm.parts import PART, hashed_parts, work_through
 from migrakit.session import scratch_dir
 
-DEPTH = 4
+DEPTH = 5
 _END = b"\xff"  # never part of UTF-8: stands for the end of a text, and for what lies before its start
 _AT_ONCE = 1 << 20  # bytes, or pieces, worked on at once
 _LN2 = np.log(2)
 
 
 def pieces_of(texts: list[bytes]) -> np.ndarray:
-    """For every byte of the texts and the end of each, that byte and the four before it as one number."""
+    """For every byte of the texts and the end of each, that byte and the five before it as one number."""
     gap = _END * DEPTH
     data = np.frombuffer(gap + gap.join(texts) + gap, np.uint8).astype(np.int64)
     pieces = data[DEPTH:].copy()
@@ -82,7 +82,7 @@ class _Level:
 
 
 def _choices(pieces: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, _Level, np.ndarray]]:
-    """For each of the eight choices: the bits, their probability by contexts of two to four bytes,
+    """For each of the eight choices: the bits, their probability by contexts of two to five bytes,
     and the choices at two bytes with the place of each piece among them.
 
     All pieces with the same last two bytes of context must be there.
@@ -120,7 +120,7 @@ def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
 
 
 def piece_scores(counts: DataFrame) -> DataFrame:
-    """(piece, score): log10 of the probability of each piece's last byte after the four before it.
+    """(piece, score): log10 of the probability of each piece's last byte after the five before it.
 
     ``counts`` holds every piece once with its number ``n`` in the training texts, 0 for others.
     """

@@ -50,9 +50,10 @@ def test_predictions_follow_the_recursion(spark):
 
 def test_next_bytes_have_probability_one(spark):
     learnt = Counter(pieces_of([b"the cat sat on the mat"]).tolist())
-    rows = {(int.from_bytes(b"the ", "big") << 8) + b: 0 for b in range(256)} | dict(learnt)
+    context = int.from_bytes(b"on the "[-DEPTH:], "big") << 8
+    rows = {context + b: 0 for b in range(256)} | dict(learnt)
     scores = dict(piece_scores(spark.createDataFrame(list(rows.items()), "piece long, n long")).collect())
-    assert abs(sum(10 ** scores[(int.from_bytes(b"the ", "big") << 8) + b] for b in range(256)) - 1) < 1e-9
+    assert abs(sum(10 ** scores[context + b] for b in range(256)) - 1) < 1e-9
 
 
 def test_scores_of_texts(spark):
