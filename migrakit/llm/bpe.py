@@ -1,11 +1,10 @@
-"""Byte-level BPE encoding and decoding by replaying the merges over the words of a corpus.
-
-The tokenizer's split pattern cuts texts into words, and merges never cross words. So the distinct
-words of the whole corpus are brought together and encoded once, spread over tasks, and each part
-of the texts gets back the ids of its own words (see ``parts``). A task's words lie in one array of
-tokens; an index leads from each adjacent token pair to the places where it stands. Merges are
-applied in order of their rank, each at all its places, and only the pairs beside a merged one are
-looked up anew.
+"""Byte-level BPE encoding and decoding by replaying the merges over many words at once.
+
+A text is cut into words by the tokenizer's split pattern, and each distinct word of a batch is
+encoded once. The words lie in one array of tokens, beside the rank of the merge that each adjacent
+pair allows. Every step applies each word's next merge, in all words together, and looks up only
+the pairs beside a merged one anew. Very long words take one step per merge; for them an index leads
+from each merge to the places where it applies.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import base64
 import heapq
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from migrakit.llm.common import read_documents, tokenizer_file, utf8
-from migrakit.llm.parts import hashed_parts, once_each, own_words, work_through
 
 # The split pattern of the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -38,8 +37,14 @@ _GAP = re.compile(f"([{_SPACE}]{{2,}}|[{_SPACE.replace(' ', '')}])")
 # More than any token id, to make one number of a pair of ids.
 _PAIR = 1 << 24
 
-# Pairs of tokens whose merges are remembered from one batch of words to the next.
+# The rank of pairs that don't merge, bits for a place in an array of tokens, and bytes of a very long word.
+_NO_MERGE = 1 << 30
+_PLACE_BITS = 32
+_LONG = 256
+
+# Distinct text chunks that a Python worker remembers during a task, and characters encoded at once.
 _REMEMBERED = 250_000
+_AT_ONCE = 2_000_000
 
 
 class MergeReplay:
@@ -49,32 +54,77 @@ class MergeReplay:
         self.ranks = ranks
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        pairs = (ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256))
-        self.first_ranks = np.fromiter(pairs, np.int64).reshape(256, 256)
-        self.pair_ranks: dict[int, int] = {}  # by left id * _PAIR + right id
-
-    def _look_up(self, pair: int) -> int:
-        """Rank of the token that a pair merges into, -1 if none; remembered in ``pair_ranks``."""
-        left, right = divmod(pair, _PAIR)
-        rank = self.pair_ranks[pair] = self.ranks.get(self.pieces[left] + self.pieces[right], -1)
-        return rank
-
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word; a word that is a token itself is that token."""
-        if len(self.pair_ranks) > _REMEMBERED:
-            self.pair_ranks.clear()
-        out = [[self.ranks[w]] if w in self.ranks else None for w in words]
-        rest = [i for i, ids in enumerate(out) if ids is None and words[i]]
-        data = np.frombuffer(b"".join(words[i] for i in rest), np.uint8)
-        ends = np.cumsum([len(words[i]) for i in rest]).tolist()
-        tokens = self._merge(data, ends)
-        start = 0
-        for i, end in zip(rest, ends):
-            out[i] = [t for t in tokens[start:end] if t >= 0]
-            start = end
-        return [ids or [] for ids in out]
-
-    def _merge(self, data: np.ndarray, ends: list[int]) -> list[int]:
+        merges = {
+            ranks[piece[:i]] * _PAIR + ranks[piece[i:]]: rank
+            for piece, rank in ranks.items()
+            for i in range(1, len(piece))
+            if piece[:i] in ranks and piece[i:] in ranks
+        }
+        self.pair_ranks = merges  # by left id * _PAIR + right id
+        self.pairs = np.array(sorted(merges), np.int64)
+        self.merged = np.array([merges[p] for p in self.pairs.tolist()] + [_NO_MERGE], np.int64)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, 32 bits each; a word that is a token itself is that token."""
+        out = [self.ranks.get(w) for w in words]
+        out = [b"" if i is None else i.to_bytes(4, "little") for i in out]
+        rest = [i for i, ids in enumerate(out) if not ids and words[i]]
+        short = [i for i in rest if len(words[i]) <= _LONG]
+        for i, ids in zip(short, self._merge_short([words[i] for i in short])):
+            out[i] = ids
+        long = [i for i in rest if len(words[i]) > _LONG]
+        data = np.frombuffer(b"".join(words[i] for i in long), np.uint8)
+        ends = np.cumsum([len(words[i]) for i in long]).tolist()
+        tokens = np.array(self._merge_long(data, ends), np.int64)
+        for i, start, end in zip(long, [0, *ends], ends):
+            ids = tokens[start:end]
+            out[i] = ids[ids >= 0].astype("<u4").tobytes()
+        return out
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge that each pair of tokens allows."""
+        pairs = left * _PAIR + right
+        place = np.searchsorted(self.pairs, pairs)
+        place[self.pairs[np.minimum(place, len(self.pairs) - 1)] != pairs] = -1
+        return self.merged[place]
+
+    def _merge_short(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words after all merges, one merge of every word at a time."""
+        out = [b""] * len(words)
+        tokens = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        sizes, numbers = np.array([len(w) for w in words], np.int64), np.arange(len(words))
+        word = np.repeat(numbers, sizes)
+        ranks = np.full(len(tokens), _NO_MERGE)
+        inside = np.flatnonzero(word[:-1] == word[1:])
+        ranks[inside] = self._ranks_of(tokens[inside], tokens[inside + 1])
+        while len(numbers):
+            starts = np.cumsum(sizes) - sizes
+            # The lowest rank of each word, and of equal ones the first.
+            first = np.minimum.reduceat(ranks << _PLACE_BITS | np.arange(len(ranks)), starts)
+            done = first >> _PLACE_BITS == _NO_MERGE
+            if done.any():
+                ids = tokens.astype("<u4").tobytes()
+                for number, start, size in zip(numbers[done].tolist(), starts[done].tolist(), sizes[done].tolist()):
+                    out[number] = ids[4 * start : 4 * (start + size)]
+            at = first[~done] & ((1 << _PLACE_BITS) - 1)
+            tokens[at] = ranks[at]
+            left = np.repeat(~done, sizes)
+            left[at + 1] = False
+            numbers, sizes = numbers[~done], sizes[~done] - 1
+            at = (np.cumsum(left) - 1)[at]
+            tokens, ranks = tokens[left], ranks[left]
+            ends = np.cumsum(sizes)
+            ranks[at] = _NO_MERGE
+            behind = at[at + 1 < ends]
+            ranks[behind] = self._ranks_of(tokens[behind], tokens[behind + 1])
+            ahead = at[at > ends - sizes]
+            ranks[ahead - 1] = self._ranks_of(tokens[ahead - 1], tokens[ahead])
+        return out
+
+    def _merge_long(self, data: np.ndarray, ends: list[int]) -> list[int]:
         """Tokens after all merges; a place whose token went into the one before it holds -1."""
         if not len(data):
             return []
@@ -83,8 +133,8 @@ class MergeReplay:
         before = np.arange(-1, len(data) - 1)
         after[np.array(ends) - 1] = -1
         before[[0, *ends[:-1]]] = -1
-        firsts = np.append(self.first_ranks[data[:-1], data[1:]], -1)
-        firsts[after < 0] = -1
+        firsts = np.append(self._ranks_of(self.single[data[:-1]], self.single[data[1:]]), _NO_MERGE)
+        firsts[(after < 0) | (firsts == _NO_MERGE)] = -1
         places = np.argsort(firsts, kind="stable")
         places = places[np.searchsorted(firsts[places], 0) :]
         found, starts = np.unique(firsts[places], return_index=True)
@@ -92,7 +142,7 @@ class MergeReplay:
         queue = list(index)
         heapq.heapify(queue)
         after, before = after.tolist(), before.tolist()
-        ranks, look_up = self.pair_ranks, self._look_up
+        ranks = self.pair_ranks
         while queue:
             rank = heapq.heappop(queue)
             held = 0
@@ -104,14 +154,14 @@ class MergeReplay:
                 if tokens[at] < 0 or right < 0:
                     continue
                 pair = tokens[at] * _PAIR + tokens[right]
-                if (ranks[pair] if pair in ranks else look_up(pair)) != rank:
+                if ranks.get(pair) != rank:
                     continue
                 tokens[at], tokens[right] = rank, -1
                 beyond = after[at] = after[right]
                 if beyond >= 0:
                     before[beyond] = at
                     pair = rank * _PAIR + tokens[beyond]
-                    new = ranks[pair] if pair in ranks else look_up(pair)
+                    new = ranks.get(pair, -1)
                     if new >= 0:
                         if new not in index:
                             index[new] = []
@@ -122,7 +172,7 @@ class MergeReplay:
                 left = before[at]
                 if left >= 0:
                     pair = tokens[left] * _PAIR + rank
-                    new = ranks[pair] if pair in ranks else look_up(pair)
+                    new = ranks.get(pair, -1)
                     if new >= 0:
                         if new not in index:
                             index[new] = []
@@ -135,99 +185,93 @@ class MergeReplay:
         return tokens
 
 
-def chunks_of(text: str) -> list[tuple[bool, list[str]]]:
-    """The text in pieces whose words the pattern never joins: (each follows a space, chunks)."""
-    parts = _GAP.split(text)
-    chunks = []
-    for i in range(0, len(parts), 2):
-        first, *rest = parts[i].split(" ")
-        gap = parts[i - 1] if i else ""
-        if not parts[i]:
-            chunks.append((False, [gap]))
-        elif gap.endswith(" "):  # the last space of a gap belongs to the word behind it
-            chunks.append((False, [gap[:-1]]))
-            chunks.append((True, [first]))
-        else:
-            chunks.append((False, [gap[:-1], gap[-1:], first]))
-        if rest:
-            chunks.append((True, rest))
-    return chunks
-
-
-def distinct_chunks(texts: list[bytes]) -> set[bytes]:
-    """The distinct chunks of some texts, each with the space before it."""
-    plain: set[str] = set()
-    spaced: set[str] = set()
-    for text in texts:
-        for follows_space, chunks in chunks_of(text.decode("utf-8", "replace")):
-            (spaced if follows_space else plain).update(chunks)
-    return {c.encode() for c in plain if c} | {b" " + c.encode() for c in spaced}
-
-
-def put_together(texts: list[bytes], chunks: list[bytes], ids: list[bytes]) -> list[bytes]:
-    """The ids of each text, from those of its chunks."""
-    plain = {chunk.decode(): i for chunk, i in zip(chunks, ids)}
-    spaced = {chunk[1:]: i for chunk, i in plain.items() if chunk[0] == " "}
-    plain[""] = b""
-    tables = plain, spaced
-    return [
-        b"".join([i for follows_space, part in chunks_of(text.decode("utf-8", "replace")) for i in map(tables[follows_space].__getitem__, part)])
-        for text in texts
-    ]
+@lru_cache(maxsize=2)
+def _merge_replay(rank_file: bytes) -> MergeReplay:
+    """The tables that a Python worker keeps from task to task."""
+    return MergeReplay({base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())})
 
 
 class Encoder:
-    """Encodes chunks of text, and decodes ids."""
+    """Encodes texts, remembering the chunks between single spaces seen before."""
 
     def __init__(self, rank_file: bytes):
-        self.replay = MergeReplay({base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())})
-
-    def encode(self, chunks: list[bytes]) -> list[bytes]:
-        """Ids of each chunk as little-endian unsigned 32-bit integers."""
-        words = [[w.encode() for w in _SPLIT.findall(chunk.decode())] for chunk in chunks]
+        self.replay = _merge_replay(rank_file)
+        self.known: dict[str, bytes] = {"": b""}
+        self.known_spaced: dict[str, bytes] = {}
+
+    def _chunks(self, text: str) -> list[tuple[bool, list[str]]]:
+        """The text in pieces whose words the pattern never joins: (follows a space, chunks)."""
+        parts = _GAP.split(text)
+        chunks = []
+        for i in range(0, len(parts), 2):
+            first, *rest = parts[i].split(" ")
+            gap = parts[i - 1] if i else ""
+            if not parts[i]:
+                chunks.append((False, [gap]))
+            elif gap.endswith(" "):  # the last space of a gap belongs to the word behind it
+                chunks.append((False, [gap[:-1]]))
+                chunks.append((True, [first]))
+            else:
+                chunks.append((False, [gap[:-1], gap[-1:], first]))
+            if rest:
+                chunks.append((True, rest))
+        return chunks
+
+    def _learn(self, known: dict[str, bytes], prefix: str, new: set[str]) -> None:
+        if len(known) > _REMEMBERED:
+            known.clear()
+            known[""] = self._ids([prefix])[0] if prefix else b""
+        new = list(new - known.keys())
+        known.update(zip(new, self._ids([prefix + chunk for chunk in new])))
+
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        words = [[w.encode() for w in _SPLIT.findall(chunk)] for chunk in chunks]
         distinct = list({w for ws in words for w in ws})
-        ids = {w: np.array(t, "<u4").tobytes() for w, t in zip(distinct, self.replay.encode(distinct))}
+        ids = dict(zip(distinct, self.replay.encode(distinct)))
         return [b"".join([ids[w] for w in ws]) for ws in words]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.replay.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-@lru_cache(maxsize=2)
-def _encoder(rank_file: bytes) -> Encoder:
-    """The encoder that a Python worker keeps from task to task."""
-    return Encoder(rank_file)
-
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        cut = [self._chunks(t) for t in texts]
+        self._learn(self.known, "", {c for cs in cut for spaced, part in cs if not spaced for c in part})
+        self._learn(self.known_spaced, " ", {c for cs in cut for spaced, part in cs if spaced for c in part})
+        tables = self.known, self.known_spaced
+        return [b"".join([i for spaced, part in cs for i in map(tables[spaced].__getitem__, part)]) for cs in cut]
 
-def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
-    """The rows with ``ids`` in place of the text: little-endian unsigned 32-bit integers, as binary.
+def encode_text(text: str | Column, rank_file: bytes) -> Column:
+    """Token ids of a text, as a binary column of little-endian unsigned 32-bit integers.
 
-    No special tokens: their strings are ordinary text. NULL and empty texts have no tokens. Other
-    columns are kept, but for one that is itself named ``ids``.
+    No special tokens: their strings are ordinary text. NULL and empty texts have no tokens.
     """
 
     @F.arrow_udf("binary")
-    def encode(chunks: pa.Array) -> pa.Array:
-        return once_each(chunks, _encoder(rank_file).encode)
-
-    kept = [c for c in docs.columns if c not in (text, "ids")]
-    rows = docs.select(*kept, utf8(text).alias("ids"))
-    parted = hashed_parts(rows, "ids")
-
-    def fill_in(part: pa.Table, chunks: pa.Table) -> pa.Table:
-        ids = put_together(part["ids"].to_pylist(), chunks["word"].to_pylist(), chunks["ids"].to_pylist())
-        return part.select(kept).append_column("ids", pa.array(ids, pa.binary()))
-
-    chunks = own_words(parted, "ids", distinct_chunks).withColumn("ids", encode("word"))
-    return work_through(parted, chunks, fill_in, rows.schema)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(rank_file)  # what it remembers goes when the task ends
+        for texts in batches:
+            part, size = [], 0
+            ids, ends = bytearray(), [0]  # the column's own layout, as ids often outweigh their texts
+            for number, text in enumerate(texts, 1):
+                part.append(text.as_py().decode("utf-8", "replace"))
+                size += len(part[-1])
+                if size >= _AT_ONCE or number == len(texts):
+                    for found in encoder.encode(part):
+                        ids += found
+                        ends.append(len(ids))
+                    part, size = [], 0
+            buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)]
+            yield pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+    # Spark would run the encoder again for every use of its column if it could move it there.
+    return encode.asNondeterministic()(utf8(text))
 
 
 def decode_ids(ids: str | Column, rank_file: bytes) -> Column:
-    """The UTF-8 bytes that the ids of ``encode_texts`` stand for; NULL ids give no bytes."""
+    """The UTF-8 bytes that the ids of ``encode_text`` stand for; NULL ids give no bytes."""
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array((_encoder(rank_file).decode(i.as_py() or b"") for i in column), pa.binary())
+        replay = _merge_replay(rank_file)
+        return pa.array((replay.decode(i.as_py() or b"") for i in column), pa.binary())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
@@ -235,7 +279,7 @@ def decode_ids(ids: str | Column, rank_file: bytes) -> Column:
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = tokenizer_file(rank_file)
-    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
+    encoded = read_documents(spark, data_dir).select("doc_id", encode_text("text", ranks).alias("ids"))
     return encoded.withColumn("decoded", decode_ids("ids", ranks)).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

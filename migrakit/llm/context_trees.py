@@ -30,6 +30,7 @@ from migrakit.session import scratch_dir
 DEPTH = 5
 _END = b"\xff"  # never part of UTF-8: stands for the end of a text, and for what lies before its start
 _AT_ONCE = 1 << 20  # bytes, or pieces, worked on at once
+_PART_BYTES = 48 << 20
 _LN2 = np.log(2)
 
 
@@ -215,7 +216,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     probability 1/2. Rows without doc_id are kept.
     """
     rows = docs.select("doc_id", utf8("text").alias("text"), F.coalesce(learn, F.lit(True)).alias("learn"))
-    parted = hashed_parts(rows, "text")
+    parted = hashed_parts(rows, "text", _PART_BYTES)
     path = scratch_dir(docs.sparkSession, "text-counts")
     parted.mapInArrow(_count, f"{PART} int, word binary, piece long, n long").write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)

@@ -1,81 +1,34 @@
-"""Work out something once per distinct word of a corpus, and bring it back to the texts.
+"""Deal texts into parts of a bounded size, and work through each with a table of its own.
 
-A table for all words of a corpus outgrows a worker's memory, and a join of every word of every
-text is much larger than the texts. So the texts are dealt into parts of a bounded size. Each part
-names its distinct words, Spark brings equal words of all parts together, and each part gets back a
-table of its own words only, with which its texts are worked through.
+A table for all words or pieces of a corpus outgrows a worker's memory, and a join of every piece
+of every text is much larger than the texts. So each part names its distinct pieces, Spark looks
+those up, and each part gets back a table of its own pieces only.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PART = "__part"
-PART_BYTES = 16 << 20
 
-# Distinct words that a task gathers before it hands them on. Later ones may repeat them.
-_GATHERED = 500_000
 
+def hashed_parts(docs: DataFrame, text: str, part_bytes: int) -> DataFrame:
+    """The rows dealt into parts of about ``part_bytes`` of text by a hash of all their columns.
 
-def number_of_parts(docs: DataFrame, text: str, part_bytes: int = PART_BYTES) -> int:
-    """How many parts keep the texts of each at about ``part_bytes``."""
-    size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0]
-    return max(1, ceil((size or 0) / part_bytes))
-
-
-def in_parts(docs: DataFrame, part: Column) -> DataFrame:
-    """The rows with their part, dealt so that a task holds whole parts."""
-    return docs.withColumn(PART, part.cast("int")).repartition(PART)
-
-
-def hashed_parts(docs: DataFrame, text: str) -> DataFrame:
-    """The rows dealt into parts of like size by a hash of all their columns."""
-    return in_parts(docs, F.pmod(F.xxhash64(*docs.columns), F.lit(number_of_parts(docs, text))))
-
-
-def own_words(parted: DataFrame, text: str, words_of: Callable[[list[bytes]], set[bytes]]) -> DataFrame:
-    """(part, word) for the distinct words of each part, equal words side by side.
-
-    ``words_of`` names the distinct words of some texts; ``text`` must be a binary column.
+    A task holds whole parts.
     """
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, set[bytes]] = defaultdict(set)
-
-        def named() -> Iterator[pa.RecordBatch]:
-            for part, words in found.items():
-                columns = [pa.array([part] * len(words), pa.int32()), pa.array(words, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, [PART, "word"])
-            found.clear()
-
-        for batch in batches:
-            texts = defaultdict(list)
-            for part, value in zip(batch.column(PART).to_pylist(), batch.column(text).to_pylist()):
-                texts[part].append(value)
-            for part, values in texts.items():
-                found[part] |= words_of(values)
-            if sum(map(len, found.values())) > _GATHERED:
-                yield from named()
-        yield from named()
-
-    words = parted.mapInArrow(name, f"{PART} int, word binary")
-    return words.repartition("word").sortWithinPartitions("word")
+    size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0]
+    parts = max(1, ceil((size or 0) / part_bytes))
+    return docs.withColumn(PART, F.pmod(F.xxhash64(*docs.columns), F.lit(parts)).cast("int")).repartition(PART)
 
 
 def work_through(
-    parted: DataFrame, words: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    parted: DataFrame, own: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """``work`` on the rows of each part together with the table of its own words."""
-    return parted.groupBy(PART).cogroup(words.groupBy(PART)).applyInArrow(work, schema)
-
-
-def once_each(words: pa.Array, value_of: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
-    """A value for each word, worked out once for words that repeat."""
-    coded = words.dictionary_encode()
-    return pa.array(value_of(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+    """``work`` on the rows of each part together with those of its own table."""
+    return parted.groupBy(PART).cogroup(own.groupBy(PART)).applyInArrow(work, schema)
