@@ -43,8 +43,8 @@ _PLACE_BITS = 32
 _LONG = 256
 
 # Distinct text chunks that a Python worker remembers during a task, and characters encoded at once.
-_REMEMBERED = 250_000
-_AT_ONCE = 2_000_000
+_REMEMBERED = 150_000
+_AT_ONCE = 400_000
 
 
 class MergeReplay:

@@ -31,6 +31,7 @@ DEPTH = 5
 _END = b"\xff"  # never part of UTF-8: stands for the end of a text, and for what lies before its start
 _AT_ONCE = 1 << 20  # bytes, or pieces, worked on at once
 _PART_BYTES = 48 << 20
+_GATHERED = 1_000_000  # distinct words that a task holds before it hands them on; later ones may repeat them
 _LN2 = np.log(2)
 
 
@@ -187,7 +188,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pieces[part].append((distinct, n * learn))
             if len(pieces[part]) > 8:
                 pieces[part] = [merged(pieces[part])]
-        if sum(map(len, words.values())) > 1_000_000:
+        if sum(map(len, words.values())) > _GATHERED:
             yield from counted()
     yield from counted()
 
@@ -235,8 +236,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         mine, others = own.filter(is_word), own.filter(pc.invert(is_word))
         number = {word: i for i, word in enumerate(mine["word"].to_pylist())}
         seen = mine["n"].to_numpy()
-        log_seen, index = np.log10(seen + 1.0), pd.Index(others["piece"].to_numpy())
-        piece_score = others["score"].to_numpy()
+        distinct, first = np.unique(others["piece"].to_numpy(), return_index=True)
+        log_seen, index, piece_score = np.log10(seen + 1.0), pd.Index(distinct), others["score"].to_numpy()[first]
         n_tokens, n_known, base, score, bits = [], [], [], [], []
         for some in _slices(part["text"].to_pylist()):
             some = [t.lower() for t in some]

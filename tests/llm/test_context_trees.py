@@ -5,9 +5,12 @@ import random
 from collections import Counter
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from migrakit.llm import context_trees
 from migrakit.llm.context_trees import DEPTH, piece_scores, pieces_of, score_texts
+from migrakit.llm.parts import PART
 
 
 def log_estimate(zeros, ones):
@@ -56,6 +59,17 @@ def test_next_bytes_have_probability_one(spark):
     assert abs(sum(10 ** scores[context + b] for b in range(256)) - 1) < 1e-9
 
 
+def test_counts_handed_on_early_add_up():
+    rows = pa.RecordBatch.from_pylist([{PART: 1, "learn": True, "text": b"a b c"}])
+    gathered, context_trees._GATHERED = context_trees._GATHERED, 1
+    try:
+        found = [r for batch in context_trees._count(iter([rows, rows])) for r in batch.to_pylist()]
+    finally:
+        context_trees._GATHERED = gathered
+    assert sum(r["n"] for r in found if r["word"] == b"a") == 2
+    assert sum(r["n"] for r in found if r["piece"] is not None) == 12
+
+
 def test_scores_of_texts(spark):
     rng = random.Random(7)
     syllables = ["ka", "to", "Mi", "ren", "sol"]
