@@ -5,7 +5,7 @@ the landed tables registered as views under their own names.
 """
 
 from migrakit import runs
-from migrakit.plans import corrections, costing, master, receipts, reports, shipments, stock
+from migrakit.plans import corrections, costing, extract, master, names, receipts, reports, shipments, stock
 
 ORACLE_SQL: dict[str, str] = {
     "migrate_units": master.NEW_UNITS_SQL,
@@ -22,6 +22,8 @@ ORACLE_SQL: dict[str, str] = {
     "stream_receipt_headers": receipts.NEW_RECEIPT_HEADERS_SQL,
     "migrate_shipment_headers": shipments.NEW_SHIPMENT_HEADERS_SQL,
     "migrate_shipment_lines": shipments.NEW_SHIPMENT_LINES_SQL,
+    "similar_names": names.SIMILAR_NAMES_SQL,
+    "consistent_extract": extract.BUSIEST_PRODUCER_EXTRACT_SQL,
     "cost_shipments_fifo": costing.SHIPMENT_COSTS_SQL,
     "merge_target_duplicates": corrections.TARGET_DUPLICATES_SQL,
     "consolidate_stock_sheet": stock.CONSOLIDATED_SHEET_SQL,

@@ -20,13 +20,26 @@ from migrakit.functions.values import line_total as total_of
 from migrakit.functions.values import lineage_key as lineage_of
 from migrakit.functions.values import recode_status
 from migrakit.operators import aggregates, columns, keys
-from migrakit.plans import corrections, costing, master, receipts, reports, runner, shipments, stock
+from migrakit.plans import (
+    corrections,
+    costing,
+    extract,
+    master,
+    names,
+    receipts,
+    references,
+    reports,
+    runner,
+    shipments,
+    stock,
+)
 from migrakit.plans.common import REFERENCE_RUN_TS, SQL_AUDIT, sql_trim
 from migrakit.session import scratch_dir
 from migrakit.sources import files, scripts, snapshot
 from migrakit.sources.schemas import LEGACY
 from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import (
+    LANDED_TARGET,
     legacy_database,
     read_landed,
     stock_sheet,
@@ -575,6 +588,30 @@ def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stock_on_hand(target["warehouse_inventory"], legacy["shipping"])
 
 
+def similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producers and clients whose names differ by a typing error or two."""
+    return names.similar_names(names.party_names(*_dbs(spark, data_dir)))
+
+
+def find_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of all landed tables refer to which keys, and how many of these references are broken."""
+    datasets = ["legacy_producer", "legacy_product", "legacy_client", "product_entry", "legacy_shipping", "stock_sheet",
+                *sorted(set(LANDED_TARGET.values()) - {"lookup_rows"})]
+    tables = {name: read_landed(spark, data_dir, name) for name in datasets}
+    for db in ("legacy", "target"):
+        for kind in ("product_unit", "product_category", "producer", "client"):
+            rows = read_landed(spark, data_dir, "lookup_rows").where((F.col("db") == db) & (F.col("kind") == kind))
+            tables[f"{db}/{kind}"] = rows.select("id", "code", "name")
+    return references.find_references(tables)
+
+
+def consistent_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that the goods of the producer with most receipts need, written as a legacy database of its own."""
+    legacy = legacy_database(spark, data_dir)
+    producer = extract.busiest_producer(legacy["product_entry"], legacy["producer"])
+    return extract.consistent_extract(legacy, producer, scratch_dir(spark, "extract"))
+
+
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as stored."""
     return read_landed(spark, data_dir, name)
