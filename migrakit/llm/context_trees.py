@@ -31,7 +31,7 @@ DEPTH = 5
 _END = b"\xff"  # never part of UTF-8: stands for the end of a text, and for what lies before its start
 _AT_ONCE = 1 << 20  # bytes, or pieces, worked on at once
 _PART_BYTES = 48 << 20
-_GATHERED = 1_000_000  # distinct words that a task holds before it hands them on; later ones may repeat them
+_GATHERED = 600_000  # distinct words that a task holds before it hands them on; later ones may repeat them
 _LN2 = np.log(2)
 
 
@@ -155,7 +155,7 @@ def piece_scores(counts: DataFrame) -> DataFrame:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words and pieces of each part with their numbers in training texts."""
+    """The words and pieces of each part with their numbers in training texts; parts come one by one."""
     words: dict[int, Counter] = defaultdict(Counter)
     pieces: dict[int, list] = defaultdict(list)
 
@@ -179,6 +179,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, learn, text in zip(*(batch.column(c).to_pylist() for c in (PART, "learn", "text"))):
             texts[part, learn].append(text.lower())  # of bytes: A-Z only
         for (part, learn), group in texts.items():
+            if words and part not in words:
+                yield from counted()
             for text in group:
                 found = text.split()
                 found.append(_END)
@@ -186,7 +188,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in _slices(group):
                 distinct, n = np.unique(pieces_of(some), return_counts=True)
                 pieces[part].append((distinct, n * learn))
-            if len(pieces[part]) > 8:
+            if len(pieces[part]) > 4:
                 pieces[part] = [merged(pieces[part])]
         if sum(map(len, words.values())) > _GATHERED:
             yield from counted()
@@ -219,7 +221,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rows = docs.select("doc_id", utf8("text").alias("text"), F.coalesce(learn, F.lit(True)).alias("learn"))
     parted = hashed_parts(rows, "text", _PART_BYTES)
     path = scratch_dir(docs.sparkSession, "text-counts")
-    parted.mapInArrow(_count, f"{PART} int, word binary, piece long, n long").write.parquet(path)
+    parted.sortWithinPartitions(PART).mapInArrow(_count, f"{PART} int, word binary, piece long, n long").write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
     words, pieces = counts.where("word IS NOT NULL").drop("piece"), counts.where("piece IS NOT NULL").drop("word")
 
