@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrakit.llm.common import read_documents, tokenizer_file, utf8
+from migrakit.llm.common import give_back_memory, read_documents, tokenizer_file, utf8
 
 # The split pattern of the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -260,6 +260,8 @@ def encode_text(text: str | Column, rank_file: bytes) -> Column:
                     part, size = [], 0
             buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)]
             yield pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+        del encoder
+        give_back_memory()
 
     # Spark would run the encoder again for every use of its column if it could move it there.
     return encode.asNondeterministic()(utf8(text))

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from migrakit.llm.common import read_documents, utf8
+from migrakit.llm.common import give_back_memory, read_documents, utf8
 from migrakit.llm.parts import PART, hashed_parts, work_through
 from migrakit.session import scratch_dir
 
@@ -119,6 +119,8 @@ def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
     if size:
         rows = np.concatenate(held, axis=1)
         yield rows[0], rows[1]
+    held = rows = None
+    give_back_memory()
 
 
 def piece_scores(counts: DataFrame) -> DataFrame:
@@ -173,6 +175,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names)
         words.clear()
         pieces.clear()
+        give_back_memory()
 
     for batch in batches:
         texts = defaultdict(list)
@@ -254,6 +257,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             found = np.add.reduceat(piece_score[index.get_indexer(pieces_of(some))], np.cumsum(lengths) - lengths)
             score.extend(found)
             bits.extend(-found * np.log2(10) / lengths)
+        del number, index, piece_score, mine, others
+        give_back_memory()
         return pa.table(
             {
                 "doc_id": part["doc_id"], "held_out": pc.invert(part["learn"]), "n_tokens": pa.array(n_tokens, pa.int64()),
