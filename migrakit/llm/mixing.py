@@ -95,11 +95,11 @@ def _join_sources(docs: DataFrame, by_source: DataFrame) -> DataFrame:
 
 
 def take_by_source(
-    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0
+    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, into: str = "mix"
 ) -> DataFrame:
     """Add to each document its source's ``source_size`` and ``target``, and the ``times`` it is taken.
 
-    The three columns stand in one struct column ``mix``; the others stay as they are. The same
+    The three columns stand in one struct column ``into``; the others stay as they are. The same
     input gives the same draw again. Rows without text have size 0; NULL is a source of its own;
     equal rows share their draw.
     """
@@ -107,15 +107,15 @@ def take_by_source(
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own")
     keyed = docs.select(own, _source_key().alias("key"), F.xxhash64("doc_id", "text").alias("draw_key"))
     more = F.when(_draw(F.col("seed")) < F.col("fraction"), 1).otherwise(0)
-    mix = F.struct("source_size", "target", (F.col("copies") + more).cast("int").alias("times")).alias("mix")
+    mix = F.struct("source_size", "target", (F.col("copies") + more).cast("int").alias("times")).alias(into)
     return _join_sources(keyed, rates).select("own.*", mix)
 
 
 def repeat_by_source(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its own columns."""
-    taken = take_by_source(docs)
+    taken = take_by_source(docs, into="__mix")
     own = [F.col(f"`{c}`") for c in docs.columns]
-    copies = taken.select(*own, F.explode(F.array_repeat(F.lit(0), F.col("mix.times"))).alias("__copy"))
+    copies = taken.select(*own, F.explode(F.array_repeat(F.lit(0), F.col("__mix.times"))).alias("__copy"))
     return copies.drop("__copy")
 
 

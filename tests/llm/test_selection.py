@@ -144,3 +144,9 @@ def test_pipeline_stages_keep_columns_and_take_no_rows(spark):
         assert stage(spark, docs.limit(0), DATA).count() == 0, name
     result = corpus_pipeline.run(spark, f"{DATA}/sf0.001")
     assert 0 < result.count() <= 2 * docs.count()
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "a b", "s", i, i) for i in range(40)], "doc_id long, text string, source string, mix long, own long")
+    mixed = repeat_by_source(docs)
+    assert mixed.columns == docs.columns and mixed.where("mix <> doc_id OR own <> doc_id").isEmpty() and mixed.count() > 40
