@@ -14,7 +14,7 @@ of one byte and none, which cannot grow beyond 65,280 entries, pass through the
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ DEPTH = 5
 _END = b"\xff"  # never part of UTF-8: stands for the end of a text, and for what lies before its start
 _AT_ONCE = 1 << 20  # bytes, or pieces, worked on at once
 _PART_BYTES = 48 << 20
-_GATHERED = 600_000  # distinct words that a task holds before it hands them on; later ones may repeat them
+_GATHERED = 300_000  # distinct words that a task holds before it hands them on; later ones may repeat them
 _LN2 = np.log(2)
 
 
@@ -177,9 +177,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces.clear()
         give_back_memory()
 
-    for batch in batches:
+    few = (batch.slice(start, 256) for batch in batches for start in range(0, batch.num_rows, 256))
+    for rows in few:
         texts = defaultdict(list)
-        for part, learn, text in zip(*(batch.column(c).to_pylist() for c in (PART, "learn", "text"))):
+        for part, learn, text in zip(*(rows.column(c).to_pylist() for c in (PART, "learn", "text"))):
             texts[part, learn].append(text.lower())  # of bytes: A-Z only
         for (part, learn), group in texts.items():
             if words and part not in words:
@@ -198,7 +199,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+def _slices(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     """The texts in groups of about ``_AT_ONCE`` bytes."""
     some, size = [], 0
     for text in texts:
@@ -244,7 +245,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         distinct, first = np.unique(others["piece"].to_numpy(), return_index=True)
         log_seen, index, piece_score = np.log10(seen + 1.0), pd.Index(distinct), others["score"].to_numpy()[first]
         n_tokens, n_known, base, score, bits = [], [], [], [], []
-        for some in _slices(part["text"].to_pylist()):
+        for some in _slices(text.as_py() for text in part["text"]):
             some = [t.lower() for t in some]
             for text in some:
                 tokens = text.split()
