@@ -174,12 +174,11 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 400, ste
         .withColumn("pick", F.xxhash64("text"))
     )
     # Only hashes are shuffled to find the picks; the texts behind them are read in a second pass.
-    chosen = (
-        texts.select("lang", "pick")
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
-        .where(F.col("rank") <= texts_per_language)
-    )
+    # Ranking within shares of each language first leaves the last ranking few rows, however common it is.
+    chosen = texts.select("lang", "pick").distinct()
+    for share in (F.pmod("pick", F.lit(16)), F.lit(0)):
+        rank = F.row_number().over(Window.partitionBy("lang", share).orderBy("pick"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= texts_per_language).drop("rank")
     picked = (
         texts.join(F.broadcast(chosen), ["lang", "pick"], "left_semi")
         .groupBy("lang", "pick")

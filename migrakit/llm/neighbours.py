@@ -7,7 +7,8 @@ bits, so looking up that ball around each substring of a query finds every code
 Those are ranked by their exact distance.
 
 The queries are searched in blocks of bounded size, each sent to all tasks; every task keeps the
-k best of its own rows per query, and only those are shuffled.
+k best of its own rows per query, and only those are shuffled. A block's results are written to the
+shared folder before the next one is read, so the driver holds one block at a time.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from migrakit.session import scratch_dir
+
 # Masks of 8 bits in order of their number of ones, and how many have at most d ones.
 _MASKS = np.array(sorted(range(256), key=lambda m: (m.bit_count(), m)), np.uint8)
 _BALL = np.cumsum(np.bincount(np.bitwise_count(_MASKS)))
@@ -141,24 +145,23 @@ def nearest_neighbours(
     codes = fit_codes(_matrix(sample.to_batches()[0], dims)[1], k)
 
     blocks = max(1, -(-wanted.count() // block_rows))
-    found = None
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    path, searched = scratch_dir(spark, "neighbours"), False
     for b in range(blocks):
         block = wanted.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).toArrow().combine_chunks()
-        if len(block):
-            part = _search_block(rows, *_matrix(block.to_batches()[0], dims), codes, k, dims)
-            found = part if found is None else found.union(part)
-    if found is None:
-        return result
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _search_block(
-    rows: DataFrame, query_ids: np.ndarray, query_vectors: np.ndarray, codes: BinaryCodes, k: int, dims: int
-) -> DataFrame:
-    """The k best rows of each task for every query of one block."""
-    shipped = rows.sparkSession.sparkContext.broadcast((query_ids, query_vectors, codes.encode(query_vectors)))
+        if not len(block):
+            continue
+        ids, points = _matrix(block.to_batches()[0], dims)
+        shipped = spark.sparkContext.broadcast((ids, points, codes.encode(points)))
+        ranked = _search_block(rows, shipped, codes, k, dims).withColumn("rank", F.row_number().over(order))
+        ranked.where(F.col("rank") <= k).write.mode("append").parquet(path)
+        shipped.destroy()
+        searched = True
+    return spark.read.parquet(path).select(*result.columns) if searched else result
+
+
+def _search_block(rows: DataFrame, shipped: Broadcast, codes: BinaryCodes, k: int, dims: int) -> DataFrame:
+    """The k best rows of each task for every query of one block: its ids, vectors and codes."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, points, packed = shipped.value

@@ -46,6 +46,8 @@ def test_neighbours_find_nine_of_ten_and_rank_exactly(spark):
         assert [r.rank for r in mine] == list(range(1, 11)) and np.allclose([r.score for r in mine], apart[[r.vec_id for r in mine]])
         hits += len({r.vec_id for r in mine} & set(np.argsort(apart, kind="stable")[:10].tolist()))
     assert len(found) == 200 and hits >= 180
+    in_blocks = nearest_neighbours(table, table.where("vec_id % 100 = 0"), block_rows=6).orderBy("query_id", "rank").collect()
+    assert in_blocks == found
     few = table.where("vec_id < 4 OR vec_id >= 3000")
     assert nearest_neighbours(few, few.where("vec_id = 0")).count() == 3
     assert nearest_neighbours(table.limit(0), table).count() == 0
