@@ -3,8 +3,9 @@ import os
 
 import pytest
 
-from migrakit.sources.files import csv_scan, export_csv, export_lines
-from migrakit.sources.scripts import insert_statements
+from migrakit.sources.files import csv_scan, export_csv, export_lines, write_text
+from migrakit.sources.scripts import UnreadableScript, insert_statements, replay_inserts
+from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import SchemaMismatch, conform
 
 
@@ -72,6 +73,32 @@ def test_insert_statements(spark):
     assert got == 'insert into product_unit(version,unit_code,unit_name) values (0,"a""b\\\\",NULL);'
 
 
+def test_a_replayed_script_gives_back_every_value(spark, tmp_path):
+    texts = ["", None, "NULL", ' "a", \\ b""\\\\ ', "it's,\n\n\"\r\n);\ninsert into notes(n) values (1);\n", "\n", '"', "\\", 'x"\\' * 100_000]
+    rows = [(i, t, texts[-1 - i], None if i == 3 else i % 2 == 0) for i, t in enumerate(texts)] * 2
+    layout = "n bigint, a string, b string, c boolean"
+    df = spark.createDataFrame(rows, layout).repartition(3)
+    store = TargetStore(spark, str(tmp_path / "store"), layouts={"notes": layout})
+    script = str(tmp_path / "script")
+    write_text(insert_statements(df, "notes", ["b", "n", "c", "a"]), "statement", script)
+    assert replay_inserts(store, "notes", script) == len(rows)
+    assert store.read("notes").exceptAll(df).isEmpty() and df.exceptAll(store.read("notes")).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    ['insert into notes(n,x) values (1,"a");', 'insert into notes(n) values (1,"a");', 'insert into notes(n,n) values (1,2);',
+     'insert into notes(n) values ("one");', 'insert into notes(a) values ("a"b");', "insert into other(n) values (1);", "delete from notes;"],
+)
+def test_an_unreadable_statement_stops_the_replay(spark, tmp_path, wrong):
+    script = tmp_path / "script.sql"
+    script.write_text(f'insert into notes(n,a) values (1,"a");\n\n{wrong}\n')
+    store = TargetStore(spark, str(tmp_path / "store"), layouts={"notes": "n bigint, a string"})
+    with pytest.raises(UnreadableScript):
+        replay_inserts(store, "notes", str(script))
+    assert store.loads("notes") == []
+
+
 def test_schema_check_names_table_and_column(spark):
     df = spark.createDataFrame([(1, "x")], "id int, product string")
     ok = conform(df, "id bigint, product string", "product_entry")
