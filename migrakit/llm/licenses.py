@@ -24,11 +24,15 @@ from migrakit.llm.common import read_documents, utf8
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice as lower-case words joined by single spaces, and the edits it tolerates."""
+    """A notice as lower-case words joined by single spaces, and the edits it tolerates.
+
+    ``name`` is a word so short that an edit makes another word of it: it must stand as it is.
+    """
 
     label: str
     phrase: str
     edits: int
+    name: str | None = None
 
 
 # Phrases whose exact occurrences decide the base labels.
@@ -36,7 +40,7 @@ BASE_NOTICES = (
     Notice("gpl", "gnu general public license", 2),
     Notice("apache", "apache license", 1),
     Notice("cc-by", "cc by", 0),
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, name="mit"),
 )
 
 # Further notices, found by the same search.
@@ -44,8 +48,8 @@ MORE_NOTICES = (
     Notice("agpl", "gnu affero general public license", 3),
     Notice("lgpl", "gnu lesser general public license", 3),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 7),
-    Notice("bsd", "bsd 3 clause license", 1),
-    Notice("bsd", "bsd 2 clause license", 1),
+    Notice("bsd", "bsd 3 clause license", 1, name="bsd"),
+    Notice("bsd", "bsd 2 clause license", 1, name="bsd"),
     Notice("cc-by", "creative commons attribution", 2),
     Notice("cc-by-nc", "cc by nc", 0),
     Notice("cc-by-sa", "cc by sa", 0),
@@ -113,7 +117,8 @@ def _spans(words: str, notices: tuple[Notice, ...]) -> list[tuple[int, int, int,
             elif notice.edits:
                 k = notice.edits
                 match = patterns[i].search(words, max(0, start - k - 1), end + k + 1)
-                if match and not match[0].startswith(" ") and not match[0].endswith(" "):
+                whole = match and not match[0].startswith(" ") and not match[0].endswith(" ")
+                if whole and (notice.name is None or notice.name in match[0].split(" ")):
                     found[i, match.start(), match.end()] = sum(match.fuzzy_counts)
     kept, reach = [], {}
     for (i, start, end), edits in sorted(found.items(), key=lambda x: (x[0][0], x[1] > 0, x[0][1])):

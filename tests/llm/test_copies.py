@@ -1,9 +1,12 @@
 """Fingerprints, near copies and their groups against brute force on small tables."""
 
 import itertools
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from migrakit.llm.components import connected_components
 from migrakit.llm.fingerprints import Fingerprint, compare_with_next, fingerprint
@@ -57,6 +60,17 @@ def test_short_texts_are_one_shingle(spark):
     assert simhash_of(b"Two\n words ") == whole and simhash_of(b"") == 0
 
 
+@pytest.mark.parametrize("words", [1, 4])
+def test_bits_are_those_of_over_half_the_shingles(words):
+    draw = random.Random(4)
+    for length in (4, 5, 6, 7, 50, 900):
+        own = draw.choices(["Ä", "Be", "ce\u00a0d", "DE", "e"], k=length)  # a no-break space parts no words
+        lower = ["".join(c.lower() if c.isascii() else c for c in w) for w in own]
+        hashes = [xxh64_intdigest(" ".join(lower[i : i + words]), 42) for i in range(length - words + 1)]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash_of("\t ".join(own).encode(), words) & (2**64 - 1) == bits
+
+
 def test_fingerprints_add_and_subtract_paragraphs():
     a, b, c = "one two three four", "", "five six"
     assert str(fingerprint(f"{a}\n{b}\n{c}")) == str(Fingerprint.of([c, a, b]))
@@ -72,6 +86,18 @@ def test_likeness_follows_shared_text():
     assert near[0] == 1 and near == sorted(near, reverse=True) and abs(near[2] - 0.5) < 0.2 and near[3] < 0.3
 
 
+def test_likeness_estimates_the_triples_in_common():
+    draw, off = random.Random(6), []
+    for n in range(40):
+        shared = [str(draw.random()) for _ in range(30 * n)]
+        texts = [" ".join(shared + [str(draw.random()) for _ in range(1200 - 30 * n)]) for _ in "ab"]
+        a, b = (Counter(zip(w, w[1:], w[2:])) for w in map(str.split, texts))
+        squares = sum(c * c for x in (a, b) for c in x.values())
+        exact = 1 - sum((a[t] - b[t]) ** 2 for t in a | b) / squares
+        off.append(fingerprint(texts[0]).likeness(fingerprint(texts[1])) - exact)
+    assert max(map(abs, off)) < 0.35 and abs(sum(off) / len(off)) < 0.05
+
+
 def test_likeness_of_a_word_repeated_very_often():
     often, less = fingerprint("word " * 100_000), fingerprint("word " * 30_000)
     assert abs(often.likeness(less) - (1 - 70_000**2 / (100_000**2 + 30_000**2))) < 0.001

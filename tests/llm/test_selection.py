@@ -4,13 +4,14 @@ import os
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from migrakit.llm.language import ByteNetwork, document_languages, language, train_language_model
-from migrakit.llm.licenses import BASE_NOTICES, scan_licenses
-from migrakit.llm.mixing import repeat_by_source, take_by_source, word_count
-from migrakit.llm.neighbours import fit_codes, nearest_neighbours
+from migrakit.llm.licenses import BASE_NOTICES, MORE_NOTICES, find_notices, scan_licenses
+from migrakit.llm.mixing import repeat_by_source, source_targets, take_by_source, word_count
+from migrakit.llm.neighbours import MultiIndex, fit_codes, nearest_neighbours
 from migrakit.llm.quality import LinearScorer, document_quality, quality, train_quality_model
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -30,6 +31,33 @@ def test_license_places_equal_a_plain_word_search(spark):
     assert scan_licenses(rows.where("doc_id = 7")).first().labels == "mit"
 
 
+@pytest.mark.parametrize(
+    "text, label, edits, span",
+    [  # made up
+        ("Is it an MIT  Licence?", "mit", 1, "MIT  Licence"),
+        ("é\n(GNU Genral Public-Licence)", "gpl", 2, "GNU Genral Public-Licence"),
+        ("the Apache License.", "apache", 0, "Apache License"),
+        ("BSD 3-clause licence", "bsd", 1, "BSD 3-clause licence"),
+        ("a kit license, a bit license, it license", None, 0, ""),
+        ("psd 3 clause license", None, 0, ""),
+    ],
+)
+def test_edits_and_spans_of_notices(text, label, edits, span):
+    found = find_notices(text.encode(), BASE_NOTICES + MORE_NOTICES)["notices"]
+    assert [(n["label"], n["edits"], text[n["start"] : n["end"]]) for n in found] == ([(label, edits, span)] if label else [])
+
+
+def test_index_finds_all_codes_within_a_radius():
+    draw = np.random.default_rng(2)
+    codes = draw.integers(0, 256, (3000, 8), np.uint8)
+    codes[1000:2000] = codes[:1000] ^ (1 << draw.integers(0, 8, (1000, 8))).astype(np.uint8)
+    index = MultiIndex(codes)
+    for radius in (0, 1, 7, 8, 20, 64):
+        for code in codes[::500]:
+            near = [i for i, other in enumerate(codes) if sum(int(a ^ b).bit_count() for a, b in zip(code, other)) <= radius]
+            assert index.within(code, radius).tolist() == near
+
+
 def test_neighbours_find_nine_of_ten_and_rank_exactly(spark):
     draw = np.random.default_rng(3)
     points = draw.normal(size=(2000, 24)).astype("f4")
@@ -64,6 +92,22 @@ def test_radius_suits_all_rows_when_a_dense_cluster_comes_first():
     assert np.mean(within) >= 0.9
 
 
+def test_targets_equal_sharing_by_hand(spark):
+    sizes = {"A": 5000, "Z": 10, "a": 700, "b": 0, "é": 90, "\uffee": 3000, "\U0001f600": 400, None: 1200}
+    weights, open_sources, given = dict(zip(sizes, [3, 1, 2] * 3)), set(sizes), {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(given.values())
+        share = {s: left * weights[s] / sum(weights[o] for o in open_sources) for s in open_sources}
+        above = {s for s in open_sources if share[s] > 2 * sizes[s]}
+        if not above:
+            break
+        given |= {s: 2 * sizes[s] for s in above}
+        open_sources -= above
+    rows = spark.createDataFrame([(s, s or "", n) for s, n in reversed(sizes.items())], "source string, key string, source_size long")
+    found = {r.source: r.target for r in source_targets(rows, (3, 1, 2), 1.5, 2.0).collect()}
+    assert found == pytest.approx(given | share)
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "word " * (1 + i % 13), s, 1) for i, s in enumerate((["a"] * 800 + ["b"] * 300 + [None] * 200 + ["c"] * 5))] + [(None, None, "d", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
