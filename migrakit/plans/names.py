@@ -55,14 +55,26 @@ def similar_names(names: DataFrame) -> DataFrame:
     known = names.where(F.col("name").isNotNull()).groupBy("entity", "name").agg(F.max("in_target").alias("in_target"))
     known = known.withColumn("folded", F.lower("name"))
     folded = known.select("entity", "folded").distinct().where(F.char_length("folded") >= LETTERS_PER_EDIT)
-    listed = folded.withColumn("form", F.explode(_shared_forms(F.col("folded"))))
+    folded = folded.withColumn("hash", F.xxhash64("entity", "folded"))
+    # A name has hundreds of forms, so only hashes of both are listed. Names that share a hash by chance
+    # are told apart by their distance. The planner takes this list for as small as the names: no broadcast.
+    listed = folded.select(F.explode(_shared_forms(F.col("folded"))).alias("form"), "entity", "hash")
+    listed = listed.select(F.xxhash64("entity", "form").alias("form"), "hash")
+    pairs = (
+        listed.withColumnRenamed("hash", "hash_a")
+        .join(listed.withColumnRenamed("hash", "hash_b").hint("merge"), "form")
+        .where("hash_a < hash_b")
+        .select("hash_a", "hash_b")
+        .distinct()
+    )
+    one, other = (folded.select(F.col("hash").alias(f"hash_{x}"), F.struct("entity", "folded").alias(x)) for x in "ab")
+    low, high = F.least("a", "b"), F.greatest("a", "b")
     shorter = F.least(F.char_length("folded_a"), F.char_length("folded_b"))
     near = (
-        listed.withColumnRenamed("folded", "folded_a")
-        .join(listed.withColumnRenamed("folded", "folded_b"), ["entity", "form"])
-        .where("folded_a < folded_b")
-        .select("entity", "folded_a", "folded_b")
-        .distinct()
+        pairs.join(one, "hash_a")
+        .join(other, "hash_b")
+        .where("a.entity = b.entity")
+        .select("a.entity", low["folded"].alias("folded_a"), high["folded"].alias("folded_b"))
         .withColumn("distance", F.levenshtein("folded_a", "folded_b", MOST_EDITS))
         .where((F.col("distance") >= 0) & (F.col("distance") * LETTERS_PER_EDIT <= shorter))
     )
@@ -70,7 +82,6 @@ def similar_names(names: DataFrame) -> DataFrame:
     first, second = (known.select("entity", F.col("folded").alias(f"folded_{x}"), F.struct("name", "in_target").alias(x)) for x in "ab")
     pairs = near.unionByName(same).join(first, ["entity", "folded_a"]).join(second, ["entity", "folded_b"])
     pairs = pairs.where((F.col("distance") > 0) | (F.col("a.name") < F.col("b.name")))
-    low, high = F.least("a", "b"), F.greatest("a", "b")
     return pairs.select(
         "entity", low["name"].alias("name_a"), high["name"].alias("name_b"), "distance",
         low["in_target"].alias("a_in_target"), high["in_target"].alias("b_in_target"),
