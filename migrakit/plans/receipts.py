@@ -17,9 +17,11 @@ from migrakit.functions.values import MONEY, line_total, lineage_key
 from migrakit.operators.aggregates import first_present
 from migrakit.operators.columns import audit_columns
 from migrakit.operators.ids import assign_ids, max_id
-from migrakit.operators.joins import skew_join
+from migrakit.operators.joins import skew_join, within_rows
 from migrakit.operators.keys import key_map, missing_rows, remap_foreign_key
-from migrakit.plans.common import SQL_AUDIT, JobResult, rejected, sql_lookup, sql_trim, union_all
+from migrakit.plans.common import SQL_AUDIT, JobResult, decide, rejected, sql_lookup, sql_trim
+
+PRODUCER_BROADCAST_ROWS = 500_000  # two numbers each; beyond that, producers are joined by a salted shuffle
 
 
 def _with_bill_code(receipts: DataFrame) -> DataFrame:
@@ -40,26 +42,27 @@ def migrate_receipt_headers(
     unmatched is rejected. Several target producers with the name give one header each.
     """
     job = "migrate_receipt_headers"
-    rec = _with_bill_code(product_entry)
-    null_product = rejected(rec.where(F.col("product").isNull()), job, F.col("id"), "null_product")
-    new = missing_rows(rec.where(F.col("product").isNotNull()), "bill_code", batch_entry, "bill_code")
-    producers = key_map(legacy_producers, "id", "producer_name", target_producers, "id", "name")
-    remapped = remap_foreign_key(
-        new, "producer", producers, "producer_id", skewed=True, hot_from=product_entry.select("producer"), salt_by=["id"]
-    )
-    unmatched = F.col("producer").isNotNull() & F.col("producer_id").isNull()
-    rows = audit_columns(
-        remapped.where(~unmatched).select(
-            "bill_code",
-            line_total("cost_price", "quantity").alias("bill_total"),
-            F.col("producer_id").cast("long"),
-        ),
-        run_ts,
+    null_product = rejected(product_entry.where(F.col("product").isNull()), job, F.col("id"), "null_product")
+    # The codes are put together inside the join, so that only their parts are shuffled.
+    present = batch_entry.select(F.col("bill_code").alias("__code"))
+    totals = product_entry.select("id", "product", "producer", line_total("cost_price", "quantity").alias("bill_total"))
+    new = totals.where(F.col("product").isNotNull()).join(
+        present, lineage_key("id", "product") == F.col("__code"), "left_anti"
     )
-    rejects = union_all(
-        [null_product, rejected(remapped.where(unmatched), job, F.col("id"), "unmatched_producer")]
-    )
-    return JobResult(job, "batch_entry", rows, rejects)
+    producers = key_map(legacy_producers, "id", "producer_name", target_producers, "id", "name")
+    if within_rows(producers, PRODUCER_BROADCAST_ROWS):
+        remapped = remap_foreign_key(new, "producer", F.broadcast(producers), "producer_id")
+    else:
+        remapped = remap_foreign_key(
+            new, "producer", producers, "producer_id", skewed=True, hot_from=product_entry.select("producer"), salt_by=["id"]
+        )
+    row = {
+        "bill_code": lineage_key("id", "product"),
+        "bill_total": F.col("bill_total"),
+        "producer_id": F.col("producer_id").cast("long"),
+    }
+    unmatched = F.when(F.col("producer").isNotNull() & F.col("producer_id").isNull(), "unmatched_producer")
+    return decide(job, "batch_entry", remapped, row, unmatched, null_product, run_ts)
 
 
 def attach_parent_keys(
@@ -90,30 +93,25 @@ def migrate_receipt_lines(
     are rejected. Running twice adds the lines once.
     """
     job = "migrate_receipt_lines"
-    rec = _with_bill_code(product_entry)
-    null_product = rejected(rec.where(F.col("product").isNull()), job, F.col("id"), "null_product")
+    null_product = rejected(product_entry.where(F.col("product").isNull()), job, F.col("id"), "null_product")
     # The narrow header table learns which headers have lines, so the receipts are shuffled once.
-    have_lines = batch_detail_entry.select(F.col("batch_entry_id").alias("id"), F.lit(True).alias("__has_lines")).distinct()
+    have_lines = batch_detail_entry.select(F.col("batch_entry_id").alias("id")).distinct().withColumn("__has_lines", F.lit(True))
     headers = batch_entry.select("id", F.col("bill_code").alias("__code")).join(have_lines, "id", "left")
     headers = headers.withColumnRenamed("id", "batch_entry_id")
-    linked = rec.where(F.col("product").isNotNull()).join(
-        headers, F.col("bill_code") == F.col("__code"), "left"
-    )
-    no_header = rejected(linked.where(F.col("batch_entry_id").isNull()), job, F.col("id"), "no_header")
-    new = linked.where(F.col("batch_entry_id").isNotNull() & F.col("__has_lines").isNull())
-    rows = audit_columns(
-        new.select(
-            F.col("batch_entry_id").cast("long"),
-            clean_text("product").alias("product_id"),
-            "quantity",
-            "cost_price",
-            "selling_price",
-            F.lit(None).cast(MONEY).alias("sale_price"),
-            "location_code",
-        ),
-        run_ts,
+    linked = product_entry.where(F.col("product").isNotNull()).join(
+        headers, lineage_key("id", "product") == F.col("__code"), "left"
     )
-    return JobResult(job, "batch_detail_entry", rows, union_all([null_product, no_header]))
+    row = {
+        "batch_entry_id": F.col("batch_entry_id").cast("long"),
+        "product_id": clean_text("product"),
+        "quantity": F.col("quantity"),
+        "cost_price": F.col("cost_price"),
+        "selling_price": F.col("selling_price"),
+        "sale_price": F.lit(None).cast(MONEY),
+        "location_code": F.col("location_code"),
+    }
+    no_header = F.when(F.col("batch_entry_id").isNull(), "no_header")
+    return decide(job, "batch_detail_entry", linked.where(F.col("__has_lines").isNull()), row, no_header, null_product, run_ts)
 
 
 def rollup_inventory(batch_detail_entry: DataFrame, warehouse_inventory: DataFrame, run_ts: datetime) -> JobResult:

@@ -139,13 +139,18 @@ class _Run:
         if self.stop_after is not None and self.done >= self.stop_after:
             raise MigrationStopped(f"stopped after {self.done} appends, before {result.job}")
         stamp = timestamp_literal(self.run_ts)
-        rejects = result.rejects.withColumn("run_ts", stamp)
         of_job = (F.col("job") == result.job) & (F.col("run_ts") == stamp)
-        # The change set and the rejects go to different tables; write both as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            rows_done = pool.submit(self.store.append, result.target_table, result.rows)
-            rejects_done = pool.submit(_save_once, self.store, "rejects", rejects, of_job)
-            inserted, rejected = rows_done.result(), rejects_done.result()
+        if result.decided is not None:
+            inserted, refused = self.store.append_accepted(result.target_table, result.decided, self.run_ts)
+            rejects = result.refused_early.unionByName(refused.withColumn("job", F.lit(result.job))).withColumn("run_ts", stamp)
+            rejected = _save_once(self.store, "rejects", rejects, of_job)
+        else:
+            rejects = result.rejects.withColumn("run_ts", stamp)
+            # The change set and the rejects go to different tables; write both as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                rows_done = pool.submit(self.store.append, result.target_table, result.rows)
+                rejects_done = pool.submit(_save_once, self.store, "rejects", rejects, of_job)
+                inserted, rejected = rows_done.result(), rejects_done.result()
         self.done += 1
         self.report.append((result.job, result.target_table, inserted, rejected))
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from migrakit.functions.text import clean_text
 from migrakit.functions.values import MONEY, lineage_key, status_id
-from migrakit.operators.columns import audit_columns, constant_defaults
+from migrakit.operators.columns import constant_defaults
 from migrakit.operators.joins import skew_join
-from migrakit.operators.keys import missing_rows
-from migrakit.plans.common import SQL_AUDIT, JobResult, rejected, sql_trim, union_all
+from migrakit.plans.common import SQL_AUDIT, JobResult, decide, rejected, sql_trim
 
 # Columns only the target shipment table has, and their constant values.
 SHIPMENT_DEFAULTS = {
@@ -36,24 +35,16 @@ def migrate_shipment_headers(shipping: DataFrame, target_shipping: DataFrame, ru
     number). A shipment without item or with any other status is rejected.
     """
     job = "migrate_shipment_headers"
-    s = shipping.withColumn("batch_code", lineage_key("id", "item_no"))
-    null_item = rejected(s.where(F.col("item_no").isNull()), job, F.col("id"), "null_item")
-    new = missing_rows(s.where(F.col("item_no").isNotNull()), "batch_code", target_shipping, "batch_code")
-    new = new.withColumn("shipping_status_id", status_id("shipping_status"))
-    bad_status = rejected(new.where(F.col("shipping_status_id").isNull()), job, F.col("id"), "bad_status")
-    rows = audit_columns(
-        shipment_defaults(new.where(F.col("shipping_status_id").isNotNull())).select(
-            "batch_code",
-            "shipped_date",
-            "estimated_delivery_date",
-            "is_in_progress",
-            "remarks",
-            "shipping_status_id",
-            "store_id",
-        ),
-        run_ts,
-    )
-    return JobResult(job, "shipping", rows, union_all([null_item, bad_status]))
+    null_item = rejected(shipping.where(F.col("item_no").isNull()), job, F.col("id"), "null_item")
+    present = target_shipping.select(F.col("batch_code").alias("__code"))
+    new = shipping.where(F.col("item_no").isNotNull()).join(present, lineage_key("id", "item_no") == F.col("__code"), "left_anti")
+    new = shipment_defaults(new.withColumn("shipping_status_id", status_id("shipping_status")))
+    row = {"batch_code": lineage_key("id", "item_no")} | {
+        name: F.col(name)
+        for name in ("shipped_date", "estimated_delivery_date", "is_in_progress", "remarks", "shipping_status_id", "store_id")
+    }
+    bad_status = F.when(F.col("shipping_status_id").isNull(), "bad_status")
+    return decide(job, "shipping", new, row, bad_status, null_item, run_ts)
 
 
 def migrate_shipment_lines(
@@ -70,20 +61,19 @@ def migrate_shipment_lines(
     inventory rows give two lines. A missing price becomes 0.00.
     """
     job = "migrate_shipment_lines"
-    s = shipping.withColumn("batch_code", lineage_key("id", "item_no"))
-    null_item = rejected(s.where(F.col("item_no").isNull()), job, F.col("id"), "null_item")
+    null_item = rejected(shipping.where(F.col("item_no").isNull()), job, F.col("id"), "null_item")
     # The narrow header table learns which headers have lines, so the shipments are shuffled once.
-    have_lines = shipping_details.select("shipping_id", F.lit(True).alias("__has_lines")).distinct()
+    have_lines = shipping_details.select("shipping_id").distinct().withColumn("__has_lines", F.lit(True))
     headers = target_shipping.select(F.col("id").alias("shipping_id"), F.col("batch_code").alias("__code"))
     headers = headers.join(have_lines, "shipping_id", "left")
-    linked = s.where(F.col("item_no").isNotNull()).join(headers, F.col("batch_code") == F.col("__code"), "left")
-    no_header = rejected(linked.where(F.col("shipping_id").isNull()), job, F.col("id"), "no_header")
-    open_headers = linked.where(F.col("shipping_id").isNotNull() & F.col("__has_lines").isNull())
+    linked = shipping.where(F.col("item_no").isNotNull()).join(headers, lineage_key("id", "item_no") == F.col("__code"), "left")
     stock = warehouse_inventory.select(
         F.col("id").alias("shipping_product_id"), F.col("product_id").alias("__stock_product")
     )
+    # A shipment without header is refused once, however many inventory rows its product has.
+    item = F.when(F.col("shipping_id").isNotNull(), clean_text("item_no"))
     lines = skew_join(
-        open_headers.withColumn("__item", clean_text("item_no")),
+        linked.where(F.col("__has_lines").isNull()).select("id", "shipping_id", "quantity", "selling_price", item.alias("__item")),
         stock,
         "__item",
         "__stock_product",
@@ -91,19 +81,14 @@ def migrate_shipment_lines(
         hot_from=shipping.select(clean_text("item_no").alias("__item")),
         salt_by=["id", "shipping_id"],
     )
-    no_inventory = rejected(
-        lines.where(F.col("shipping_product_id").isNull()), job, F.col("id"), "no_inventory"
-    )
-    rows = audit_columns(
-        lines.where(F.col("shipping_product_id").isNotNull()).select(
-            F.col("shipping_id").cast("long"),
-            F.col("shipping_product_id").cast("long"),
-            F.col("quantity").alias("shipping_quantity"),
-            F.coalesce(F.col("selling_price"), F.lit(0).cast(MONEY)).alias("selling_price"),
-        ),
-        run_ts,
-    )
-    return JobResult(job, "shipping_details", rows, union_all([null_item, no_header, no_inventory]))
+    row = {
+        "shipping_id": F.col("shipping_id").cast("long"),
+        "shipping_product_id": F.col("shipping_product_id").cast("long"),
+        "shipping_quantity": F.col("quantity"),
+        "selling_price": F.coalesce(F.col("selling_price"), F.lit(0).cast(MONEY)),
+    }
+    refused = F.when(F.col("shipping_id").isNull(), "no_header").when(F.col("shipping_product_id").isNull(), "no_inventory")
+    return decide(job, "shipping_details", lines, row, refused, null_item, run_ts)
 
 
 # Reference SQL (DuckDB) for the ready-made runs of these jobs over a data folder.

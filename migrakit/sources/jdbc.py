@@ -8,6 +8,7 @@ which the jobs learn by reading the table again after each append.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,16 @@ class JdbcTargetStore:
             )
         return df
 
+    def append_accepted(self, table: str, decided: DataFrame, run_ts: datetime) -> tuple[int, DataFrame]:
+        """As ``TargetStore.append_accepted``."""
+        from migrakit.operators.columns import audit_columns
+        from migrakit.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.spark)
+        fixed = decided.checkpoint()
+        accepted = audit_columns(fixed.where("reason IS NULL").drop("source_key", "reason"), run_ts)
+        return self.append(table, accepted), fixed.where("reason IS NOT NULL").select("source_key", "reason")
+
     def append(self, table: str, rows: DataFrame, token: str | None = None) -> int:
         from migrakit.session import ensure_checkpoint_dir
 

@@ -2,6 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from migrakit import runs
 from migrakit.plans import runner
 from migrakit.sources.store import TargetStore
 from migrakit.sources.tables import legacy_database, stock_sheet, target_database
@@ -130,3 +131,16 @@ def test_reject_summary_counts_every_reject(spark, small_dir):
     total = runs.migration_rejects(spark, small_dir).count()
     summary = runs.reject_summary(spark, small_dir)
     assert summary.agg(F.sum("rows")).first()[0] == total
+
+
+def test_receipts_are_joined_once_for_new_lines_and_rejects(spark, small_dir, monkeypatch):
+    store = runs.fresh_store(spark, small_dir, "once")
+    legacy = legacy_database(spark, small_dir)
+    uses = []
+    monkeypatch.setattr(store, "append", lambda table, rows, *a, **k: uses.append((table, rows)) or 0)
+    run = runner._Run(store, runs.DEFAULT_RUN_TS, None)
+    for job in (runner._receipt_headers, runner._receipt_lines, runner._shipment_headers, runner._shipment_lines):
+        run.apply(job(legacy, store, runs.DEFAULT_RUN_TS))
+    assert {table for table, _ in uses} == {"batch_entry", "batch_detail_entry", "shipping", "shipping_details", "rejects"}
+    for table, rows in uses:
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString(), table
