@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from migrakit.functions.text import clean_text
 from migrakit.functions.values import line_total
-from migrakit.operators.running import running_max, running_sum
+from migrakit.operators.running import ranges_for, running_max, running_sum
 from migrakit.plans.common import sql_trim
 
 _ENDLESS = 2**63 - 1
 
 
-def _stretches(df: DataFrame, product: str, *columns: str) -> DataFrame:
+def _stretches(df: DataFrame, product: str, ranges: int, *columns: str) -> DataFrame:
     """Rows with a product and at least one unit, each with its first unit and the one behind its last."""
     rows = df.select("id", clean_text(product).alias("product"), "quantity", *columns)
-    placed = running_sum(rows.where("product IS NOT NULL AND quantity > 0"), "product", ["id"], end=F.col("quantity"))
+    placed = running_sum(rows.where("product IS NOT NULL AND quantity > 0"), "product", ["id"], ranges, end=F.col("quantity"))
     return placed.withColumn("start", F.col("end") - F.col("quantity"))
 
 
@@ -37,8 +37,9 @@ def cost_shipments_fifo(product_entry: DataFrame, shipping: DataFrame) -> DataFr
     receipt covers give the shipment one more row without entry_id and cost. Rows without product,
     or with a quantity that is NULL or below 1, take no part.
     """
-    received = _stretches(product_entry, "product", "cost_price")
-    shipped = _stretches(shipping, "item_no")
+    ranges = ranges_for(product_entry, shipping)
+    received = _stretches(product_entry, "product", ranges, "cost_price")
+    shipped = _stretches(shipping, "item_no", ranges)
     # Behind the last receipt of a product lies an endless stretch of units that nobody received.
     unreceived = received.groupBy("product").agg(F.max("end").alias("start")).select(
         "product", "start", F.lit(_ENDLESS).alias("end"), F.lit(None).cast("long").alias("id"),
@@ -48,10 +49,11 @@ def cost_shipments_fifo(product_entry: DataFrame, shipping: DataFrame) -> DataFr
     starts = (
         supply.select("product", "start", _stretch("cost_price").alias("receipt"))
         .unionByName(shipped.select("product", "start", _stretch().alias("shipment")), allowMissingColumns=True)
+        .repartition(ranges, "product", "start")
         .groupBy("product", "start")
         .agg(F.max("receipt").alias("__receipt"), F.max("shipment").alias("__shipment"))
     )
-    current = running_max(starts, "product", ["start"], receipt=F.col("__receipt"), shipment=F.col("__shipment"))
+    current = running_max(starts, "product", ["start"], ranges, receipt=F.col("__receipt"), shipment=F.col("__shipment"))
     units = F.least(F.col("shipment.end"), F.coalesce("receipt.end", F.lit(_ENDLESS))) - F.col("start")
     return current.where(F.col("start") < F.col("shipment.end")).select(
         F.col("shipment.id").alias("shipping_id"),

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from migrakit.operators import running
 from migrakit.operators.columns import timestamp_literal
 from migrakit.operators.running import running_max, running_sum
 from migrakit.plans import corrections, costing, runner
@@ -158,3 +159,12 @@ def test_running_values_across_ranges(spark):
         expected_peaks.add((i, last[k]))
     assert {(r.id, r.total) for r in sums.collect()} == expected_sums
     assert {(r.id, r.peak) for r in peaks.collect()} == expected_peaks
+
+
+def test_more_rows_make_more_ranges_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_RANGE", 50)
+    receipts = spark.range(2000).selectExpr("id", "'P1' AS product", "1L AS quantity", "CAST(2 AS DECIMAL(19,2)) AS cost_price")
+    shipments = spark.range(100).selectExpr("id", "'P1' AS item_no", "20L AS quantity")
+    costs = costing.cost_shipments_fifo(receipts, shipments).withColumn("task", F.spark_partition_id()).cache()
+    assert costs.count() == 2000 and costs.where("entry_id DIV 20 <> shipping_id OR cost <> 2").isEmpty()
+    assert costs.groupBy("task").count().agg(F.max("count")).first()[0] < 2000 / 8
