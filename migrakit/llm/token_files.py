@@ -9,13 +9,16 @@ survive lost executors and can lie on any storage that Spark reads.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,11 +30,20 @@ from migrakit.session import scratch_dir
 BLOCK_IDS = 1024
 CHUNK_IDS = 1 << 16
 _HEADER = struct.Struct("<IHHB")  # smallest id, ids, exceptions, bits of a difference
+
+# Distinct parts of words that a Python worker remembers, and bytes of text encoded at once.
 _REMEMBERED = 500_000
+_AT_ONCE = 4_000_000
+
+# Words of Western European letters and printable ASCII, without the marks that open special tokens and
+# contractions; their parts; and the parts that are only letters or digits, or only other marks.
+_PLAIN = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
+_PARTS = "([a-zÀ-ÖØ-öø-ÿ]+|[0-9]|[^a-z0-9À-ÖØ-öø-ÿ]+)"
+_PART = re.compile("[a-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@[-`{-~]+")
 
-# Printable ASCII words without the marks that open special tokens and contractions, and their parts.
-_PLAIN = re.compile(rb"[!-&(-;=-~]+")
-_PARTS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
+# The printable character that byte-level tokenizers write for each byte.
+_BYTES = {b: chr(b) for b in [*range(33, 127), *range(161, 173), *range(174, 256)]}
+_BYTES |= {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - _BYTES.keys()))}
 
 
 def pack_block(ids: np.ndarray, covered: float = 0.98) -> bytes:
@@ -80,50 +92,70 @@ def unpack(data: bytes, block_starts: list[int], first: int = 0, end: int | None
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once.
+    """Encodes texts with a tokenizer that drops white space, each distinct part of their words once.
 
     Such a tokenizer never joins what white space parts, so a text's ids are those of its words.
+    Arrow cuts the texts, finds what is distinct and puts the ids together.
     """
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
-        # Whether the tokenizer ignores case and cuts ASCII words as _PARTS does, so that the parts
+        # Whether the tokenizer ignores case and cuts plain words as _PARTS does, so that their parts
         # can go to its model as they are.
         normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.plain = bool(normalizer and cutter) and (
-            normalizer.normalize_str("Ab12,.CD!") == "ab12,.cd!"
-            and [part for part, _ in cutter.pre_tokenize_str("ab12,.cd!")] == ["ab", "1", "2", ",.", "cd", "!"]
+            normalizer.normalize_str("Ab12,.CÀ!") == "ab12,.cà!"
+            and [part for part, _ in cutter.pre_tokenize_str("ab12,.cà!")] == ["ab", "1", "2", ",.", "cÃł", "!"]
         )
 
-    def _part(self, part: bytes) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            tokens = self.tokenizer.model.tokenize(part.decode())
-            ids = self.parts[part] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return ids
+    def _cut(self, words: pa.Array) -> pa.Array:
+        """The parts of each word that can be encoded by themselves."""
+        if self.plain:
+            parts = pc.replace_substring_regex(pc.ascii_lower(words), _PARTS, r"\1 ")
+            words = pc.if_else(pc.match_substring_regex(words, _PLAIN), parts, words)
+        return pc.ascii_split_whitespace(words)
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        words = [t.split() for t in texts]
+    def _ids(self, parts: list[bytes]) -> Iterator[bytes]:
+        """Ids of distinct parts."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-            self.parts.clear()
-        new = {w for ws in words for w in ws} - self.known.keys()
-        if self.plain:
-            easy = [w for w in new if _PLAIN.fullmatch(w)]
-            self.known.update((w, b"".join(map(self._part, _PARTS.findall(w.lower())))) for w in easy)
-            new.difference_update(easy)
-        new = list(new)
-        decoded = [w.decode("utf-8", "replace") for w in new]
-        encoded = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4") for ws in words]
+        rest = []
+        for part in parts:
+            if part not in self.known:
+                text = part.decode("utf-8", "replace")
+                if self.plain and _PART.fullmatch(text):
+                    letters = text if text.isascii() else text.lower().encode().decode("latin-1").translate(_BYTES)
+                    self.known[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+                else:
+                    rest.append((part, text))
+        encoded = self.tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
+        self.known.update((part, array("I", e.ids).tobytes()) for (part, _), e in zip(rest, encoded))
+        return map(self.known.__getitem__, parts)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = split.values.dictionary_encode()
+        cut = self._cut(words.dictionary)
+        parts = cut.values.dictionary_encode()
+        ids = pa.array(self._ids(parts.dictionary.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+        ids, ends = _joined(ids.take(parts.indices), cut.offsets)
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cut), [None, pa.py_buffer(ends), ids])
+        ids, ends = _joined(ids.take(words.indices), split.offsets)
+        return np.split(np.frombuffer(ids, "<u4", ends[-1] // 4), ends[1:-1] // 4) if texts else []
+
+
+def _joined(values: pa.Array, offsets: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all values one behind the other, and where those of each list with these offsets end."""
+    _, ends, data = values.buffers()
+    return data or pa.py_buffer(b""), np.frombuffer(ends, np.int64, len(values) + 1)[offsets.to_numpy()]
 
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer: bytes) -> WordEncoder:
     """The encoder that a Python worker keeps from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return WordEncoder(tokenizer)
 
 
@@ -165,8 +197,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int
             return pa.RecordBatch.from_pylist([row], _CHUNK)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            group = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // _AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
                 place = part.column("place")[0].as_py()
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
                     doc_ids.append(doc_id)

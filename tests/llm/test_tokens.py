@@ -71,6 +71,27 @@ def test_words_encode_as_whole_texts():
     assert [i.tolist() for i in encoder.encode([t.encode() for t in texts])] == [e.ids for e in whole]
 
 
+def test_parts_of_words_are_encoded_once():
+    encoder, encoded = WordEncoder(tokenizer_file(WORDS)), []
+    library = encoder.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, parts, **options):
+            encoded.extend(parts)
+            return library.encode_batch_fast(parts, **options)
+
+        def tokenize(self, part):
+            encoded.append(part)
+            return library.model.tokenize(part)
+
+    encoder.tokenizer = Recorder()
+    encoder.tokenizer.model = encoder.tokenizer
+    for texts in (["Café, café. (café", "café 7"], ["(café) 7,7."]):
+        whole = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [i.tolist() for i in encoder.encode([t.encode() for t in texts])] == whole
+    assert len(list(filter(None, encoded))) == len(["café", ",", ".", "(", ")", "7"])
+
+
 def test_token_files_keep_order_nulls_and_repeats(spark, tmp_path):
     texts = [(i * 7 % 50, t, 0) for i, t in enumerate(odd_texts(50))]
     rows = [*texts, texts[3], (None, "the end", 0), (60, None, 0), (61, "word " * 70_000, 0)]
