@@ -14,7 +14,7 @@ import heapq
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,17 +52,28 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        merges = {
-            ranks[piece[:i]] * _PAIR + ranks[piece[i:]]: rank
+        merges = (
+            number
             for piece, rank in ranks.items()
             for i in range(1, len(piece))
             if piece[:i] in ranks and piece[i:] in ranks
-        }
-        self.pair_ranks = merges  # by left id * _PAIR + right id
-        self.pairs = np.array(sorted(merges), np.int64)
-        self.merged = np.array([merges[p] for p in self.pairs.tolist()] + [_NO_MERGE], np.int64)
+            for number in (ranks[piece[:i]] * _PAIR + ranks[piece[i:]], rank)
+        )
+        pairs, merged = np.fromiter(merges, np.int64).reshape(-1, 2).T
+        order = np.argsort(pairs)
+        self.pairs = pairs[order]  # left id * _PAIR + right id
+        self.merged = np.append(merged[order], _NO_MERGE)
+
+    @cached_property
+    def pieces(self) -> dict[int, bytes]:
+        """The bytes of each token; only decoding needs them."""
+        return {rank: piece for piece, rank in self.ranks.items()}
+
+    @cached_property
+    def pair_ranks(self) -> dict[int, int]:
+        """The rank of each pair's merge; only very long words need it as a dictionary."""
+        return dict(zip(self.pairs.tolist(), self.merged.tolist()))
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, 32 bits each; a word that is a token itself is that token."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migrakit.llm.common import read_documents, utf8
+from migrakit.llm.common import giving_back_memory, read_documents, utf8
 
 GOOD, BAD, ABSTAIN = 1, 0, -1
 _FEATURES = 1 << 13
@@ -68,6 +68,7 @@ def rule_votes(text: str | Column) -> Column:
     """The vote of every rule, as an array in the order of ``RULES``."""
 
     @F.arrow_udf("array<int>")
+    @giving_back_memory
     def votes(texts: pa.Array) -> pa.Array:
         rows = []
         for raw in texts.to_pylist():
@@ -158,6 +159,7 @@ def train_quality_model(docs: DataFrame, sample_rows: int = 4000) -> LinearScore
     share = min(1.0, sample_rows / max(1, sum(r["different"] for r in voted)))
 
     @F.arrow_udf("places binary, values binary")
+    @giving_back_memory
     def features(texts: pa.Array) -> pa.Array:
         found = [hashed_features(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays(
@@ -181,6 +183,7 @@ def quality(text: str | Column, model: LinearScorer | None) -> Column:
     """Score of a text from 0 (junk) to 1 (clean prose); 0 for NULL and texts without words."""
 
     @F.arrow_udf("double")
+    @giving_back_memory
     def score(texts: pa.Array) -> pa.Array:
         return pa.array((model.score(t) if model and t.strip() else 0.0 for t in texts.to_pylist()), pa.float64())
 

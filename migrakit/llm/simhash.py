@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from migrakit.llm.common import read_documents, utf8
+from migrakit.llm.common import giving_back_memory, read_documents, utf8
 from migrakit.llm.components import connected_components
 from migrakit.session import ensure_checkpoint_dir
 
@@ -52,6 +52,7 @@ def simhash(text: str | Column, shingle_words: int = 4) -> Column:
     """
 
     @F.arrow_udf("long")
+    @giving_back_memory
     def compute(texts: pa.Array) -> pa.Array:
         return pa.array((simhash_of(t.as_py(), shingle_words) for t in texts), pa.int64())
 

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import tiktoken
 
-from migrakit.llm.bpe import PATTERN, Encoder, decode_ids, encode_text
+from migrakit.llm.bpe import PATTERN, Encoder, MergeReplay, decode_ids, encode_text
 from migrakit.llm.common import tokenizer_file
 from migrakit.llm.token_counts import TokenCounter, token_count
 from migrakit.llm.token_files import WordEncoder, pack, read_token_files, unpack, write_token_files
@@ -71,6 +71,14 @@ def test_words_encode_as_whole_texts():
     assert [i.tolist() for i in encoder.encode([t.encode() for t in texts])] == [e.ids for e in whole]
 
 
+def test_merge_tables_hold_dictionaries_only_once_needed():
+    replay = MergeReplay({bytes([b]): b for b in range(256)} | {b"ab": 256, b"abab": 257})
+    assert replay.encode([b"abab!", b"ba"]) == [np.array(i, "<u4").tobytes() for i in ([257, 33], [98, 97])]
+    assert not {"pieces", "pair_ranks"} & vars(replay).keys()
+    assert replay.decode(replay.encode([b"ab" * 200])[0]) == b"ab" * 200
+    assert {"pieces", "pair_ranks"} <= vars(replay).keys()
+
+
 def test_parts_of_words_are_encoded_once():
     encoder, encoded = WordEncoder(tokenizer_file(WORDS)), []
     library = encoder.tokenizer
