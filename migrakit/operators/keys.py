@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from migrakit.functions.text import clean_text
@@ -34,6 +34,20 @@ def missing_rows(src: DataFrame, src_key: str, tgt: DataFrame, tgt_key: str) ->
     return src.join(keys, src[src_key].eqNullSafe(keys["__tgt_key"]), "left_anti")
 
 
+def missing_in_ranges(src: DataFrame, src_key: Column, tgt: DataFrame, tgt_key: str) -> DataFrame:
+    """Source rows whose key is absent from the target, or NULL, range-partitioned by that key.
+
+    The target's keys are dealt into the same ranges as the rows, so that one shuffle both finds
+    the missing rows and puts them in order. A join and then an ordering would take two.
+    """
+    known = tgt.where(F.col(tgt_key).isNotNull()).select(F.col(tgt_key).alias("__tgt_key"))
+    both = src.withColumn("__tgt_key", F.lit(None).cast("string")).unionByName(known, allowMissingColumns=True)
+    key = F.coalesce(F.col("__tgt_key"), src_key)
+    ranges = both.repartitionByRange(int(src.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    found = ranges.withColumn("__found", F.count("__tgt_key").over(Window.partitionBy(key)))
+    return found.where(F.col("__found") == 0).drop("__found", "__tgt_key")
+
+
 def missing_rows_trimmed(src: DataFrame, src_key: str, tgt: DataFrame, tgt_key: str) -> DataFrame:
     """As ``missing_rows``, comparing keys after trimming white space on both sides."""
     keys = tgt.select(clean_text(tgt_key).alias("__tgt_key")).distinct()

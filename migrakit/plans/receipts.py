@@ -18,8 +18,8 @@ from migrakit.operators.aggregates import first_present
 from migrakit.operators.columns import audit_columns
 from migrakit.operators.ids import assign_ids, max_id
 from migrakit.operators.joins import skew_join, within_rows
-from migrakit.operators.keys import key_map, missing_rows, remap_foreign_key
-from migrakit.plans.common import SQL_AUDIT, JobResult, decide, rejected, sql_lookup, sql_trim
+from migrakit.operators.keys import key_map, missing_in_ranges, missing_rows, remap_foreign_key
+from migrakit.plans.common import SQL_AUDIT, JobResult, decide, mark_headers_with_lines, rejected, sql_lookup, sql_trim
 
 PRODUCER_BROADCAST_ROWS = 500_000  # two numbers each; beyond that, producers are joined by a salted shuffle
 
@@ -46,12 +46,15 @@ def migrate_receipt_headers(
     # The codes are put together inside the join, so that only their parts are shuffled.
     present = batch_entry.select(F.col("bill_code").alias("__code"))
     totals = product_entry.select("id", "product", "producer", line_total("cost_price", "quantity").alias("bill_total"))
-    new = totals.where(F.col("product").isNotNull()).join(
-        present, lineage_key("id", "product") == F.col("__code"), "left_anti"
-    )
+    totals = totals.where(F.col("product").isNotNull())
+    new = totals.join(present, lineage_key("id", "product") == F.col("__code"), "left_anti")
+    ranges = None
     producers = key_map(legacy_producers, "id", "producer_name", target_producers, "id", "name")
     if within_rows(producers, PRODUCER_BROADCAST_ROWS):
         remapped = remap_foreign_key(new, "producer", F.broadcast(producers), "producer_id")
+        # A broadcast join leaves the ranges as they are.
+        ranges = missing_in_ranges(totals, lineage_key("id", "product"), batch_entry, "bill_code")
+        ranges = remap_foreign_key(ranges, "producer", F.broadcast(producers), "producer_id")
     else:
         remapped = remap_foreign_key(
             new, "producer", producers, "producer_id", skewed=True, hot_from=product_entry.select("producer"), salt_by=["id"]
@@ -62,7 +65,7 @@ def migrate_receipt_headers(
         "producer_id": F.col("producer_id").cast("long"),
     }
     unmatched = F.when(F.col("producer").isNotNull() & F.col("producer_id").isNull(), "unmatched_producer")
-    return decide(job, "batch_entry", remapped, row, unmatched, null_product, run_ts)
+    return decide(job, "batch_entry", remapped, row, unmatched, null_product, run_ts, ranges)
 
 
 def attach_parent_keys(
@@ -95,9 +98,8 @@ def migrate_receipt_lines(
     job = "migrate_receipt_lines"
     null_product = rejected(product_entry.where(F.col("product").isNull()), job, F.col("id"), "null_product")
     # The narrow header table learns which headers have lines, so the receipts are shuffled once.
-    have_lines = batch_detail_entry.select(F.col("batch_entry_id").alias("id")).distinct().withColumn("__has_lines", F.lit(True))
-    headers = batch_entry.select("id", F.col("bill_code").alias("__code")).join(have_lines, "id", "left")
-    headers = headers.withColumnRenamed("id", "batch_entry_id")
+    headers = batch_entry.select(F.col("id").alias("batch_entry_id"), F.col("bill_code").alias("__code"))
+    headers = mark_headers_with_lines(headers, "batch_entry_id", batch_detail_entry)
     linked = product_entry.where(F.col("product").isNotNull()).join(
         headers, lineage_key("id", "product") == F.col("__code"), "left"
     )

@@ -141,7 +141,9 @@ class _Run:
         stamp = timestamp_literal(self.run_ts)
         of_job = (F.col("job") == result.job) & (F.col("run_ts") == stamp)
         if result.decided is not None:
-            inserted, refused = self.store.append_accepted(result.target_table, result.decided, self.run_ts)
+            inserted, refused = self.store.append_accepted(
+                result.target_table, result.decided, self.run_ts, in_ranges=result.in_ranges
+            )
             rejects = result.refused_early.unionByName(refused.withColumn("job", F.lit(result.job))).withColumn("run_ts", stamp)
             rejected = _save_once(self.store, "rejects", rejects, of_job)
         else:

@@ -11,7 +11,8 @@ from migrakit.functions.text import clean_text
 from migrakit.functions.values import MONEY, lineage_key, status_id
 from migrakit.operators.columns import constant_defaults
 from migrakit.operators.joins import skew_join
-from migrakit.plans.common import SQL_AUDIT, JobResult, decide, rejected, sql_trim
+from migrakit.operators.keys import missing_in_ranges
+from migrakit.plans.common import SQL_AUDIT, JobResult, decide, mark_headers_with_lines, rejected, sql_trim
 
 # Columns only the target shipment table has, and their constant values.
 SHIPMENT_DEFAULTS = {
@@ -37,14 +38,18 @@ def migrate_shipment_headers(shipping: DataFrame, target_shipping: DataFrame, ru
     job = "migrate_shipment_headers"
     null_item = rejected(shipping.where(F.col("item_no").isNull()), job, F.col("id"), "null_item")
     present = target_shipping.select(F.col("batch_code").alias("__code"))
-    new = shipping.where(F.col("item_no").isNotNull()).join(present, lineage_key("id", "item_no") == F.col("__code"), "left_anti")
-    new = shipment_defaults(new.withColumn("shipping_status_id", status_id("shipping_status")))
+    with_item = shipping.where(F.col("item_no").isNotNull())
+    new = with_item.join(present, lineage_key("id", "item_no") == F.col("__code"), "left_anti")
+    ranges = missing_in_ranges(
+        with_item.select("id", "item_no", "shipped_date", "shipping_status"), lineage_key("id", "item_no"), target_shipping, "batch_code"
+    )
+    new, ranges = (shipment_defaults(s.withColumn("shipping_status_id", status_id("shipping_status"))) for s in (new, ranges))
     row = {"batch_code": lineage_key("id", "item_no")} | {
         name: F.col(name)
         for name in ("shipped_date", "estimated_delivery_date", "is_in_progress", "remarks", "shipping_status_id", "store_id")
     }
     bad_status = F.when(F.col("shipping_status_id").isNull(), "bad_status")
-    return decide(job, "shipping", new, row, bad_status, null_item, run_ts)
+    return decide(job, "shipping", new, row, bad_status, null_item, run_ts, ranges)
 
 
 def migrate_shipment_lines(
@@ -63,9 +68,8 @@ def migrate_shipment_lines(
     job = "migrate_shipment_lines"
     null_item = rejected(shipping.where(F.col("item_no").isNull()), job, F.col("id"), "null_item")
     # The narrow header table learns which headers have lines, so the shipments are shuffled once.
-    have_lines = shipping_details.select("shipping_id").distinct().withColumn("__has_lines", F.lit(True))
     headers = target_shipping.select(F.col("id").alias("shipping_id"), F.col("batch_code").alias("__code"))
-    headers = headers.join(have_lines, "shipping_id", "left")
+    headers = mark_headers_with_lines(headers, "shipping_id", shipping_details)
     linked = shipping.where(F.col("item_no").isNotNull()).join(headers, lineage_key("id", "item_no") == F.col("__code"), "left")
     stock = warehouse_inventory.select(
         F.col("id").alias("shipping_product_id"), F.col("product_id").alias("__stock_product")

@@ -103,8 +103,10 @@ class JdbcTargetStore:
             )
         return df
 
-    def append_accepted(self, table: str, decided: DataFrame, run_ts: datetime) -> tuple[int, DataFrame]:
-        """As ``TargetStore.append_accepted``."""
+    def append_accepted(
+        self, table: str, decided: DataFrame, run_ts: datetime, *, in_ranges: bool = False
+    ) -> tuple[int, DataFrame]:
+        """As ``TargetStore.append_accepted``; the database numbers the rows, so their order does not matter."""
         from migrakit.operators.columns import audit_columns
         from migrakit.session import ensure_checkpoint_dir
 
